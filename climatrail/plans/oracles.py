@@ -1,0 +1,19 @@
+"""Plain SQL statements of what some queries return, for testing against DuckDB.
+
+Each ``plans/sql/<query>.sql`` file states a query's result over the landed
+tables (registered as views under their names) in portable SQL, written
+independently of the Spark plans; tests compare the two.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def oracle_sql_texts() -> dict[str, str]:
+    folder = resources.files("climatrail.plans") / "sql"
+    out = {}
+    for entry in sorted(folder.iterdir(), key=lambda p: p.name):
+        if entry.name.endswith(".sql"):
+            out[entry.name[: -len(".sql")]] = entry.read_text()
+    return out

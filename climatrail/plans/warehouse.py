@@ -148,9 +148,14 @@ class Warehouse:
         )
 
     @cached_property
-    def int_devices(self) -> DataFrame:
+    def int_devices_with_ref(self) -> DataFrame:
+        """Staged devices left-joined to staged sites on the (cut) site reference."""
         sites = self.stg_sites.select("site_ref", "site_source_id")
-        return self.stg_devices.join(sites, "site_ref", "left").select(
+        return self.stg_devices.join(sites, "site_ref", "left")
+
+    @cached_property
+    def int_devices(self) -> DataFrame:
+        return self.int_devices_with_ref.select(
             "device_source_id", "device_mac_addr", "site_source_id", "created_ts", "updated_ts"
         )
 
@@ -252,3 +257,18 @@ class Warehouse:
 
     def current_sites(self) -> DataFrame:
         return bounded_broadcast(self.dim_sites.where("is_current"))
+
+    def readings_with_ids(self) -> DataFrame:
+        """Readings at event time that also carry the device and site source ids and the MAC."""
+        cols = ("device_sk", "site_sk", "device_source_id", "site_source_id")
+        return attach_versions(self.stg_sensor_data, self.segments, segment_cols=cols).select(
+            *cols, "device_mac_addr", "event_ts", F.to_date("event_ts").alias("event_day"),
+            "temperature_celsius", "humidity_percentage",
+        )
+
+    def heartbeats_with_ids(self) -> DataFrame:
+        cols = ("device_sk", "site_sk", "device_source_id", "site_source_id")
+        return attach_versions(self.stg_device_heartbeats, self.segments, segment_cols=cols).select(
+            *cols, "device_mac_addr", "event_ts", F.to_date("event_ts").alias("event_day"),
+            "rssi_dbm", "free_heap_bytes", "min_heap_bytes", "uptime_secs", "ntp_sync",
+        )

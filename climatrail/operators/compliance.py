@@ -115,6 +115,20 @@ def daily_summary(detail: DataFrame) -> DataFrame:
     )
 
 
+def summary_from_fact(fact: DataFrame, dim_rules: DataFrame, dim_sites: DataFrame) -> DataFrame:
+    """The daily summary from a stored compliance fact.
+
+    The fact carries no site, so criticality and the site version are
+    recovered through the current rule and the current site.
+    """
+    rules = dim_rules.where("is_current").select("rule_sk", "site_source_id", "criticality_level")
+    sites = dim_sites.where("is_current").select("site_sk", "site_source_id")
+    detail = fact.join(bounded_broadcast(rules), "rule_sk", "inner").join(
+        bounded_broadcast(sites), "site_source_id", "inner"
+    )
+    return daily_summary(detail)
+
+
 def monthly_report(summary: DataFrame, dim_sites: DataFrame, dim_dates: DataFrame, year: int) -> DataFrame:
     """Mean daily compliance percentage and critical violations per site name and month.
 

@@ -80,22 +80,39 @@ class TableStore:
     def has_load(self, name: str, load_id: str) -> bool:
         return self._exists(f"{self.path(name)}/{_LOAD}={load_id}")
 
-    def append(self, name: str, df: DataFrame, load_id: str) -> bool:
-        """Atomically add ``df`` as load ``load_id``; False if it was already there."""
+    def append(
+        self, name: str, df: DataFrame, load_id: str, partition_by: str | None = None
+    ) -> bool:
+        """Atomically add ``df`` as load ``load_id``; False if it was already there.
+
+        Within the load, rows may be partitioned by a column of ``df`` (such
+        as the event day) so readers can prune by it.
+        """
         final = f"{self.path(name)}/{_LOAD}={load_id}"
         if self._exists(final):
             return False
         staging = self._staging(name)
-        df.write.mode("errorifexists").parquet(staging)
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        writer.parquet(staging)
         return self._commit(staging, final)
 
-    def read_appended(self, name: str, schema: T.StructType) -> DataFrame:
-        """All committed loads of an append table, with the declared columns."""
-        full = T.StructType(list(schema.fields) + [T.StructField(_LOAD, T.StringType(), True)])
+    def read_appended(
+        self, name: str, schema: T.StructType, partition_fields: tuple[T.StructField, ...] = ()
+    ) -> DataFrame:
+        """All committed loads of an append table, with the declared columns.
+
+        ``partition_fields`` are kept after the declared columns so callers
+        can filter on them (partition pruning).
+        """
+        full = T.StructType(
+            list(schema.fields) + [T.StructField(_LOAD, T.StringType(), True), *partition_fields]
+        )
         df = self.spark.read.schema(full).option("basePath", self.path(name)).parquet(
             self.path(name)
         )
-        return df.select(*schema.fieldNames())
+        return df.select(*schema.fieldNames(), *[f.name for f in partition_fields])
 
     # -- replace tables ------------------------------------------------
     def _versions(self, name: str) -> list[int]:

@@ -39,11 +39,20 @@ from climatrail.functions.casts import ntz_literal, to_timestamp_ntz
 from climatrail.functions.keys import version_key
 
 ORDER_TS = "_state_ts"      # change time of the event; NULL for the landed state
-ORDER_TB = "_state_tb"      # deterministic tie-break between equal change times
+ORDER_TB = "_state_tb"      # deterministic tie-break between equal change times (text)
 ROW_ID = "_row_id"          # identity of a table row across its states
 MARK_FLOOR = dt.datetime(1900, 1, 1)
 
 
+def tie_break_key(cols: Sequence[str]) -> Column:
+    """Text that orders two change rows with the same change time.
+
+    The row's text columns joined by U+0001 (NULL as ''): deterministic and
+    simple enough for any SQL engine to reproduce.
+    """
+    return F.concat_ws("\u0001", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in cols])
+
+
 def change_mark(df: DataFrame, column: str) -> dt.datetime:
     """Latest value of a text time column, compared as timestamps.
 
@@ -80,11 +89,11 @@ def replay_upserts(
         mark = change_mark(base, mark_col)
     taken = changes.select(*cols).where(to_timestamp_ntz(mark_col) > ntz_literal(mark))
     taken = taken.withColumn(ORDER_TS, to_timestamp_ntz(mark_col)).withColumn(
-        ORDER_TB, F.xxhash64(*[F.col(c) for c in cols])
+        ORDER_TB, tie_break_key(cols)
     )
 
     landed = base.select(*cols).withColumn(ORDER_TS, F.lit(None).cast("timestamp_ntz")).withColumn(
-        ORDER_TB, F.lit(0).cast("long")
+        ORDER_TB, tie_break_key(cols)
     )
 
     keyed = taken.where(F.col(match_col).isNotNull())
@@ -115,7 +124,10 @@ def replay_upserts(
     unkeyed = taken.where(F.col(match_col).isNull())
 
     events = landed.unionByName(on_landed).unionByName(inserted).unionByName(unkeyed)
-    return events.withColumn(ROW_ID, F.xxhash64(*[F.col(c) for c in fixed]))
+    # States at the same change time are ordered by their own text.
+    events = events.withColumn(ORDER_TB, tie_break_key(cols))
+    # The columns an upsert never changes identify a row across its states (exactly, no hash).
+    return events.withColumn(ROW_ID, F.struct(*[F.col(c) for c in fixed]))
 
 
 def versions_from_states(
@@ -123,7 +135,7 @@ def versions_from_states(
     *,
     key: str,
     ts: str = "updated_ts",
-    order: Sequence[str | Column] = (ORDER_TS, ORDER_TB),
+    order: Sequence[str | Column] | None = None,
 ) -> DataFrame:
     """Versions that a snapshot step run on each state in ``order`` opens.
 
@@ -131,8 +143,12 @@ def versions_from_states(
     entity per state in which it changed.  A state opens a version when its
     ``ts`` is later than every earlier state's of the same key; the version
     closes where the next one opens.  Adds ``valid_from_ts`` and
-    ``valid_to_ts``; keeps the other columns of the opening state.
+    ``valid_to_ts``; keeps the other columns of the opening state.  The
+    default order is change time (landed state first), then ``ts``, then
+    the state's text, so rows of one key in one state are ordered too.
     """
+    if order is None:
+        order = (ORDER_TS, ts, ORDER_TB)
     order_cols = [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order]
     w = Window.partitionBy(key).orderBy(*order_cols)
     prior = F.max(ts).over(w.rowsBetween(Window.unboundedPreceding, -1))

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from climatrail.functions.casts import ntz_literal, to_timestamp_ntz
-from climatrail.operators.history import MARK_FLOOR, change_mark
+from climatrail.operators.history import MARK_FLOOR, change_mark, tie_break_key
 
 __all__ = ["MARK_FLOOR", "change_mark", "high_watermark", "extract_after", "as_text", "upsert"]
 
@@ -80,13 +80,13 @@ def upsert(
     columns and untouched rows stay as they were, repeats included.  A key
     new to the table is inserted from its first change, updated by its
     last.  A NULL key never matches and each such change is inserted.
-    Changes of one key with the same time: the one with the larger row
-    hash is taken as last.
+    Changes of one key with the same time are ordered by their text
+    (:func:`~climatrail.operators.history.tie_break_key`).
     """
     cols = target.columns
     mark = change_mark(target, mark_col)
     taken = extract_after(changes.select(*cols), mark_col, mark)
-    order = F.struct(to_timestamp_ntz(mark_col).alias("t"), F.xxhash64(*[F.col(c) for c in cols]).alias("h"))
+    order = F.struct(to_timestamp_ntz(mark_col).alias("t"), tie_break_key(cols).alias("h"))
 
     keyed = taken.where(F.col(key).isNotNull())
     per_key = keyed.groupBy(key).agg(

@@ -144,7 +144,8 @@ class Warehouse:
             self.device_events, first_run=WEEKLY_FIRST_RUN, runs=WEEKLY_RUNS
         )
         return device_history_from_states(
-            runs, self.site_pairs, order=["_run", history.ORDER_TS, history.ORDER_TB]
+            runs, self.site_pairs,
+            order=["_run", history.ORDER_TS, "updated_ts", history.ORDER_TB],
         )
 
     @cached_property
@@ -168,7 +169,7 @@ class Warehouse:
     def snapshot_rules(self) -> DataFrame:
         # One snapshot step from an empty history: one version per rule id.
         w = Window.partitionBy("rule_id").orderBy(
-            F.col("updated_ts").desc_nulls_last(), F.xxhash64(*INT_RULES_COLUMNS)
+            F.col("updated_ts").desc_nulls_last(), history.tie_break_key(INT_RULES_COLUMNS).desc()
         )
         one = (
             self.int_conformity_rules.withColumn("_rk", F.row_number().over(w))

@@ -54,8 +54,15 @@ class RawLayer:
         """Create missing raw tables empty; existing tables are never replaced."""
         made = []
         for name in RAW_TABLES:
-            if self.store.create_empty(name, self._schema(name), append=name in EVENT_TABLES):
-                made.append(name)
+            if self.store.exists(name):
+                continue
+            empty = self.spark.createDataFrame([], self._schema(name))
+            if name in EVENT_TABLES:
+                # Same layout as every later load: partitioned by event day inside the load.
+                self.store.append(name, with_event_day(empty), "0-bootstrap", partition_by="event_day")
+            else:
+                self.store.replace(name, empty)
+            made.append(name)
         return made
 
     def adopt(self, folder: str, names: Iterable[str] = RAW_TABLES) -> None:

@@ -137,16 +137,6 @@ class TableStore:
             f"{self.path(name)}/{_VERSION}={versions[-1]:010d}"
         )
 
-    def create_empty(self, name: str, schema: T.StructType, *, append: bool) -> bool:
-        """Create ``name`` empty if it does not exist; never touches an existing table."""
-        if self.exists(name):
-            return False
-        empty = self.spark.createDataFrame([], schema)
-        if append:
-            return self.append(name, empty, "0-bootstrap")
-        self.replace(name, empty)
-        return True
-
 
 def overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
     """Replace exactly the ``partition_col`` partitions present in ``df``."""

@@ -87,17 +87,26 @@ def attach_versions(
     """Inner as-of join of events to segments; unmatched events are dropped.
 
     Keeps all event columns and adds ``segment_cols``.  MACs compare
-    exactly (case-sensitive).  Events dated outside the calendar are
-    dropped before the join.
+    exactly (case-sensitive).  Segments are first clipped to the calendar,
+    so events dated outside it (a clock never set) match nothing; the
+    event side then needs no extra filter and parses its time once.
     """
-    seg = segments.select(
-        F.col("device_mac_addr").alias("_seg_mac"), "seg_from", "seg_to", *segment_cols
+    start = dt.datetime.combine(CALENDAR_START, dt.time())
+    end = dt.datetime.combine(CALENDAR_END + dt.timedelta(days=1), dt.time())
+    seg = (
+        segments.select(
+            F.col("device_mac_addr").alias("_seg_mac"),
+            F.greatest(F.col("seg_from"), ntz_literal(start)).alias("seg_from"),
+            # least() skips NULLs: an open segment ends with the calendar.
+            F.least(F.col("seg_to"), ntz_literal(end)).alias("seg_to"),
+            *segment_cols,
+        )
+        .where(F.col("seg_from") < F.col("seg_to"))
     )
     seg = bounded_broadcast(seg, max_broadcast_rows)
-    ev = events.where(in_calendar(ts_col))
     cond = (
-        (ev[mac_col] == seg["_seg_mac"])
-        & (seg["seg_from"] <= ev[ts_col])
-        & (seg["seg_to"].isNull() | (ev[ts_col] < seg["seg_to"]))
+        (events[mac_col] == seg["_seg_mac"])
+        & (seg["seg_from"] <= events[ts_col])
+        & (events[ts_col] < seg["seg_to"])
     )
-    return ev.join(seg, cond, "inner").drop("_seg_mac", "seg_from", "seg_to")
+    return events.join(seg, cond, "inner").drop("_seg_mac", "seg_from", "seg_to")

@@ -40,15 +40,13 @@ class Step:
 class _Branch:
     """Runs steps in order until one fails its checks."""
 
-    def __init__(self, steps: list[Step], index: dict[str, Step]):
+    def __init__(self, steps: list[Step]):
         self.ok = True
         self.steps = steps
-        self.index = index
 
     def run(self, name: str, build, table_checks) -> DataFrame | None:
         step = Step(name)
         self.steps.append(step)
-        self.index[name] = step
         if not self.ok:
             return None
         df = build()
@@ -90,7 +88,7 @@ class DimensionStore:
     def exists(self, name: str) -> bool:
         return self.store.exists(name)
 
-    def history(self, name: str, candidates: DataFrame, key: str, sk: str) -> DataFrame:
+    def history(self, name: str, candidates: DataFrame, key: str) -> DataFrame:
         """Merge new versions into the persisted history; a rerun adds nothing."""
         if not self.exists(name):
             return candidates
@@ -101,22 +99,21 @@ class DimensionStore:
 def build_dimensions(w: Warehouse, dims: DimensionStore) -> DataFrame:
     """Calendar, then sites; then devices and rules in two independent branches."""
     steps: list[Step] = []
-    idx: dict[str, Step] = {}
 
-    cal = _Branch(steps, idx)
+    cal = _Branch(steps)
     cal.run("dim_dates", lambda: dims.write("dim_dates", w.dim_dates), DATE_CHECKS)
 
-    sites = _Branch(steps, idx)
+    sites = _Branch(steps)
     sites.run("stg_sites", lambda: w.stg_sites, checks.STAGING["stg_sites"])
     site_hist = sites.run(
         "snapshot_sites",
         lambda: dims.write(
             "snapshot_sites",
-            materialize(dims.history("snapshot_sites", w.snapshot_sites, "site_source_id", "site_sk")),
+            materialize(dims.history("snapshot_sites", w.snapshot_sites, "site_source_id")),
         ),
         checks.DIMENSIONS["snapshot_sites"],
     )
-    dim_sites = sites.run(
+    sites.run(
         "dim_sites",
         lambda: dims.write(
             "dim_sites",
@@ -126,7 +123,7 @@ def build_dimensions(w: Warehouse, dims: DimensionStore) -> DataFrame:
         checks.DIMENSIONS["dim_sites"],
     )
 
-    devices = _Branch(steps, idx)
+    devices = _Branch(steps)
     devices.ok = sites.ok
     devices.run("stg_devices", lambda: w.stg_devices, checks.STAGING["stg_devices"])
     devices.run("int_devices", lambda: w.int_devices, checks.DIMENSIONS["int_devices"])
@@ -134,7 +131,7 @@ def build_dimensions(w: Warehouse, dims: DimensionStore) -> DataFrame:
         "snapshot_devices",
         lambda: dims.write(
             "snapshot_devices",
-            materialize(dims.history("snapshot_devices", w.snapshot_devices, "device_source_id", "device_sk")),
+            materialize(dims.history("snapshot_devices", w.snapshot_devices, "device_source_id")),
         ),
         checks.DIMENSIONS["snapshot_devices"],
     )
@@ -148,7 +145,7 @@ def build_dimensions(w: Warehouse, dims: DimensionStore) -> DataFrame:
         checks.DIMENSIONS["dim_devices"],
     )
 
-    rules = _Branch(steps, idx)
+    rules = _Branch(steps)
     rules.ok = sites.ok
     rules.run("stg_conformity_rules", lambda: w.stg_conformity_rules, checks.STAGING["stg_conformity_rules"])
     rules.run("int_conformity_rules", lambda: w.int_conformity_rules, checks.DIMENSIONS["int_conformity_rules"])
@@ -156,7 +153,7 @@ def build_dimensions(w: Warehouse, dims: DimensionStore) -> DataFrame:
         "snapshot_rules",
         lambda: dims.write(
             "snapshot_rules",
-            materialize(dims.history("snapshot_rules", w.snapshot_rules, "rule_id", "rule_sk")),
+            materialize(dims.history("snapshot_rules", w.snapshot_rules, "rule_id")),
         ),
         checks.DIMENSIONS["snapshot_rules"],
     )
@@ -170,7 +167,6 @@ def build_dimensions(w: Warehouse, dims: DimensionStore) -> DataFrame:
         ),
         checks.DIMENSIONS["dim_conformity_rules"],
     )
-    del dim_sites
     return _status(w.spark, steps, STATUS_DIMENSIONS)
 
 
@@ -219,8 +215,7 @@ def build_daily_facts(w: Warehouse, dims: DimensionStore, out: FactStore) -> Dat
     """Source checks, then the readings and heartbeats branches, each table gated by its checks."""
     spark = w.spark
     steps: list[Step] = []
-    idx: dict[str, Step] = {}
-    gate = _Branch(steps, idx)
+    gate = _Branch(steps)
     raw_results = quality.run_suite({n: w.landed(n) for n in checks.RAW_SOURCES}, checks.RAW_SOURCES)
     step = Step("check_raw_sources", built=True, failed=quality.failed_count(raw_results))
     steps.append(step)
@@ -234,7 +229,7 @@ def build_daily_facts(w: Warehouse, dims: DimensionStore, out: FactStore) -> Dat
         out.write_days(name, df)
         return out.read(name, df)
 
-    reading = _Branch(steps, idx)
+    reading = _Branch(steps)
     reading.ok = gate.ok
     reading.run("stg_sensor_data", lambda: v.stg_sensor_data, checks.STAGING["stg_sensor_data"])
     daily = reading.run(
@@ -261,7 +256,7 @@ def build_daily_facts(w: Warehouse, dims: DimensionStore, out: FactStore) -> Dat
         checks.FACTS["daily_site_compliance_summary"],
     )
 
-    health = _Branch(steps, idx)
+    health = _Branch(steps)
     health.ok = gate.ok
     health.run("stg_device_heartbeats", lambda: v.stg_device_heartbeats, checks.STAGING["stg_device_heartbeats"])
     hdaily = health.run(

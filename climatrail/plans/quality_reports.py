@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from climatrail.functions.mac import is_mac_violation
 from climatrail.operators import compliance, quality
 from climatrail.operators.compliance import CRITICALITY_LEVELS, KNOWN_METRICS, NEEDS_MAX, NEEDS_MIN
-from climatrail.operators.staging import MAC_LEN, stg_devices
+from climatrail.operators.staging import stg_devices
 from climatrail.operators.temporal import bounded_broadcast, in_calendar
 from climatrail.plans import checks
 from climatrail.plans.warehouse import Warehouse
@@ -195,57 +195,59 @@ def rule_file_problems(w: Warehouse) -> DataFrame:
 
 
 def unmatched_events(w: Warehouse) -> DataFrame:
-    """Why landed events never reach the facts: rows per table and first failing reason."""
+    """Why landed events never reach the facts: rows per table and first failing reason.
+
+    One pass per event table: each event is joined (at most once) to its
+    MAC's summary, a row per MAC holding the intervals of its device
+    versions and of its device-and-site segments, and the first failing
+    reason is picked with array predicates.  The summary grows with the
+    dimensions; it is broadcast when under the bound.
+    """
+    summary = _mac_intervals(w)
     parts = [
-        _unmatched(w, "raw_sensor_data", w.landed("raw_sensor_data"), w.stg_sensor_data,
-                   ["time", "device_mac_addr", "temperature", "humidity"]),
-        _unmatched(w, "raw_device_heartbeats", w.landed("raw_device_heartbeats"),
-                   w.stg_device_heartbeats, ["time", "device_mac_addr"]),
+        _reasons(w.landed("raw_sensor_data"), "raw_sensor_data",
+                 ["time", "device_mac_addr", "temperature", "humidity"], summary),
+        _reasons(w.landed("raw_device_heartbeats"), "raw_device_heartbeats",
+                 ["time", "device_mac_addr"], summary),
     ]
     return reduce(DataFrame.unionByName, parts).where(F.col("rows") > 0)
 
 
-def _unmatched(w: Warehouse, name: str, raw: DataFrame, staged: DataFrame, required: list[str]) -> DataFrame:
-    ev = staged.select("device_mac_addr", "event_ts")
-    dev = w.dim_devices.select(
-        F.col("device_mac_addr").alias("_mac"), F.col("valid_from_ts").alias("_f"),
-        F.col("valid_to_ts").alias("_t"),
+def _mac_intervals(w: Warehouse) -> DataFrame:
+    versions = w.dim_devices.groupBy(F.col("device_mac_addr").alias("_mac")).agg(
+        F.collect_list(F.struct(F.col("valid_from_ts").alias("f"), F.col("valid_to_ts").alias("t")))
+        .alias("_versions")
     )
-    macs = bounded_broadcast(dev.select("_mac").distinct())
-    dev_b = bounded_broadcast(dev)
-    seg = bounded_broadcast(
-        w.segments.select(F.col("device_mac_addr").alias("_mac"), F.col("seg_from").alias("_f"),
-                          F.col("seg_to").alias("_t"))
+    segments = w.segments.groupBy(F.col("device_mac_addr").alias("_mac")).agg(
+        F.collect_list(F.struct(F.col("seg_from").alias("f"), F.col("seg_to").alias("t")))
+        .alias("_segments")
     )
+    return versions.join(segments, "_mac", "left")
 
-    def valid(e, d):
-        return (e["device_mac_addr"] == d["_mac"]) & (d["_f"] <= e["event_ts"]) & (
-            d["_t"].isNull() | (e["event_ts"] < d["_t"])
-        )
-
-    known = ev.join(macs, ev["device_mac_addr"] == macs["_mac"], "left_semi")
-    unknown = ev.join(macs, ev["device_mac_addr"] == macs["_mac"], "left_anti")
-    with_version = known.join(dev_b, valid(known, dev_b), "left_semi")
-    no_version = known.join(dev_b, valid(known, dev_b), "left_anti")
-    with_site = with_version.join(seg, valid(with_version, seg), "left_semi")
-    no_site = with_version.join(seg, valid(with_version, seg), "left_anti")
 
+def _reasons(raw: DataFrame, name: str, required: list[str], summary: DataFrame) -> DataFrame:
     missing = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in required])
+    staged = raw.select(
+        missing.alias("_missing"),
+        F.when(~missing, F.substring("device_mac_addr", 1, 17)).alias("_ev_mac"),
+        F.when(~missing, F.col("time").cast("timestamp_ntz")).alias("_ts"),
+    )
+    joined = staged.join(bounded_broadcast(summary), staged["_ev_mac"] == summary["_mac"], "left")
+    ts = F.col("_ts")
 
-    def count(df, reason, cond=None):
-        d = df if cond is None else df.where(cond)
-        return d.agg(F.count(F.lit(1)).cast("long").alias("rows")).select(
-            F.lit(name).alias("table_name"), F.lit(reason).alias("reason"), "rows"
+    def holds(arr: str):
+        return F.coalesce(
+            F.exists(arr, lambda iv: (iv["f"] <= ts) & (iv["t"].isNull() | (ts < iv["t"]))), F.lit(False)
         )
 
-    return reduce(
-        DataFrame.unionByName,
-        [
-            count(raw, "staging_null", missing),
-            count(unknown, "unknown_device"),
-            count(no_version, "no_device_version"),
-            count(no_site, "no_site_version"),
-            count(with_site, "outside_calendar", ~in_calendar("event_ts")),
-            count(with_site, "matched", in_calendar("event_ts")),
-        ],
+    reason = (
+        F.when(F.col("_missing"), F.lit("staging_null"))
+        .when(F.col("_mac").isNull(), F.lit("unknown_device"))
+        .when(~holds("_versions"), F.lit("no_device_version"))
+        .when(~holds("_segments"), F.lit("no_site_version"))
+        .when(~in_calendar("_ts"), F.lit("outside_calendar"))
+        .otherwise(F.lit("matched"))
+    )
+    return joined.groupBy(reason.alias("reason")).agg(F.count(F.lit(1)).cast("long").alias("rows")).select(
+        F.lit(name).alias("table_name"), "reason", "rows"
     )

@@ -30,7 +30,6 @@ from climatrail.sources.tables import read_landed
 
 SITE_UPDATABLE = ["site_name", "description", "updated_at"]
 DEVICE_UPDATABLE = ["site_ref", "updated_at"]
-STATE_COLS = [history.ORDER_TS, history.ORDER_TB, history.ROW_ID]
 
 SNAPSHOT_SITES_COLUMNS = [
     "site_sk", "site_source_id", "site_ref", "site_name", "site_description",

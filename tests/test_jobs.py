@@ -103,3 +103,39 @@ def test_stream_last_seen_equals_batch_over_landed(spark, sf0001):
     beats = jq.ingest_append_heartbeats(spark, sf0001)
     batch = device_last_seen(stg_sensor_data(readings), stg_device_heartbeats(beats))
     assert same_rows(streamed, batch)
+
+
+def test_jobs_build_every_step_on_clean_tables(spark, tmp_path):
+    from golden import golden_tables
+
+    w = Warehouse(spark, "unused", tables=golden_tables(spark))
+    dims = jobs.DimensionStore(spark, str(tmp_path / "dims"))
+    dim_status = {r.table_name: (r.built, r.failed_checks) for r in jobs.build_dimensions(w, dims).collect()}
+    assert all(v == (True, 0) for v in dim_status.values()), dim_status
+    out = jobs.FactStore(spark, str(tmp_path / "facts"))
+    fact_status = {r.step_name: (r.built, r.failed_checks) for r in jobs.build_daily_facts(w, dims, out).collect()}
+    assert all(v == (True, 0) for v in fact_status.values()), fact_status
+    assert same_rows(out.read("fct_daily_sensor_reading", w.fct_daily_sensor_reading()), w.fct_daily_sensor_reading())
+    assert same_rows(out.read("fct_daily_site_compliance", w.fct_daily_site_compliance()),
+                     w.fct_daily_site_compliance())
+    assert same_rows(spark.table("daily_site_compliance_summary"), w.daily_site_compliance_summary())
+
+
+def test_facts_job_stops_branch_after_failed_check(spark, tmp_path):
+    from golden import golden_tables
+
+    from climatrail.sources.schemas import RAW_DEVICE_HEARTBEATS
+
+    tables = golden_tables(spark)
+    # A made-up heartbeat with a signal outside -120..0 fails the staged heartbeat checks.
+    tables["raw_device_heartbeats"] = spark.createDataFrame(
+        [("2024-01-10 08:00:00", "0A:00:00:00:00:0A", "7", "1000", "60", "900", "True", "2024-01-10 08:00:01")],
+        RAW_DEVICE_HEARTBEATS)
+    w = Warehouse(spark, "unused", tables=tables)
+    dims = jobs.DimensionStore(spark, str(tmp_path / "dims"))
+    jobs.build_dimensions(w, dims)
+    status = {r.step_name: (r.built, r.failed_checks) for r in
+              jobs.build_daily_facts(w, dims, jobs.FactStore(spark, str(tmp_path / "facts"))).collect()}
+    assert status["stg_device_heartbeats"] == (True, 1)
+    assert status["fct_daily_sensor_health"] == (False, None)
+    assert status["daily_site_compliance_summary"] == (True, 0)

@@ -29,6 +29,15 @@ from climatrail.streaming.landing import (
 )
 
 
+# The streaming health fact leads with its counts.
+STREAM_HEALTH_COLUMNS = [
+    "device_sk", "site_sk", "event_day_sk", "total_heartbeats", "ntp_sync_count",
+    "heartbeat_coverage_percentage", "avg_rssi_dbm", "min_rssi_dbm", "max_rssi_dbm",
+    "avg_free_heap_bytes", "min_free_heap_bytes", "max_free_heap_bytes", "avg_min_heap_bytes",
+    "min_min_heap_bytes", "max_min_heap_bytes", "avg_uptime_secs", "min_uptime_secs", "max_uptime_secs",
+]
+
+
 def _readings_source(spark: SparkSession, folder: str) -> DataFrame:
     return arrivals_stream(spark, f"{folder}/sensor_data_arrivals.parquet", SENSOR_DATA_SOURCE, 1)
 
@@ -89,7 +98,7 @@ def stream_daily_refresh_health(spark: SparkSession, folder: str) -> DataFrame:
 
     run_to_end(land_stream(raw, "raw_device_heartbeats", _beats_source(spark, folder), f"{root}/ckpt",
                            after_batch=refresh))
-    return out.read("fct_daily_sensor_health", w.fct_daily_sensor_health())
+    return out.read("fct_daily_sensor_health", w.fct_daily_sensor_health()).select(*STREAM_HEALTH_COLUMNS)
 
 
 def stream_site_compliance_refresh(spark: SparkSession, folder: str) -> DataFrame:

@@ -139,3 +139,21 @@ def test_facts_job_stops_branch_after_failed_check(spark, tmp_path):
     assert status["stg_device_heartbeats"] == (True, 1)
     assert status["fct_daily_sensor_health"] == (False, None)
     assert status["daily_site_compliance_summary"] == (True, 0)
+
+
+def test_streaming_compliance_equals_batch_over_final_raw(spark, sf0001):
+    from climatrail.streaming import queries as sq
+
+    streamed = sq.stream_site_compliance_refresh(spark, sf0001)
+    final_raw = jq.ingest_append_readings(spark, sf0001)
+    batch = Warehouse(spark, sf0001, tables={"raw_sensor_data": final_raw}).daily_site_compliance_summary()
+    assert same_rows(streamed, batch)
+
+
+def test_streaming_health_equals_batch_over_final_raw(spark, sf0001):
+    from climatrail.streaming import queries as sq
+
+    streamed = sq.stream_daily_refresh_health(spark, sf0001)
+    final_raw = jq.ingest_append_heartbeats(spark, sf0001)
+    batch = Warehouse(spark, sf0001, tables={"raw_device_heartbeats": final_raw}).fct_daily_sensor_health()
+    assert same_rows(streamed, batch.select(*streamed.columns))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from climatrail.functions.casts import ntz_literal
 from climatrail.operators.calendar import week_start
-from climatrail.operators.sequence import with_previous
+from climatrail.operators.sequence import bucket_edges, consecutive_pairs
 from climatrail.operators.temporal import bounded_broadcast, in_calendar
 
 # Relative accuracy of the approximate aggregates.
@@ -109,36 +109,42 @@ def last_seen_from_latest(latest: DataFrame, now: dt.datetime | None) -> DataFra
 
 
 def heartbeat_gaps(beats_with_ids: DataFrame, gap_minutes: float = 30.0) -> DataFrame:
-    """Silences longer than ``gap_minutes`` between a device's distinct heartbeat times."""
-    times = beats_with_ids.select("device_source_id", "event_ts").distinct()
-    prev = with_previous(
-        times, key="device_source_id", ts="event_ts", order=["event_ts"], values=["event_ts"]
+    """Silences longer than ``gap_minutes`` between a device's distinct heartbeat times.
+
+    Time is cut into buckets ``gap_minutes`` long: two heartbeats in one
+    bucket are less than the threshold apart, so every longer silence runs
+    from the last heartbeat of an occupied bucket to the first of the next
+    occupied one.  Only per-bucket edges are windowed, never the events.
+    """
+    edges = bucket_edges(
+        beats_with_ids.select("device_source_id", "event_ts"),
+        key="device_source_id", ts="event_ts", seconds=gap_minutes * 60.0,
     )
-    minutes = F.timestamp_diff("MICROSECOND", F.col("prev_event_ts"), F.col("event_ts")) / F.lit(
+    minutes = F.timestamp_diff("MICROSECOND", F.col("prev_last_ts"), F.col("first_ts")) / F.lit(
         60_000_000.0
     )
     return (
-        prev.where(F.col("prev_event_ts").isNotNull())
+        edges.where(F.col("prev_last_ts").isNotNull())
         .select(
-            "device_source_id",
-            F.col("prev_event_ts").alias("gap_start"),
-            F.col("event_ts").alias("gap_end"),
+            F.col("device_source_id").cast("int"),
+            F.col("prev_last_ts").alias("gap_start"),
+            F.col("first_ts").alias("gap_end"),
             minutes.alias("gap_minutes"),
         )
         .where(F.col("gap_minutes") > F.lit(float(gap_minutes)))
     )
 
 
-def device_reboots(beats_with_ids: DataFrame) -> DataFrame:
+def device_reboots(beats_with_ids: DataFrame, bucket_seconds: float = 60.0) -> DataFrame:
     """Reboots per device and day: the uptime counter lower than on the previous heartbeat."""
     rows = beats_with_ids.where(F.col("uptime_secs").isNotNull()).select(
         "device_source_id", "event_ts", "uptime_secs"
     )
-    prev = with_previous(
-        rows, key="device_source_id", ts="event_ts", order=["event_ts", "uptime_secs"],
-        values=["uptime_secs"],
+    pairs = consecutive_pairs(
+        rows, key="device_source_id", order=["event_ts", "uptime_secs"], values=["uptime_secs"],
+        bucket_seconds=bucket_seconds,
     )
-    reboots = prev.where(F.col("uptime_secs") < F.col("prev_uptime_secs"))
+    reboots = pairs.where(F.col("uptime_secs") < F.col("prev_uptime_secs"))
     return reboots.groupBy(
         F.col("device_source_id").cast("int").alias("device_source_id"),
         F.to_date("event_ts").alias("event_day"),

@@ -1,12 +1,19 @@
-"""Previous-row values per entity without one task per entity.
+"""Consecutive events per entity without one task per entity.
 
 Gaps between heartbeats and uptime drops need each event's predecessor in
 its device's time order.  A window partitioned by device alone would put
-all events of a hot gateway (a large share of the table) in one task.
-Instead events are windowed per device and time bucket, and the first
-event of each bucket takes its predecessor from the last event of the
-device's previous non-empty bucket, found in a small per-bucket summary.
-Bucket tasks stay bounded by one device's events per bucket.
+all events of a hot gateway (a large share of the table) in one task, and
+the time span stays fixed while volume grows, so even device-hour groups
+grow without bound.  Both helpers here cut the time axis into buckets:
+
+* :func:`consecutive_pairs` pairs rows inside a (device, bucket) window and
+  pairs the first row of each bucket with the last row of the device's
+  previous non-empty bucket, taken from a per-bucket summary.  The two
+  sets are unioned; nothing is joined back to the events.
+* :func:`bucket_edges` is the summary alone: the first and last event of
+  every occupied bucket, a partially aggregated group-by.  A window over a
+  device's buckets is bounded by span / bucket length, whatever the
+  number of events.
 """
 
 from __future__ import annotations
@@ -19,50 +26,61 @@ from pyspark.sql import functions as F
 
 from climatrail.functions.casts import ntz_literal
 
-DEFAULT_BUCKET_SECONDS = 3600
 _EPOCH = dt.datetime(1970, 1, 1)
 
 
-def _bucket(ts: Column, seconds: int) -> Column:
+def bucket_of(ts: Column, seconds: float) -> Column:
+    """Index of the ``seconds``-long bucket holding a zoneless timestamp."""
     micros = F.timestamp_diff("MICROSECOND", ntz_literal(_EPOCH), ts)
-    return F.floor(micros / F.lit(seconds * 1_000_000)).cast("long")
+    return F.floor(micros / F.lit(float(seconds) * 1_000_000)).cast("long")
+
 
+def bucket_edges(df: DataFrame, *, key: str, ts: str, seconds: float) -> DataFrame:
+    """Per key and occupied bucket: its earliest and latest ``ts``, and the previous bucket's latest.
 
-def with_previous(
+    Columns: key, ``_bucket``, ``first_ts``, ``last_ts``, ``prev_last_ts``
+    (NULL for a key's first bucket).
+    """
+    edges = df.groupBy(key, bucket_of(F.col(ts), seconds).alias("_bucket")).agg(
+        F.min(ts).alias("first_ts"), F.max(ts).alias("last_ts")
+    )
+    w = Window.partitionBy(key).orderBy("_bucket")
+    return edges.withColumn("prev_last_ts", F.lag("last_ts").over(w))
+
+
+def consecutive_pairs(
     df: DataFrame,
     *,
     key: str,
-    ts: str,
     order: Sequence[str],
     values: Sequence[str],
-    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    bucket_seconds: float = 60.0,
 ) -> DataFrame:
-    """Add ``prev_<v>`` for each of ``values``: the value on the previous row of ``key``.
+    """Every row that has a predecessor in its key's ``order``, with ``prev_<v>`` columns.
 
-    Rows are ordered ascending by the ``order`` columns (the first being
-    ``ts``); the first
-    row of a key gets NULLs.  Equivalent to ``lag`` over
-    ``partitionBy(key).orderBy(order)``.
+    Equivalent to ``lag(v)`` over ``partitionBy(key).orderBy(order)``,
+    keeping rows whose lag exists.  ``order[0]`` must be the timestamp.
+    Output columns: key, the ``order`` and ``values`` columns, and
+    ``prev_<v>`` for each of ``values``.
     """
-    bucketed = df.withColumn("_bucket", _bucket(F.col(ts), bucket_seconds))
+    cols = list(dict.fromkeys([*order, *values]))
+    bucketed = df.select(key, *cols).withColumn("_bucket", bucket_of(F.col(order[0]), bucket_seconds))
     w = Window.partitionBy(key, "_bucket").orderBy(*order)
-    b = bucketed.withColumn("_pos", F.row_number().over(w))
-    for v in values:
-        b = b.withColumn(f"_lag_{v}", F.lag(v).over(w))
+    inside = bucketed.select(
+        key, *cols, *[F.lag(v).over(w).alias(f"prev_{v}") for v in values],
+        F.row_number().over(w).alias("_pos"),
+    ).where(F.col("_pos") > 1).drop("_pos")
 
-    last = bucketed.groupBy(key, "_bucket").agg(
-        F.max_by(F.struct(*[F.col(v) for v in values]), F.struct(*order)).alias("_last")
+    ordering = F.struct(*[F.col(c) for c in order])
+    ends = bucketed.groupBy(key, "_bucket").agg(
+        F.min_by(F.struct(*[F.col(c) for c in cols]), ordering).alias("_first"),
+        F.max_by(F.struct(*[F.col(v) for v in values]), ordering).alias("_last"),
     )
     w_b = Window.partitionBy(key).orderBy("_bucket")
-    carry = last.select(
-        key, "_bucket", F.lag("_last").over(w_b).alias("_carry")
-    ).where(F.col("_carry").isNotNull())
-    # One row per key and bucket: adaptive execution broadcasts it when small.
-
-    out = b.join(carry, [key, "_bucket"], "left")
-    for v in values:
-        out = out.withColumn(
-            f"prev_{v}",
-            F.when(F.col("_pos") == 1, F.col(f"_carry.{v}")).otherwise(F.col(f"_lag_{v}")),
-        )
-    return out.drop("_bucket", "_pos", "_carry", *[f"_lag_{v}" for v in values])
+    across = (
+        ends.withColumn("_prev", F.lag("_last").over(w_b))
+        .where(F.col("_prev").isNotNull())
+        .select(key, *[F.col(f"_first.{c}").alias(c) for c in cols],
+                *[F.col(f"_prev.{v}").alias(f"prev_{v}") for v in values])
+    )
+    return inside.unionByName(across)

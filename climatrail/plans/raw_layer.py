@@ -17,11 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from climatrail.operators.history import change_mark
+from climatrail.functions.casts import to_timestamp_ntz
+from climatrail.operators.history import MARK_FLOOR, change_mark
 from climatrail.operators.ingest import as_text, extract_after, upsert
 from climatrail.plans.warehouse import DEVICE_UPDATABLE, SITE_UPDATABLE
 from climatrail.sources.schemas import MARK_COLUMNS, RAW_SCHEMAS
-from climatrail.sources.store import TableStore
+from climatrail.sources.store import BOOTSTRAP_LOAD, TableStore
 from climatrail.sources.tables import read_landed
 
 EVENT_TABLES = ("raw_sensor_data", "raw_device_heartbeats")
@@ -59,7 +60,8 @@ class RawLayer:
             empty = self.spark.createDataFrame([], self._schema(name))
             if name in EVENT_TABLES:
                 # Same layout as every later load: partitioned by event day inside the load.
-                self.store.append(name, with_event_day(empty), "0-bootstrap", partition_by="event_day")
+                self.store.append(name, with_event_day(empty), BOOTSTRAP_LOAD, partition_by="event_day",
+                                  summarize=self._mark_of(name))
             else:
                 self.store.replace(name, empty)
             made.append(name)
@@ -72,10 +74,38 @@ class RawLayer:
                 continue
             df = read_landed(self.spark, folder, name)
             if name in EVENT_TABLES:
-                self.store.append(name, with_event_day(df), "0-landed", partition_by="event_day")
+                self.store.append(name, with_event_day(df), "0-landed", partition_by="event_day",
+                                  summarize=self._mark_of(name))
             else:
                 self.store.replace(name, df)
 
+    @staticmethod
+    def _mark_of(name: str):
+        """Summary of a load: its latest arrival time as text ('' when it has none)."""
+        def summarize(df: DataFrame) -> str:
+            m = df.agg(F.max(to_timestamp_ntz(MARK_COLUMNS[name])).alias("m")).first()["m"]
+            return "" if m is None else m.isoformat(sep=" ")
+        return summarize
+
+    def mark(self, name: str) -> dt.datetime:
+        """The table's mark: latest arrival time landed (1900-01-01 if none).
+
+        For append tables it is the latest of the per-load marks recorded at
+        commit, so no load scans the table; loads without a recorded mark
+        are scanned.
+        """
+        if name not in EVENT_TABLES:
+            return change_mark(self.table(name), MARK_COLUMNS[name])
+        marks, unknown = [], []
+        for load_id, text in self.store.load_summaries(name).items():
+            if text is None:
+                unknown.append(load_id)
+            elif text:
+                marks.append(dt.datetime.fromisoformat(text))
+        for load_id in unknown:
+            marks.append(change_mark(self.load(name, load_id), MARK_COLUMNS[name]))
+        return max(marks, default=MARK_FLOOR)
+
     def _schema(self, name: str) -> T.StructType:
         return RAW_SCHEMAS[name]
 
@@ -112,16 +142,15 @@ class RawLayer:
         from the mark, so rerunning a load that already committed is a no-op.
         """
         mark_col = MARK_COLUMNS[name]
-        mark = change_mark(self.table(name), mark_col)
+        mark = self.mark(name)
         landed = as_text(extract_after(source, mark_col, mark), self._schema(name).fieldNames())
         return self.append_text(name, landed, load_id or load_id_for(mark))
 
     def append_text(self, name: str, landed: DataFrame, load_id: str) -> tuple[int, str | None]:
-        if self.store.has_load(name, load_id):
-            return 0, None
-        if landed.isEmpty():
+        """Commit ``landed`` as one load; (0, None) if it exists already or is empty."""
+        if not self.store.append(name, with_event_day(landed), load_id, partition_by="event_day",
+                                 summarize=self._mark_of(name)):
             return 0, None
-        self.store.append(name, with_event_day(landed), load_id, partition_by="event_day")
         return self.load(name, load_id).count(), load_id
 
     def upsert_entities(self, name: str, changes: DataFrame) -> int:

@@ -22,12 +22,15 @@ Day-partitioned facts use Spark's dynamic partition overwrite instead
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 _LOAD = "load"
 _VERSION = "version"
+_SUMMARY = "_summary"
+BOOTSTRAP_LOAD = "0-bootstrap"
 
 
 class TableStore:
@@ -81,12 +84,20 @@ class TableStore:
         return self._exists(f"{self.path(name)}/{_LOAD}={load_id}")
 
     def append(
-        self, name: str, df: DataFrame, load_id: str, partition_by: str | None = None
+        self,
+        name: str,
+        df: DataFrame,
+        load_id: str,
+        partition_by: str | None = None,
+        summarize: Callable[[DataFrame], str] | None = None,
     ) -> bool:
-        """Atomically add ``df`` as load ``load_id``; False if it was already there.
+        """Atomically add ``df`` as load ``load_id``; False if it was already there or empty.
 
         Within the load, rows may be partitioned by a column of ``df`` (such
-        as the event day) so readers can prune by it.
+        as the event day) so readers can prune by it.  ``summarize`` turns
+        the written rows into a short text (such as their latest arrival
+        time) kept in the load's hidden ``_summary`` file and committed with
+        it.  A load with no rows is discarded, not committed.
         """
         final = f"{self.path(name)}/{_LOAD}={load_id}"
         if self._exists(final):
@@ -96,8 +107,36 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(partition_by)
         writer.parquet(staging)
+        written = self.spark.read.schema(df.schema).parquet(staging)
+        if load_id != BOOTSTRAP_LOAD and written.isEmpty():
+            self._fs.delete(self._Path(staging), True)
+            return False
+        if summarize is not None:
+            self._write_text(f"{staging}/{_SUMMARY}", summarize(written))
         return self._commit(staging, final)
 
+    def load_summaries(self, name: str) -> dict[str, str | None]:
+        """Each committed load's summary text (None where a load has none)."""
+        out = {}
+        for d in self._children(self.path(name), f"{_LOAD}="):
+            f = f"{self.path(name)}/{d}/{_SUMMARY}"
+            out[d.split("=", 1)[1]] = self._read_text(f) if self._exists(f) else None
+        return out
+
+    def _write_text(self, path: str, text: str) -> None:
+        out = self._fs.create(self._Path(path), True)
+        try:
+            out.write(bytearray(text.encode("utf-8")))
+        finally:
+            out.close()
+
+    def _read_text(self, path: str) -> str:
+        stream = self._fs.open(self._Path(path))
+        try:
+            return str(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+
     def read_appended(
         self, name: str, schema: T.StructType, partition_fields: tuple[T.StructField, ...] = ()
     ) -> DataFrame:

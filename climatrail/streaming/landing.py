@@ -27,7 +27,6 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from climatrail.functions.casts import cut
-from climatrail.operators.history import change_mark
 from climatrail.operators.ingest import as_text, extract_after
 from climatrail.operators.staging import MAC_LEN
 from climatrail.operators.temporal import in_calendar
@@ -55,14 +54,14 @@ def arrivals_stream(
     return reader.parquet(path)
 
 
-def start_mark(spark: SparkSession, checkpoint: str, target: DataFrame, column: str) -> dt.datetime:
-    """The mark the stream started after, fixed at its first start."""
+def start_mark(spark: SparkSession, checkpoint: str, current: Callable[[], dt.datetime]) -> dt.datetime:
+    """The mark the stream started after, fixed at its first start (``current()`` then)."""
     path = f"{checkpoint.rstrip('/')}_start_mark"
     store = TableStore(spark, path)
     if store._exists(f"{path}/_SUCCESS"):
         text = spark.read.text(path).first()["value"]
         return dt.datetime.fromisoformat(text)
-    mark = change_mark(target, column)
+    mark = current()
     spark.createDataFrame([(mark.isoformat(sep=" "),)], "value string").coalesce(1).write.mode(
         "overwrite"
     ).text(path)
@@ -85,7 +84,7 @@ def land_stream(
     """
     spark = raw.spark
     mark_col = MARK_COLUMNS[name]
-    mark = start_mark(spark, checkpoint, raw.table(name), mark_col)
+    mark = start_mark(spark, checkpoint, lambda: raw.mark(name))
     columns = RAW_SCHEMAS[name].fieldNames()
 
     def process(batch: DataFrame, batch_id: int) -> None:

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from climatrail.operators import analytics, staging
-from climatrail.operators.history import change_mark
 from climatrail.operators.temporal import in_calendar
 from climatrail.plans import jobs
 from climatrail.plans.raw_layer import RawLayer
@@ -124,8 +123,8 @@ def stream_device_last_seen(spark: SparkSession, folder: str) -> DataFrame:
     root = work_dir(spark, "stream")
     raw = RawLayer(spark, f"{root}/raw")
     raw.adopt(folder, ["raw_sensor_data", "raw_device_heartbeats"])
-    reading_mark = change_mark(raw.table("raw_sensor_data"), "reception_time")
-    beat_mark = change_mark(raw.table("raw_device_heartbeats"), "reception_time")
+    reading_mark = raw.mark("raw_sensor_data")
+    beat_mark = raw.mark("raw_device_heartbeats")
 
     # Seed the state table from what was landed before the streams start.
     table = TableStore(spark, f"{root}/state")

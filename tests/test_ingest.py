@@ -134,3 +134,12 @@ def test_bootstrap_never_replaces(spark, tmp_path):
                                                "raw_device_heartbeats"])
     assert raw.bootstrap() == []
     assert raw.table("raw_sensor_data").count() == 0
+
+
+def test_recorded_marks_equal_a_scan(spark, sf0001, tmp_path):
+    raw = RawLayer(spark, str(tmp_path / "raw"))
+    raw.adopt(sf0001)
+    ingest_daily(raw, jq._sources(spark, sf0001))
+    for name in ("raw_sensor_data", "raw_device_heartbeats"):
+        assert all(v is not None for v in raw.store.load_summaries(name).values())
+        assert raw.mark(name) == change_mark(raw.table(name), "reception_time")

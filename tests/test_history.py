@@ -260,3 +260,54 @@ def test_equal_time_changes_pick_one(spark):
     rows = sorted(w.snapshot_sites.collect(), key=lambda r: r.valid_from_ts)
     assert len(rows) == 2
     assert rows[1].site_name in ("n1", "n2")
+
+
+def random_case(seed):
+    """Random made-up sites and changes: repeated references, NULLs, equal and older times."""
+    import random
+
+    rnd = random.Random(seed)
+    refs = ["R1", "R2", "R3", "R4", None]
+    base = []
+    for i in range(rnd.randint(1, 4)):
+        base.append({
+            "id": str(i + 1), "site_ref": rnd.choice(refs[:3]), "site_name": rnd.choice(["a", "b", None]),
+            "description": rnd.choice(["x", None]),
+            "created_at": rnd.choice(["2024-01-01 00:00:00", None]),
+            "updated_at": f"2025-01-0{rnd.randint(1, 5)} 00:00:00",
+        })
+    changes = []
+    for _ in range(rnd.randint(0, 8)):
+        changes.append({
+            "id": str(rnd.randint(1, 9)), "site_ref": rnd.choice(refs), "site_name": rnd.choice(["c", "d", None]),
+            "description": rnd.choice(["y", None]), "created_at": "2024-06-01 00:00:00",
+            "updated_at": f"2025-0{rnd.randint(1, 3)}-0{rnd.randint(1, 9)} 0{rnd.randint(0, 2)}:00:00",
+        })
+    return base, changes
+
+
+@pytest.mark.parametrize("seed", range(12))
+def test_random_site_histories_match_model(spark, seed):
+    base, changes = random_case(seed)
+    # Equal change times of one reference may be applied in either order; keep cases unambiguous.
+    seen = {}
+    changes = [c for c in changes if seen.setdefault((c["site_ref"], c["updated_at"]), id(c)) == id(c)]
+
+    def df(rows):
+        return spark.createDataFrame([tuple(r[f] for f in RAW_SITES.fieldNames()) for r in rows], RAW_SITES)
+
+    w = Warehouse(spark, "unused", tables={"raw_sites": df(base), "site_changes": df(changes)})
+    cols = ["site_source_id", "site_name", "site_description", "valid_from_ts", "valid_to_ts"]
+    got = nsort(tuple(r[c] for c in cols) for r in w.snapshot_sites.collect())
+    model = brute_history(base, changes, "site_ref", ["site_name", "description", "updated_at"], stage_sites)
+    for versions in model.values():
+        for v in versions:
+            v["site_source_id"] = v["key"]
+    keys_with_one_row = {}
+    for r in stage_sites(base):
+        keys_with_one_row[r["key"]] = keys_with_one_row.get(r["key"], 0) + 1
+    # A key on several landed rows at once has no single sequence to model; compare the others.
+    ambiguous = {k for k, n in keys_with_one_row.items() if n > 1}
+    want = [t for t in flatten(model, cols) if t[0] not in ambiguous]
+    got = [t for t in got if t[0] not in ambiguous]
+    assert got == want

@@ -285,12 +285,11 @@ def backfill_daily_reading(w: Warehouse, out: FactStore, staging_root: str) -> D
     records it as done.  A rerun skips days already marked.
     """
     spark = w.spark
-    stage_path = f"{staging_root.rstrip('/')}/readings_by_day"
     done_root = f"{out.path('fct_daily_sensor_reading')}/_done"
     store = TableStore(spark, staging_root)
-    if not store._exists(f"{stage_path}/_SUCCESS"):
-        w.readings_at_event_time().write.mode("overwrite").partitionBy("event_day").parquet(stage_path)
-    staged = spark.read.parquet(stage_path)
+    if store.current_path("readings_by_day") is None:
+        store.replace("readings_by_day", w.readings_at_event_time(), partition_by="event_day")
+    staged = spark.read.parquet(store.current_path("readings_by_day"))
     days = [r["event_day"] for r in staged.select("event_day").distinct().orderBy("event_day").collect()]
     for day in days:
         marker = f"{done_root}/{day.isoformat()}"

@@ -157,17 +157,37 @@ class TableStore:
     def _versions(self, name: str) -> list[int]:
         return sorted(int(d.split("=", 1)[1]) for d in self._children(self.path(name), f"{_VERSION}="))
 
-    def replace(self, name: str, df: DataFrame) -> int:
+    def replace(self, name: str, df: DataFrame, partition_by: str | None = None) -> int:
         """Write ``df`` as the next state of ``name``; returns its version number."""
         versions = self._versions(name)
         nxt = (versions[-1] + 1) if versions else 0
         staging = self._staging(name)
-        df.write.mode("errorifexists").parquet(staging)
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        writer.parquet(staging)
         final = f"{self.path(name)}/{_VERSION}={nxt:010d}"
         if not self._commit(staging, final):
             raise RuntimeError(f"concurrent replace of table {name}")
         return nxt
 
+    def current_path(self, name: str) -> str | None:
+        versions = self._versions(name)
+        return f"{self.path(name)}/{_VERSION}={versions[-1]:010d}" if versions else None
+
+    def write_text_once(self, path: str, text: str) -> str:
+        """Write a small text file unless it exists; returns the file's text either way.
+
+        The text goes to a hidden file first and is renamed into place, so a
+        stop never leaves a partial file behind.
+        """
+        if not self._exists(path):
+            tmp = f"{path}._tmp-{uuid.uuid4().hex}"
+            self._write_text(tmp, text)
+            if not self._fs.rename(self._Path(tmp), self._Path(path)):
+                self._fs.delete(self._Path(tmp), False)
+        return self._read_text(path)
+
     def read_current(self, name: str, schema: T.StructType) -> DataFrame:
         versions = self._versions(name)
         if not versions:

@@ -56,16 +56,11 @@ def arrivals_stream(
 
 def start_mark(spark: SparkSession, checkpoint: str, current: Callable[[], dt.datetime]) -> dt.datetime:
     """The mark the stream started after, fixed at its first start (``current()`` then)."""
+    store = TableStore(spark, checkpoint)
     path = f"{checkpoint.rstrip('/')}_start_mark"
-    store = TableStore(spark, path)
-    if store._exists(f"{path}/_SUCCESS"):
-        text = spark.read.text(path).first()["value"]
-        return dt.datetime.fromisoformat(text)
-    mark = current()
-    spark.createDataFrame([(mark.isoformat(sep=" "),)], "value string").coalesce(1).write.mode(
-        "overwrite"
-    ).text(path)
-    return mark
+    if store._exists(path):
+        return dt.datetime.fromisoformat(store._read_text(path))
+    return dt.datetime.fromisoformat(store.write_text_once(path, current().isoformat(sep=" ")))
 
 
 def land_stream(

@@ -32,7 +32,7 @@ def compose(body: str) -> str:
     return f"WITH {shared.strip()}{sep}{rest}\n"
 
 
-def oracle_sql_texts() -> dict[str, str]:
+def query_sql_texts() -> dict[str, str]:
     folder = resources.files("climatrail.plans") / "sql"
     out = {}
     for entry in sorted(folder.iterdir(), key=lambda p: p.name):

@@ -13,12 +13,12 @@ import duckdb
 import pytest
 
 from climatrail.plans import queries as q
-from climatrail.plans.oracles import oracle_sql_texts
+from climatrail.plans.statements import query_sql_texts
 from climatrail.sources.schemas import ALL_SCHEMAS
 
-ORACLES = oracle_sql_texts()
-SPARK = {name: getattr(q, name) for name in ORACLES if hasattr(q, name)}
-JOB_ORACLES = {"ingest_high_watermark", "ingest_incremental_extract"}
+STATEMENTS = query_sql_texts()
+SPARK = {name: getattr(q, name) for name in STATEMENTS if hasattr(q, name)}
+JOB_STATEMENTS = {"ingest_high_watermark", "ingest_incremental_extract"}
 ORDERED = {"monthly_compliance_report", "site_risk_ranking"}
 
 
@@ -52,16 +52,16 @@ def folder(request, data_dir):
     return f"{data_dir}/{request.param}"
 
 
-@pytest.mark.parametrize("name", sorted(set(SPARK) | JOB_ORACLES))
+@pytest.mark.parametrize("name", sorted(set(SPARK) | JOB_STATEMENTS))
 def test_query_matches_sql(spark, folder, name):
-    if name in JOB_ORACLES:
+    if name in JOB_STATEMENTS:
         from climatrail.plans import job_queries
 
         df = getattr(job_queries, name)(spark, folder)
     else:
         df = SPARK[name](spark, folder)
     got = [tuple(norm(v) for v in r) for r in df.collect()]
-    want = [tuple(norm(v) for v in r) for r in duck(folder, ORACLES[name])]
+    want = [tuple(norm(v) for v in r) for r in duck(folder, STATEMENTS[name])]
     if name in ORDERED:
         assert got == want
     else:

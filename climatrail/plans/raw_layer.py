@@ -61,7 +61,7 @@ class RawLayer:
             if name in EVENT_TABLES:
                 # Same layout as every later load: partitioned by event day inside the load.
                 self.store.append(name, with_event_day(empty), BOOTSTRAP_LOAD, partition_by="event_day",
-                                  summarize=self._mark_of(name))
+                                  summary=self._mark_of(name))
             else:
                 self.store.replace(name, empty)
             made.append(name)
@@ -75,17 +75,14 @@ class RawLayer:
             df = read_landed(self.spark, folder, name)
             if name in EVENT_TABLES:
                 self.store.append(name, with_event_day(df), "0-landed", partition_by="event_day",
-                                  summarize=self._mark_of(name))
+                                  summary=self._mark_of(name))
             else:
                 self.store.replace(name, df)
 
     @staticmethod
-    def _mark_of(name: str):
-        """Summary of a load: its latest arrival time as text ('' when it has none)."""
-        def summarize(df: DataFrame) -> str:
-            m = df.agg(F.max(to_timestamp_ntz(MARK_COLUMNS[name])).alias("m")).first()["m"]
-            return "" if m is None else m.isoformat(sep=" ")
-        return summarize
+    def _mark_of(name: str) -> F.Column:
+        """Summary of a load: its latest arrival time (recorded as text, '' when none)."""
+        return F.max(to_timestamp_ntz(MARK_COLUMNS[name]))
 
     def mark(self, name: str) -> dt.datetime:
         """The table's mark: latest arrival time landed (1900-01-01 if none).
@@ -148,10 +145,9 @@ class RawLayer:
 
     def append_text(self, name: str, landed: DataFrame, load_id: str) -> tuple[int, str | None]:
         """Commit ``landed`` as one load; (0, None) if it exists already or is empty."""
-        if not self.store.append(name, with_event_day(landed), load_id, partition_by="event_day",
-                                 summarize=self._mark_of(name)):
-            return 0, None
-        return self.load(name, load_id).count(), load_id
+        rows = self.store.append(name, with_event_day(landed), load_id, partition_by="event_day",
+                                 summary=self._mark_of(name))
+        return (0, None) if rows is None else (rows, load_id)
 
     def upsert_entities(self, name: str, changes: DataFrame) -> int:
         """Upsert change rows later than the table's mark; returns rows taken."""

@@ -22,9 +22,9 @@ Day-partitioned facts use Spark's dynamic partition overwrite instead
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _LOAD = "load"
@@ -89,31 +89,42 @@ class TableStore:
         df: DataFrame,
         load_id: str,
         partition_by: str | None = None,
-        summarize: Callable[[DataFrame], str] | None = None,
-    ) -> bool:
-        """Atomically add ``df`` as load ``load_id``; False if it was already there or empty.
-
-        Within the load, rows may be partitioned by a column of ``df`` (such
-        as the event day) so readers can prune by it.  ``summarize`` turns
-        the written rows into a short text (such as their latest arrival
-        time) kept in the load's hidden ``_summary`` file and committed with
-        it.  A load with no rows is discarded, not committed.
+        summary: Column | None = None,
+    ) -> int | None:
+        """Atomically add ``df`` as load ``load_id``; returns its row count.
+
+        Returns None when the load already exists or has no rows (an empty
+        load is discarded, not committed).  Within the load, rows may be
+        partitioned by a column of ``df`` (such as the event day) so readers
+        can prune by it.  ``summary`` is an aggregate expression (such as the
+        latest arrival time) whose value is kept as text in the load's hidden
+        ``_summary`` file, committed with it.  Row count and summary are
+        observed while writing, so the load is never read back.
         """
         final = f"{self.path(name)}/{_LOAD}={load_id}"
         if self._exists(final):
-            return False
+            return None
         staging = self._staging(name)
-        writer = df.write.mode("errorifexists")
+        obs = Observation(f"load-{uuid.uuid4().hex}")
+        metrics = [F.count(F.lit(1)).alias("rows")]
+        if summary is not None:
+            metrics.append(summary.alias("summary"))
+        writer = df.observe(obs, *metrics).write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(partition_by)
         writer.parquet(staging)
-        written = self.spark.read.schema(df.schema).parquet(staging)
-        if load_id != BOOTSTRAP_LOAD and written.isEmpty():
+        observed = obs.get
+        rows = int(observed["rows"])
+        if rows == 0 and load_id != BOOTSTRAP_LOAD:
             self._fs.delete(self._Path(staging), True)
-            return False
-        if summarize is not None:
-            self._write_text(f"{staging}/{_SUMMARY}", summarize(written))
-        return self._commit(staging, final)
+            return None
+        if summary is not None:
+            value = observed.get("summary")
+            text = "" if value is None else (
+                value.isoformat(sep=" ") if hasattr(value, "isoformat") else str(value)
+            )
+            self._write_text(f"{staging}/{_SUMMARY}", text)
+        return rows if self._commit(staging, final) else None
 
     def load_summaries(self, name: str) -> dict[str, str | None]:
         """Each committed load's summary text (None where a load has none)."""

@@ -157,3 +157,14 @@ def test_streaming_health_equals_batch_over_final_raw(spark, sf0001):
     final_raw = jq.ingest_append_heartbeats(spark, sf0001)
     batch = Warehouse(spark, sf0001, tables={"raw_device_heartbeats": final_raw}).fct_daily_sensor_health()
     assert same_rows(streamed, batch.select(*streamed.columns))
+
+
+def test_end_to_end_refresh_equals_each_job_run_alone(spark, sf0001):
+    rows = {(r.job, r.item): r.ok for r in jq.daily_end_to_end_refresh(spark, sf0001).collect()}
+    ingest = {("ingest", r.table_name): r.rows_loaded is not None
+              for r in jq.ingest_raw_daily(spark, sf0001).collect()}
+    dims = {("dimensions", r.table_name): r.built for r in jq.build_dimensions(spark, sf0001).collect()}
+    assert {k: v for k, v in rows.items() if k[0] == "ingest"} == ingest
+    assert {k: v for k, v in rows.items() if k[0] == "dimensions"} == dims
+    facts = {k: v for k, v in rows.items() if k[0] == "facts"}
+    assert len(facts) == 10 and ("facts", "check_raw_sources") in facts

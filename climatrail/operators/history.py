@@ -37,6 +37,7 @@ from pyspark.sql import functions as F
 
 from climatrail.functions.casts import ntz_literal, to_timestamp_ntz
 from climatrail.functions.keys import version_key
+from climatrail.operators.temporal import bounded_broadcast
 
 ORDER_TS = "_state_ts"      # change time of the event; NULL for the landed state
 ORDER_TB = "_state_tb"      # deterministic tie-break between equal change times (text)
@@ -97,12 +98,15 @@ def replay_upserts(
     )
 
     keyed = taken.where(F.col(match_col).isNotNull())
-    landed_keys = base.select(match_col).where(F.col(match_col).isNotNull()).distinct()
+    # Change rows are few next to the table: join them by broadcast when their count allows,
+    # so the landed table is never shuffled, and test presence only for changed keys.
+    changed_keys = bounded_broadcast(keyed.select(match_col).distinct())
+    landed_keys = base.select(match_col).join(changed_keys, match_col, "inner").distinct()
 
     # Changes of values already in the table update every row carrying that value.
-    upd = keyed.select(
+    upd = bounded_broadcast(keyed.select(
         match_col, *[F.col(c).alias(f"_new_{c}") for c in update_cols], ORDER_TS, ORDER_TB
-    )
+    ))
     on_landed = base.select(*cols).join(upd, match_col, "inner").select(
         *[F.col(f"_new_{c}").alias(c) if c in update_cols else F.col(c) for c in cols],
         ORDER_TS,

@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 
 from climatrail.functions.casts import ntz_literal, to_timestamp_ntz
 from climatrail.operators.history import MARK_FLOOR, change_mark, tie_break_key
+from climatrail.operators.temporal import bounded_broadcast
 
 __all__ = ["MARK_FLOOR", "change_mark", "high_watermark", "extract_after", "as_text", "upsert"]
 
@@ -93,10 +94,14 @@ def upsert(
         F.max_by(F.struct(*[F.col(c) for c in update_cols]), order).alias("_last"),
         F.min_by(F.struct(*[F.col(c) for c in cols]), order).alias("_first"),
     )
-    # Per-key summaries are as large as the number of changed keys, far below the table.
-    landed_keys = target.select(key).where(F.col(key).isNotNull()).distinct().withColumn("_hit", F.lit(True))
+    # Per-key summaries are as large as the number of changed keys, far below the table:
+    # broadcast when their count allows, and test presence only for changed keys.
+    last = bounded_broadcast(per_key.select(key, "_last"))
+    landed_keys = (
+        target.select(key).join(last.select(key), key, "inner").distinct().withColumn("_hit", F.lit(True))
+    )
 
-    updated = target.join(per_key.select(key, "_last"), key, "left").select(
+    updated = target.join(last, key, "left").select(
         *[
             F.when(F.col("_last").isNotNull(), F.col(f"_last.{c}")).otherwise(F.col(c)).alias(c)
             if c in update_cols

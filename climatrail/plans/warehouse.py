@@ -67,7 +67,7 @@ def device_history_from_states(device_events: DataFrame, site_pairs: DataFrame,
         device_events, keep=[c for c in device_events.columns if c.startswith("_")]
     )
     # Resolve the device's site reference through the known (site_ref, id) pairs.
-    resolved = staged.join(site_pairs, "site_ref", "left")
+    resolved = staged.join(bounded_broadcast(site_pairs), "site_ref", "left")
     kwargs = {} if order is None else {"order": order}
     v = history.versions_from_states(resolved, key="device_source_id", **kwargs)
     v = v.withColumn("device_sk", version_key(F.col("device_source_id"), F.col("updated_ts")))
@@ -162,7 +162,7 @@ class Warehouse:
     @cached_property
     def int_conformity_rules(self) -> DataFrame:
         rules = self.stg_conformity_rules.where(F.col("rule_id").isNotNull())
-        return rules.join(self.site_pairs, "site_ref", "inner").select(*INT_RULES_COLUMNS)
+        return rules.join(bounded_broadcast(self.site_pairs), "site_ref", "inner").select(*INT_RULES_COLUMNS)
 
     @cached_property
     def snapshot_rules(self) -> DataFrame:

@@ -80,7 +80,7 @@ class DimensionStore:
         return self.read(name, df)
 
     def read(self, name: str, like: DataFrame | None = None) -> DataFrame:
-        versions = self.store._versions(name)
+        versions = self.store.versions(name)
         path = f"{self.store.path(name)}/version={versions[-1]:010d}"
         reader = self.spark.read if like is None else self.spark.read.schema(like.schema)
         return reader.parquet(path)
@@ -293,11 +293,11 @@ def backfill_daily_reading(w: Warehouse, out: FactStore, staging_root: str) -> D
     days = [r["event_day"] for r in staged.select("event_day").distinct().orderBy("event_day").collect()]
     for day in days:
         marker = f"{done_root}/{day.isoformat()}"
-        if store._exists(marker):
+        if store.path_exists(marker):
             continue
         one_day = staged.where(F.col("event_day") == F.lit(day.isoformat()).cast("date"))
         out.write_days("fct_daily_sensor_reading", facts.daily_sensor_reading(one_day))
-        store._fs.mkdirs(store._Path(marker))
+        store.make_marker(marker)
     like = w.fct_daily_sensor_reading()
     return out.read("fct_daily_sensor_reading", like)
 

@@ -118,7 +118,7 @@ class RawLayer:
         )
 
     def current_version(self, name: str) -> int | None:
-        versions = self.store._versions(name)
+        versions = self.store.versions(name)
         return versions[-1] if versions else None
 
     def events_on_days(self, name: str, days: list[dt.date]) -> DataFrame:

@@ -48,11 +48,11 @@ class TableStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _exists(self, path: str) -> bool:
+    def path_exists(self, path: str) -> bool:
         return bool(self._fs.exists(self._Path(path)))
 
     def _children(self, path: str, prefix: str) -> list[str]:
-        if not self._exists(path):
+        if not self.path_exists(path):
             return []
         out = []
         for st in self._fs.listStatus(self._Path(path)):
@@ -66,7 +66,7 @@ class TableStore:
 
     def _commit(self, staging: str, final: str) -> bool:
         """Rename ``staging`` to ``final``; False if ``final`` already exists."""
-        if self._exists(final):
+        if self.path_exists(final):
             self._fs.delete(self._Path(staging), True)
             return False
         ok = bool(self._fs.rename(self._Path(staging), self._Path(final)))
@@ -81,7 +81,7 @@ class TableStore:
         )
 
     def has_load(self, name: str, load_id: str) -> bool:
-        return self._exists(f"{self.path(name)}/{_LOAD}={load_id}")
+        return self.path_exists(f"{self.path(name)}/{_LOAD}={load_id}")
 
     def append(
         self,
@@ -102,7 +102,7 @@ class TableStore:
         observed while writing, so the load is never read back.
         """
         final = f"{self.path(name)}/{_LOAD}={load_id}"
-        if self._exists(final):
+        if self.path_exists(final):
             return None
         staging = self._staging(name)
         obs = Observation(f"load-{uuid.uuid4().hex}")
@@ -123,7 +123,7 @@ class TableStore:
             text = "" if value is None else (
                 value.isoformat(sep=" ") if hasattr(value, "isoformat") else str(value)
             )
-            self._write_text(f"{staging}/{_SUMMARY}", text)
+            self.write_text(f"{staging}/{_SUMMARY}", text)
         return rows if self._commit(staging, final) else None
 
     def load_summaries(self, name: str) -> dict[str, str | None]:
@@ -131,17 +131,17 @@ class TableStore:
         out = {}
         for d in self._children(self.path(name), f"{_LOAD}="):
             f = f"{self.path(name)}/{d}/{_SUMMARY}"
-            out[d.split("=", 1)[1]] = self._read_text(f) if self._exists(f) else None
+            out[d.split("=", 1)[1]] = self.read_text(f) if self.path_exists(f) else None
         return out
 
-    def _write_text(self, path: str, text: str) -> None:
+    def write_text(self, path: str, text: str) -> None:
         out = self._fs.create(self._Path(path), True)
         try:
             out.write(bytearray(text.encode("utf-8")))
         finally:
             out.close()
 
-    def _read_text(self, path: str) -> str:
+    def read_text(self, path: str) -> str:
         stream = self._fs.open(self._Path(path))
         try:
             return str(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
@@ -165,12 +165,13 @@ class TableStore:
         return df.select(*schema.fieldNames(), *[f.name for f in partition_fields])
 
     # -- replace tables ------------------------------------------------
-    def _versions(self, name: str) -> list[int]:
+    def versions(self, name: str) -> list[int]:
+        """Committed version numbers of a replace table, ascending."""
         return sorted(int(d.split("=", 1)[1]) for d in self._children(self.path(name), f"{_VERSION}="))
 
     def replace(self, name: str, df: DataFrame, partition_by: str | None = None) -> int:
         """Write ``df`` as the next state of ``name``; returns its version number."""
-        versions = self._versions(name)
+        versions = self.versions(name)
         nxt = (versions[-1] + 1) if versions else 0
         staging = self._staging(name)
         writer = df.write.mode("errorifexists")
@@ -183,24 +184,28 @@ class TableStore:
         return nxt
 
     def current_path(self, name: str) -> str | None:
-        versions = self._versions(name)
+        versions = self.versions(name)
         return f"{self.path(name)}/{_VERSION}={versions[-1]:010d}" if versions else None
 
+    def make_marker(self, path: str) -> None:
+        """Create an empty marker folder (for example a finished-step flag)."""
+        self._fs.mkdirs(self._Path(path))
+
     def write_text_once(self, path: str, text: str) -> str:
         """Write a small text file unless it exists; returns the file's text either way.
 
         The text goes to a hidden file first and is renamed into place, so a
         stop never leaves a partial file behind.
         """
-        if not self._exists(path):
+        if not self.path_exists(path):
             tmp = f"{path}._tmp-{uuid.uuid4().hex}"
-            self._write_text(tmp, text)
+            self.write_text(tmp, text)
             if not self._fs.rename(self._Path(tmp), self._Path(path)):
                 self._fs.delete(self._Path(tmp), False)
-        return self._read_text(path)
+        return self.read_text(path)
 
     def read_current(self, name: str, schema: T.StructType) -> DataFrame:
-        versions = self._versions(name)
+        versions = self.versions(name)
         if not versions:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(
@@ -216,8 +221,3 @@ def overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
         .partitionBy(partition_col)
         .parquet(path)
     )
-
-
-def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a day-partitioned table with its declared schema and column order."""
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())

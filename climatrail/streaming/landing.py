@@ -58,8 +58,8 @@ def start_mark(spark: SparkSession, checkpoint: str, current: Callable[[], dt.da
     """The mark the stream started after, fixed at its first start (``current()`` then)."""
     store = TableStore(spark, checkpoint)
     path = f"{checkpoint.rstrip('/')}_start_mark"
-    if store._exists(path):
-        return dt.datetime.fromisoformat(store._read_text(path))
+    if store.path_exists(path):
+        return dt.datetime.fromisoformat(store.read_text(path))
     return dt.datetime.fromisoformat(store.write_text_once(path, current().isoformat(sep=" ")))
 
 

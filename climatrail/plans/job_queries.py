@@ -55,24 +55,28 @@ def ingest_incremental_extract(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_append_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw readings table after appending the arrivals past its mark."""
     raw = _raw(spark, folder, ["raw_sensor_data"])
     raw.append_events("raw_sensor_data", read_landed(spark, folder, "sensor_data_arrivals"))
     return raw.table("raw_sensor_data")
 
 
 def ingest_append_heartbeats(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw heartbeats table after appending the arrivals past its mark."""
     raw = _raw(spark, folder, ["raw_device_heartbeats"])
     raw.append_events("raw_device_heartbeats", read_landed(spark, folder, "heartbeat_arrivals"))
     return raw.table("raw_device_heartbeats")
 
 
 def ingest_upsert_sites(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw sites table after merging the site changes on site_ref."""
     raw = _raw(spark, folder, ["raw_sites"])
     raw.upsert_entities("raw_sites", read_landed(spark, folder, "site_changes"))
     return raw.table("raw_sites")
 
 
 def ingest_upsert_devices(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw devices table after merging the device changes on the MAC address."""
     raw = _raw(spark, folder, ["raw_devices"])
     raw.upsert_entities("raw_devices", read_landed(spark, folder, "device_changes"))
     return raw.table("raw_devices")
@@ -85,6 +89,7 @@ def ingest_raw_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- dimensions and facts ------------------------------------------------------------
 def build_dimensions(spark: SparkSession, folder: str) -> DataFrame:
+    """The dimension job's status rows: calendar, then site, device and rule histories."""
     dims = jobs.DimensionStore(spark, work_dir(spark, "dims"))
     return jobs.build_dimensions(Warehouse(spark, folder), dims)
 

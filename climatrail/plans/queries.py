@@ -76,14 +76,17 @@ def weekly_snapshot_devices(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dim_sites(spark: SparkSession, folder: str) -> DataFrame:
+    """Site dimension: every site version with validity and a current flag."""
     return _w(spark, folder).dim_sites
 
 
 def dim_devices(spark: SparkSession, folder: str) -> DataFrame:
+    """Device dimension: every device version with its site, validity and a current flag."""
     return _w(spark, folder).dim_devices
 
 
 def dim_conformity_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Rule dimension: every rule version with thresholds, criticality, validity and a current flag."""
     return _w(spark, folder).dim_conformity_rules
 
 
@@ -146,104 +149,129 @@ def violation_log(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- analytics -------------------------------------------------------------------
 def approx_distinct_devices_per_site_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct devices reporting per site and day (HyperLogLog++)."""
     return analytics.approx_distinct_devices(_w(spark, folder).readings_with_ids())
 
 
 def approx_daily_temperature_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate 5th, 50th and 95th temperature percentiles per site version and day."""
     return analytics.approx_temperature_quantiles(_w(spark, folder).readings_at_event_time())
 
 
 def approx_top_talker_devices(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
+    """The ``k`` devices sending the most readings, to spot chatty or stuck gateways."""
     return analytics.top_talker_devices(_w(spark, folder).stg_sensor_data, k)
 
 
 def approx_late_arrival_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median, 95th and 99th percentile of arrival delay per event day."""
     return analytics.approx_late_arrival_quantiles(_w(spark, folder).stg_sensor_data)
 
 
 def reading_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each reading's z-score against its device, site and hour-of-day baseline."""
     return analytics.reading_anomaly_scores(_w(spark, folder).readings_at_event_time())
 
 
 def device_last_seen(spark: SparkSession, folder: str) -> DataFrame:
+    """Last heartbeat and reading per MAC and whole hours silent until the latest arrival."""
     w = _w(spark, folder)
     return analytics.device_last_seen(w.stg_sensor_data, w.stg_device_heartbeats)
 
 
 def heartbeat_gaps(spark: SparkSession, folder: str, gap_minutes: float = 30.0) -> DataFrame:
+    """Silences longer than ``gap_minutes`` in each device's heartbeats."""
     return analytics.heartbeat_gaps(_w(spark, folder).heartbeats_with_ids(), gap_minutes)
 
 
 def device_reboots(spark: SparkSession, folder: str) -> DataFrame:
+    """Reboots per device and day: the uptime counter going down between heartbeats."""
     return analytics.device_reboots(_w(spark, folder).heartbeats_with_ids())
 
 
 def site_outage_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Site-days with devices placed but no reading in the facts."""
     w = _w(spark, folder)
     return analytics.site_outage_days(w.readings_with_ids(), w.dim_devices)
 
 
 def site_daily_active_devices(spark: SparkSession, folder: str) -> DataFrame:
+    """Devices reporting, readings and the top device's share per site-day."""
     return analytics.site_daily_active_devices(_w(spark, folder).readings_with_ids())
 
 
 def violation_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of consecutive failing days per rule."""
     return analytics.violation_streaks(_w(spark, folder).fct_daily_site_compliance())
 
 
 def site_risk_ranking(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """Top ``k`` sites by failed HIGH, then MEDIUM, then LOW rules."""
     w = _w(spark, folder)
     return analytics.site_risk_ranking(w.violation_log(), w.dim_sites.where("is_current"), k)
 
 
 def compliance_trend_by_week(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly mean compliance per site, its change from the previous week, and critical violations."""
     return analytics.compliance_trend_by_week(_w(spark, folder).daily_site_compliance_summary())
 
 
 def site_temperature_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Least-squares slope of daily mean temperature per site."""
     return analytics.site_temperature_trend(_w(spark, folder).readings_with_ids())
 
 
 def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per event day: readings, those arriving on a later date, and the largest delay."""
     return analytics.late_arrival_report(_w(spark, folder).stg_sensor_data)
 
 
 def duplicate_readings_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw readings landed more than once (identical text in all columns)."""
     return analytics.duplicate_readings(_w(spark, folder).landed("raw_sensor_data"))
 
 
 # -- data quality -------------------------------------------------------------------
 def dq_raw_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """The declared not-null and unique checks of the four raw tables, with failures."""
     return quality_reports.raw_source_checks(_w(spark, folder))
 
 
 def dq_staging_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """The declared checks of the five staged tables, with failures."""
     return quality_reports.staging_checks(_w(spark, folder))
 
 
 def dq_mac_address_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Malformed staged MAC addresses per table, with row counts."""
     return quality_reports.mac_address_violations(_w(spark, folder))
 
 
 def dq_orphan_devices(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged devices whose site reference matches no staged site."""
     return quality_reports.orphan_devices(_w(spark, folder))
 
 
 def dq_history_overlaps(spark: SparkSession, folder: str) -> DataFrame:
+    """History keys with overlapping versions or not exactly one open version."""
     return quality_reports.history_overlaps(_w(spark, folder))
 
 
 def dq_out_of_range_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Implausible staged readings per device, day and measure."""
     return quality_reports.out_of_range_readings(_w(spark, folder))
 
 
 def dq_fact_grain_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeated or NULL grain keys in the five daily outputs."""
     return quality_reports.fact_grain_check(_w(spark, folder))
 
 
 def rule_file_problems(spark: SparkSession, folder: str) -> DataFrame:
+    """Rules that can never be evaluated as intended, with the reason."""
     return quality_reports.rule_file_problems(_w(spark, folder))
 
 
 def unmatched_events_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed events per table and first reason they never reach the facts."""
     return quality_reports.unmatched_events(_w(spark, folder))

@@ -35,6 +35,7 @@ EVENT_DAY = T.StructField("event_day", T.DateType(), True)
 
 
 def with_event_day(df: DataFrame) -> DataFrame:
+    """Add the event day derived from the time text (NULL when it does not parse)."""
     return df.withColumn("event_day", F.to_date(F.col("time").try_cast("timestamp_ntz")))
 
 

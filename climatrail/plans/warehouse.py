@@ -55,6 +55,7 @@ WEEKLY_RUNS = 9
 
 
 def site_history_from_states(site_events: DataFrame, order=None) -> DataFrame:
+    """Site versions from replayed states of the raw sites table."""
     staged = staging.stg_sites(site_events, keep=[c for c in site_events.columns if c.startswith("_")])
     kwargs = {} if order is None else {"order": order}
     v = history.versions_from_states(staged, key="site_source_id", **kwargs)
@@ -63,6 +64,7 @@ def site_history_from_states(site_events: DataFrame, order=None) -> DataFrame:
 
 
 def device_history_from_states(device_events: DataFrame, site_pairs: DataFrame, order=None) -> DataFrame:
+    """Device versions from replayed states, sites resolved through known pairs."""
     staged = staging.stg_devices(
         device_events, keep=[c for c in device_events.columns if c.startswith("_")]
     )

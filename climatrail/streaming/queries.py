@@ -46,6 +46,7 @@ def _beats_source(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_append_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the readings arrivals as a stream; returns the raw readings table."""
     root = work_dir(spark, "stream")
     raw = RawLayer(spark, f"{root}/raw")
     raw.adopt(folder, ["raw_sensor_data"])
@@ -54,6 +55,7 @@ def stream_append_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_append_heartbeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the heartbeat arrivals as a stream; returns the raw heartbeats table."""
     root = work_dir(spark, "stream")
     raw = RawLayer(spark, f"{root}/raw")
     raw.adopt(folder, ["raw_device_heartbeats"])

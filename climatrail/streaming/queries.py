@@ -128,29 +128,30 @@ def stream_device_last_seen(spark: SparkSession, folder: str) -> DataFrame:
     reading_mark = raw.mark("raw_sensor_data")
     beat_mark = raw.mark("raw_device_heartbeats")
 
-    # Seed the state table from what was landed before the streams start.
+    # The last-seen table is an append table: a seed load from what was landed before the
+    # streams start, then one load per micro-batch holding only the keys it changed (named
+    # by batch id, so a replayed batch adds nothing).  Readers take the latest per MAC.
     table = TableStore(spark, f"{root}/state")
     w = Warehouse(spark, folder, tables={
         "raw_sensor_data": raw.table("raw_sensor_data"),
         "raw_device_heartbeats": raw.table("raw_device_heartbeats"),
     })
-    table.replace("last_seen", _latest(w.stg_sensor_data, w.stg_device_heartbeats))
-
-    def merge(updates: DataFrame, _batch: int) -> None:
-        current = table.read_current("last_seen", spark.createDataFrame([], LAST_SEEN).schema)
-        merged = current.join(updates, "device_mac_addr", "full").select(
-            "device_mac_addr",
-            *[F.greatest(current[c], updates[c]).alias(c)
-              for c in ("last_heartbeat_ts", "last_reading_ts", "last_reception_ts")],
-        )
-        table.replace("last_seen", merged)
+    table.append("last_seen", _latest(w.stg_sensor_data, w.stg_device_heartbeats), "0-seed")
+
+    def merge(updates: DataFrame, batch_id: int) -> None:
+        table.append("last_seen", updates, f"batch-{batch_id:012d}")
 
     run_to_end(land_stream(raw, "raw_sensor_data", _readings_source(spark, folder), f"{root}/ckpt_r"))
     run_to_end(land_stream(raw, "raw_device_heartbeats", _beats_source(spark, folder), f"{root}/ckpt_h"))
     run_to_end(last_seen_stream(_readings_source(spark, folder), _beats_source(spark, folder),
                                 reading_mark, beat_mark, merge, f"{root}/ckpt_state"))
 
-    state = table.read_current("last_seen", spark.createDataFrame([], LAST_SEEN).schema)
+    schema = spark.createDataFrame([], LAST_SEEN).schema
+    state = table.read_appended("last_seen", schema).groupBy("device_mac_addr").agg(
+        F.max("last_heartbeat_ts").alias("last_heartbeat_ts"),
+        F.max("last_reading_ts").alias("last_reading_ts"),
+        F.max("last_reception_ts").alias("last_reception_ts"),
+    )
     now = state.agg(F.max("last_reception_ts").alias("n")).first()["n"]
     return analytics.last_seen_from_latest(state.drop("last_reception_ts"), now)
 

@@ -154,6 +154,39 @@ def device_reboots(beats_with_ids: DataFrame, bucket_seconds: float = 60.0) -> D
     )
 
 
+# Default thresholds of the device health alerts.
+ALERT_MIN_COVERAGE = 50          # heartbeat coverage, percent of one a minute
+ALERT_MIN_RSSI = -85             # average signal, dBm
+ALERT_MIN_FREE_HEAP = 20_000     # lowest free heap, bytes
+ALERT_MIN_NTP_SHARE = 0.9        # share of heartbeats with the clock in sync
+
+
+def device_health_alerts(
+    health_fact: DataFrame,
+    *,
+    min_coverage: int = ALERT_MIN_COVERAGE,
+    min_rssi: float = ALERT_MIN_RSSI,
+    min_free_heap: int = ALERT_MIN_FREE_HEAP,
+    min_ntp_share: float = ALERT_MIN_NTP_SHARE,
+) -> DataFrame:
+    """Device-days whose health fact crosses an alert threshold, one flag per cause.
+
+    A NULL measure raises no alert on its own; ``alerts`` counts the raised
+    flags and only device-days with at least one are kept.
+    """
+    flags = {
+        "low_coverage": F.col("heartbeat_coverage_percentage") < F.lit(min_coverage),
+        "weak_signal": F.col("avg_rssi_dbm") < F.lit(float(min_rssi)),
+        "low_memory": F.col("min_free_heap_bytes") < F.lit(min_free_heap),
+        "clock_unsynced": (F.col("ntp_sync_count") / F.col("total_heartbeats")) < F.lit(min_ntp_share),
+    }
+    cols = {name: F.coalesce(cond, F.lit(False)).alias(name) for name, cond in flags.items()}
+    count = sum((F.coalesce(cond, F.lit(False)).cast("int") for cond in flags.values()), F.lit(0))
+    return health_fact.select(
+        "device_sk", "site_sk", "event_day_sk", *cols.values(), count.alias("alerts"),
+    ).where(F.col("alerts") > 0)
+
+
 # -- coverage -----------------------------------------------------------------
 def site_daily_active_devices(readings_with_ids: DataFrame) -> DataFrame:
     """Devices reporting, readings and the largest single device's share per site-day."""

@@ -184,6 +184,11 @@ def heartbeat_gaps(spark: SparkSession, folder: str, gap_minutes: float = 30.0)
     return analytics.heartbeat_gaps(_w(spark, folder).heartbeats_with_ids(), gap_minutes)
 
 
+def device_health_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Device-days with low coverage, weak signal, low memory or an unsynced clock."""
+    return analytics.device_health_alerts(_w(spark, folder).fct_daily_sensor_health())
+
+
 def device_reboots(spark: SparkSession, folder: str) -> DataFrame:
     """Reboots per device and day: the uptime counter going down between heartbeats."""
     return analytics.device_reboots(_w(spark, folder).heartbeats_with_ids())

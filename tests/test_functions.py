@@ -68,3 +68,21 @@ def test_anomaly_scores_match_brute_force(spark):
         assert r.is_anomaly == (abs(t - mean) / sd > 1.5)
     assert out[dt.datetime(2025, 2, 1, 9, 0)].anomaly_score == 0.0
     assert out[dt.datetime(2025, 2, 3, 9, 0)].is_anomaly is True
+
+
+def test_device_health_alerts_match_brute_force(spark):
+    from climatrail.operators.analytics import device_health_alerts
+
+    # Made-up device-day health rows, including NULL measures.
+    rows = [
+        ("a", "s", dt.date(2025, 2, 1), 720, 50, -60.0, 50_000, 720),    # healthy
+        ("b", "s", dt.date(2025, 2, 1), 100, 6, -90.0, 10_000, 50),      # every alert
+        ("c", "s", dt.date(2025, 2, 1), 1440, 100, None, None, 1440),    # NULLs raise nothing
+        ("d", "s", dt.date(2025, 2, 1), 1440, 100, -70.0, 30_000, 1295), # 0.899 in sync
+    ]
+    df = spark.createDataFrame(rows, "device_sk string, site_sk string, event_day_sk date, "
+                                     "total_heartbeats bigint, heartbeat_coverage_percentage bigint, "
+                                     "avg_rssi_dbm double, min_free_heap_bytes int, ntp_sync_count bigint")
+    got = {r.device_sk: (r.low_coverage, r.weak_signal, r.low_memory, r.clock_unsynced, r.alerts)
+           for r in device_health_alerts(df).collect()}
+    assert got == {"b": (True, True, True, True, 4), "d": (False, False, False, True, 1)}

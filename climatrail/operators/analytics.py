@@ -18,6 +18,7 @@ from climatrail.functions.casts import ntz_literal
 from climatrail.operators.calendar import week_start
 from climatrail.operators.sequence import bucket_edges, consecutive_pairs
 from climatrail.operators.temporal import bounded_broadcast, in_calendar
+from climatrail.session import materialize
 
 # Relative accuracy of the approximate aggregates.
 DISTINCT_RSD = 0.01
@@ -210,9 +211,12 @@ def site_outage_days(readings_with_ids: DataFrame, dim_devices: DataFrame) -> Da
 
     Days run from the earliest to the latest reading day.  Each device
     version is expanded to the days it overlaps within that span, so the
-    work grows with versions times days, never with pairs of devices.
+    work grows with versions times days, never with pairs of devices.  The
+    readings are read once: their distinct site-days (small) are
+    materialized and give both the span and the days with readings.
     """
-    span = readings_with_ids.agg(F.min("event_day").alias("lo"), F.max("event_day").alias("hi")).first()
+    seen = materialize(readings_with_ids.select("site_source_id", "event_day").distinct())
+    span = seen.agg(F.min("event_day").alias("lo"), F.max("event_day").alias("hi")).first()
     if span is None or span["lo"] is None:
         return readings_with_ids.sparkSession.createDataFrame(
             [], "site_source_id int, event_day date, devices_placed bigint"
@@ -232,7 +236,6 @@ def site_outage_days(readings_with_ids: DataFrame, dim_devices: DataFrame) -> Da
     per_day = placed.groupBy("site_source_id", "event_day").agg(
         F.countDistinct("device_source_id").alias("devices_placed")
     )
-    seen = readings_with_ids.select("site_source_id", "event_day").distinct()
     return per_day.join(seen, ["site_source_id", "event_day"], "left_anti").select(
         F.col("site_source_id").cast("int"), "event_day", F.col("devices_placed").cast("long")
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from climatrail.functions.arith import round_half_up_hundredths
 from climatrail.operators import compliance, facts
 from climatrail.plans.warehouse import Warehouse
-from golden import golden_tables
+from golden import A, golden_tables
 
 @pytest.fixture(scope="module")
 def golden(spark):
@@ -142,3 +142,17 @@ def test_unknown_metric_lowers_rate_without_violation(spark):
     assert r.compliance_rate == Decimal("0.33")
     assert r.nb_critical_violations == 0
     assert r.total_metrics_evaluated == 3
+
+
+def test_outage_days_on_made_up_span(spark):
+    from climatrail.operators.analytics import site_outage_days
+
+    tables = golden_tables(spark)
+    extra = spark.createDataFrame(
+        [("2024-01-12 08:00:00", A, "19", "45", "2024-01-12 08:00:05")], tables["raw_sensor_data"].schema)
+    tables["raw_sensor_data"] = tables["raw_sensor_data"].unionByName(extra)
+    w = Warehouse(spark, "unused", tables=tables)
+    got = {(r.site_source_id, r.event_day): r.devices_placed
+           for r in site_outage_days(w.readings_with_ids(), w.dim_devices).collect()}
+    # Site 1 keeps device A (B left on the 10th); site 2 has B from noon on the 10th.
+    assert got == {(1, dt.date(2024, 1, 11)): 1, (2, dt.date(2024, 1, 11)): 1, (2, dt.date(2024, 1, 12)): 1}

@@ -26,7 +26,8 @@ from climatrail.sources.tables import read_landed
 SOURCE_TABLES = ("site_changes", "device_changes", "sensor_data_arrivals", "heartbeat_arrivals")
 
 
-def _sources(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+def source_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The operational change and arrival sources in ``folder``, with declared schemas."""
     return {n: read_landed(spark, folder, n) for n in SOURCE_TABLES}
 
 
@@ -84,7 +85,7 @@ def ingest_upsert_devices(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_raw_daily(spark: SparkSession, folder: str) -> DataFrame:
     """The daily ingest: bootstrap, two appends, two upserts, rows per table."""
-    return ingest_daily(_raw(spark, folder), _sources(spark, folder))
+    return ingest_daily(_raw(spark, folder), source_tables(spark, folder))
 
 
 # -- dimensions and facts ------------------------------------------------------------
@@ -109,7 +110,7 @@ def daily_end_to_end_refresh(spark: SparkSession, folder: str) -> DataFrame:
     raw = RawLayer(spark, f"{root}/raw")
     raw.adopt(folder)
     before = {n: raw.current_version(n) for n in ("raw_sites", "raw_devices")}
-    ingest = ingest_daily(raw, _sources(spark, folder))
+    ingest = ingest_daily(raw, source_tables(spark, folder))
 
     # Histories replay the entity tables as landed before this run's changes.
     tables = {

@@ -120,7 +120,7 @@ def test_upsert_queries_match_model(spark, sf001, name):
 def test_daily_ingest_second_run_loads_nothing(spark, sf0001, tmp_path):
     raw = RawLayer(spark, str(tmp_path / "raw"))
     raw.adopt(sf0001)
-    sources = jq._sources(spark, sf0001)
+    sources = jq.source_tables(spark, sf0001)
     first = {r.table_name: (r.rows_loaded, r.rows_after) for r in ingest_daily(raw, sources).collect()}
     second = {r.table_name: (r.rows_loaded, r.rows_after) for r in ingest_daily(raw, sources).collect()}
     assert all(v[0] > 0 for v in first.values())
@@ -139,7 +139,7 @@ def test_bootstrap_never_replaces(spark, tmp_path):
 def test_recorded_marks_equal_a_scan(spark, sf0001, tmp_path):
     raw = RawLayer(spark, str(tmp_path / "raw"))
     raw.adopt(sf0001)
-    ingest_daily(raw, jq._sources(spark, sf0001))
+    ingest_daily(raw, jq.source_tables(spark, sf0001))
     for name in ("raw_sensor_data", "raw_device_heartbeats"):
         assert all(v is not None for v in raw.store.load_summaries(name).values())
         assert raw.mark(name) == change_mark(raw.table(name), "reception_time")

@@ -67,6 +67,26 @@ def daily_sensor_health(beats: DataFrame, expected_per_day: int = EXPECTED_PER_D
     ).agg(*aggs)
 
 
+# Decimal places kept when averaging: more than any landed value carries.
+MEAN_SCALE = 20
+
+
+def exact_mean(column: str) -> F.Column:
+    """Mean of a double column that does not depend on summation order.
+
+    Double sums change in their last bits with the order partial sums
+    arrive in, and rule verdicts compare these means with thresholds
+    exactly, so a verdict could flip between runs.  Values are summed as
+    decimals (each double as its shortest decimal text, i.e. the landed
+    value) and the exact mean is rounded once to a double.  NaN anywhere
+    makes the mean NaN; NULLs are skipped.
+    """
+    x = F.col(column)
+    has_nan = F.max(F.isnan(x).cast("int")) == F.lit(1)
+    mean = F.avg(F.when(~F.isnan(x), x.cast(f"decimal(38,{MEAN_SCALE})")))
+    return F.when(has_nan, F.lit(float("nan"))).otherwise(mean.cast("double"))
+
+
 def daily_site_env(
     daily_reading: DataFrame,
     *,
@@ -77,14 +97,16 @@ def daily_site_env(
 ) -> DataFrame:
     """Environment per site version and day from the device-day facts.
 
-    Extremes are unweighted means over device rows; uptime counts readings
-    against one a minute, capped at 1, ignoring how many devices sent them.
+    Extremes are unweighted means over device rows, computed exactly
+    (:func:`exact_mean`) so verdicts on them are the same in every run;
+    uptime counts readings against one a minute, capped at 1, ignoring how
+    many devices sent them.
     """
     g = daily_reading.groupBy("site_sk", "event_day_sk").agg(
-        F.avg("min_temperature_celsius").alias("t_lo"),
-        F.avg("max_temperature_celsius").alias("t_hi"),
-        F.avg("min_humidity_percentage").alias("h_lo"),
-        F.avg("max_humidity_percentage").alias("h_hi"),
+        exact_mean("min_temperature_celsius").alias("t_lo"),
+        exact_mean("max_temperature_celsius").alias("t_hi"),
+        exact_mean("min_humidity_percentage").alias("h_lo"),
+        exact_mean("max_humidity_percentage").alias("h_hi"),
         F.sum("total_readings").alias("n"),
     )
     n = F.col("n")

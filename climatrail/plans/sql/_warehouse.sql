@@ -220,11 +220,30 @@ fct_daily_sensor_health AS (
          CAST(count(*) * 100 // 1440 AS BIGINT) AS heartbeat_coverage_percentage
   FROM heartbeats_at_event_time GROUP BY device_sk, site_sk, event_day
 ),
+site_day_dec AS (
+  -- Device extremes as exact decimals of their text (NULL for NaN), with NaN flags.
+  SELECT site_sk, event_day_sk, total_readings,
+         CASE WHEN isnan(min_temperature_celsius) THEN NULL
+              ELSE CAST(CAST(min_temperature_celsius AS VARCHAR) AS DECIMAL(38, 20)) END AS t_lo_d,
+         CASE WHEN isnan(max_temperature_celsius) THEN NULL
+              ELSE CAST(CAST(max_temperature_celsius AS VARCHAR) AS DECIMAL(38, 20)) END AS t_hi_d,
+         CASE WHEN isnan(min_humidity_percentage) THEN NULL
+              ELSE CAST(CAST(min_humidity_percentage AS VARCHAR) AS DECIMAL(38, 20)) END AS h_lo_d,
+         CASE WHEN isnan(max_humidity_percentage) THEN NULL
+              ELSE CAST(CAST(max_humidity_percentage AS VARCHAR) AS DECIMAL(38, 20)) END AS h_hi_d,
+         isnan(min_temperature_celsius) AS t_lo_nan, isnan(max_temperature_celsius) AS t_hi_nan,
+         isnan(min_humidity_percentage) AS h_lo_nan, isnan(max_humidity_percentage) AS h_hi_nan
+  FROM fct_daily_sensor_reading
+),
 site_day AS (
-  SELECT site_sk, event_day_sk, avg(min_temperature_celsius) AS t_lo, avg(max_temperature_celsius) AS t_hi,
-         avg(min_humidity_percentage) AS h_lo, avg(max_humidity_percentage) AS h_hi,
+  -- Means of device extremes, exact over the decimal text of each value; NaN if any is NaN.
+  SELECT site_sk, event_day_sk,
+         CASE WHEN bool_or(t_lo_nan) THEN 'NaN'::DOUBLE ELSE CAST(sum(t_lo_d) / count(t_lo_d) AS DOUBLE) END AS t_lo,
+         CASE WHEN bool_or(t_hi_nan) THEN 'NaN'::DOUBLE ELSE CAST(sum(t_hi_d) / count(t_hi_d) AS DOUBLE) END AS t_hi,
+         CASE WHEN bool_or(h_lo_nan) THEN 'NaN'::DOUBLE ELSE CAST(sum(h_lo_d) / count(h_lo_d) AS DOUBLE) END AS h_lo,
+         CASE WHEN bool_or(h_hi_nan) THEN 'NaN'::DOUBLE ELSE CAST(sum(h_hi_d) / count(h_hi_d) AS DOUBLE) END AS h_hi,
          CAST(sum(total_readings) AS BIGINT) AS n
-  FROM fct_daily_sensor_reading GROUP BY site_sk, event_day_sk
+  FROM site_day_dec GROUP BY site_sk, event_day_sk
 ),
 int_daily_site_env AS (
   SELECT site_sk, event_day_sk,

@@ -156,3 +156,14 @@ def test_outage_days_on_made_up_span(spark):
            for r in site_outage_days(w.readings_with_ids(), w.dim_devices).collect()}
     # Site 1 keeps device A (B left on the 10th); site 2 has B from noon on the 10th.
     assert got == {(1, dt.date(2024, 1, 11)): 1, (2, dt.date(2024, 1, 11)): 1, (2, dt.date(2024, 1, 12)): 1}
+
+
+def test_site_environment_does_not_depend_on_partitioning(spark, sf001):
+    fct = Warehouse(spark, sf001).fct_daily_sensor_reading().checkpoint()
+
+    def env(n):
+        rows = facts.daily_site_env(fct.repartition(n)).collect()
+        return {(r.site_sk, r.event_day_sk): tuple("NaN" if v != v else v for v in r[2:]) for r in rows}
+
+    first = env(3)
+    assert all(env(n) == first for n in (5, 11))

@@ -143,3 +143,27 @@ def test_recorded_marks_equal_a_scan(spark, sf0001, tmp_path):
     for name in ("raw_sensor_data", "raw_device_heartbeats"):
         assert all(v is not None for v in raw.store.load_summaries(name).values())
         assert raw.mark(name) == change_mark(raw.table(name), "reception_time")
+
+
+def test_rerun_after_stop_equals_uninterrupted_run(spark, sf0001, tmp_path):
+    from climatrail.plans.raw_layer import RAW_TABLES, with_event_day
+
+    sources = jq.source_tables(spark, sf0001)
+    once = RawLayer(spark, str(tmp_path / "once"))
+    once.adopt(sf0001)
+    ingest_daily(once, sources)
+
+    stopped = RawLayer(spark, str(tmp_path / "stopped"))
+    stopped.adopt(sf0001)
+    ingest_daily(stopped, sources, only=["raw_sensor_data", "raw_sites"])
+    # A heartbeat load interrupted before its commit leaves only a hidden staging folder.
+    partial = with_event_day(read_landed(spark, sf0001, "raw_device_heartbeats").limit(10))
+    partial.write.parquet(stopped.store.path("raw_device_heartbeats") + "/_staging-interrupted")
+    # Readers never see the half-written load.
+    landed = read_landed(spark, sf0001, "raw_device_heartbeats").count()
+    assert stopped.table("raw_device_heartbeats").count() == landed
+    ingest_daily(stopped, sources)
+    ingest_daily(stopped, sources)  # a second rerun changes nothing
+    for name in RAW_TABLES:
+        a, b = once.table(name), stopped.table(name)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name

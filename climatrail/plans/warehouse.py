@@ -212,7 +212,8 @@ class Warehouse:
     # -- events at event time -----------------------------------------
     @cached_property
     def segments(self) -> DataFrame:
-        return materialize(version_segments(self.dim_devices, self.dim_sites))
+        # A join of two materialized dimensions: cheaper to recompute than to checkpoint.
+        return version_segments(self.dim_devices, self.dim_sites)
 
     def readings_at_event_time(self, readings: DataFrame | None = None) -> DataFrame:
         src = self.stg_sensor_data if readings is None else readings

@@ -168,3 +168,13 @@ def test_end_to_end_refresh_equals_each_job_run_alone(spark, sf0001):
     assert {k: v for k, v in rows.items() if k[0] == "dimensions"} == dims
     facts = {k: v for k, v in rows.items() if k[0] == "facts"}
     assert len(facts) == 10 and ("facts", "check_raw_sources") in facts
+
+
+def test_facts_gate_counts_the_raw_source_failures(spark, sf0001):
+    from climatrail.plans import queries as q
+
+    failing = q.dq_raw_sources(spark, sf0001).where("not passed").count()
+    status = {r.step_name: (r.built, r.failed_checks) for r in jq.build_daily_facts(spark, sf0001).collect()}
+    assert status["check_raw_sources"] == (True, failing)
+    if failing:
+        assert all(v == (False, None) for k, v in status.items() if k != "check_raw_sources")

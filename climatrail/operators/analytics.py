@@ -77,23 +77,28 @@ def top_talker_devices(stg_readings: DataFrame, k: int = 20) -> DataFrame:
 
 # -- liveness ---------------------------------------------------------------
 def device_last_seen(stg_readings: DataFrame, stg_beats: DataFrame) -> DataFrame:
-    """Last heartbeat and reading per MAC, and whole hours silent until the latest arrival."""
+    """Last heartbeat and reading per MAC, and whole hours silent until the latest arrival.
+
+    The events are read once: the per-MAC maxima (one row per device,
+    materialized) also carry each MAC's latest arrival, whose maximum is
+    the latest arrival overall.
+    """
+    none = F.lit(None).cast("timestamp_ntz")
     r = stg_readings.where(in_calendar("event_ts")).select(
-        "device_mac_addr", F.lit(None).cast("timestamp_ntz").alias("hb"), F.col("event_ts").alias("rd"),
-        "reception_ts",
+        "device_mac_addr", none.alias("hb"), F.col("event_ts").alias("rd"), "reception_ts",
     )
     h = stg_beats.where(in_calendar("event_ts")).select(
-        "device_mac_addr", F.col("event_ts").alias("hb"), F.lit(None).cast("timestamp_ntz").alias("rd"),
-        "reception_ts",
-    )
-    both = r.unionByName(h)
-    now = both.agg(F.max("reception_ts").alias("now")).first()["now"]
-    return last_seen_from_latest(
-        both.groupBy("device_mac_addr").agg(
-            F.max("hb").alias("last_heartbeat_ts"), F.max("rd").alias("last_reading_ts")
-        ),
-        now,
+        "device_mac_addr", F.col("event_ts").alias("hb"), none.alias("rd"), "reception_ts",
+    )
+    latest = materialize(
+        r.unionByName(h).groupBy("device_mac_addr").agg(
+            F.max("hb").alias("last_heartbeat_ts"),
+            F.max("rd").alias("last_reading_ts"),
+            F.max("reception_ts").alias("_last_reception"),
+        )
     )
+    now = latest.agg(F.max("_last_reception").alias("now")).first()["now"]
+    return last_seen_from_latest(latest.drop("_last_reception"), now)
 
 
 def last_seen_from_latest(latest: DataFrame, now: dt.datetime | None) -> DataFrame:

@@ -286,7 +286,8 @@ def compliance_trend_by_week(summary: DataFrame) -> DataFrame:
     """Mean daily rate per site and Sunday-started week, its change, and critical violations."""
     g = summary.groupBy("site_sk", week_start(F.col("event_day_sk")).alias("week_start_date")).agg(
         F.count(F.lit(1)).alias("days"),
-        F.avg(F.col("compliance_rate").cast("double")).alias("avg_rate"),
+        # The rates are exact decimals: average them exactly, then round once to a double.
+        F.avg(F.col("compliance_rate").cast("decimal(38,20)")).cast("double").alias("avg_rate"),
         F.sum("nb_critical_violations").cast("long").alias("critical_violations"),
     )
     w = Window.partitionBy("site_sk").orderBy("week_start_date")

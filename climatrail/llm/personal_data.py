@@ -148,11 +148,13 @@ def personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
 
 def redact(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with every confirmed span replaced by its kind in brackets; null texts stay null."""
+    def joined(kind: Kind) -> Column:
+        return F.array_join(F.zip_with("between", "found", lambda b, v: F.concat(
+            b, F.when(v.isNull(), "").when(_counts(kind, v, b), f"[{kind.name.upper()}]").otherwise(v))), "")
+
     df = docs.select(F.struct(*[f"`{c}`" for c in docs.columns]).alias("doc"), F.col(f"`{text}`").alias("text"))
     for kind in KINDS:
-        df = df.select("doc", "text", F.coalesce(_matches(F.col("text"), kind), F.array().cast("array<string>")).alias("found"))
-        df = df.select("doc", "text", "found", F.when(F.size("found") > 0, F.split("text", kind.pattern, -1)).alias("between"))
-        parts = F.zip_with("between", "found", lambda b, v, k=kind: F.concat(
-            b, F.when(v.isNull(), "").when(_counts(k, v, b), f"[{k.name.upper()}]").otherwise(v)))
-        df = df.select("doc", F.when(F.size("found") > 0, F.array_join(parts, "")).otherwise(F.col("text")).alias("text"))
+        df = df.select("doc", "text", _matches(F.col("text"), kind).alias("found"))
+        df = df.select("*", F.when(F.size("found") > 0, F.split("text", kind.pattern, -1)).alias("between"))
+        df = df.select("doc", F.when(F.size("found") > 0, joined(kind)).otherwise(F.col("text")).alias("text"))
     return df.select(*[(F.col("text") if c == text else F.col(f"doc.`{c}`")).alias(c) for c in docs.columns])

@@ -39,8 +39,11 @@ def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Personal data of every document: counts and places of each kind."""
     found = personal_data.personal_data(read(spark, sf_dir, "documents"))
     kinds = [k.name for k in personal_data.KINDS]
-    spans = lambda names: F.array_join(F.concat(*[F.transform(n, lambda s, n=n: F.concat_ws(
-        ":", F.lit(n), s["start"].cast("string"), s["end"].cast("string"))) for n in names]), ",")
+
+    def named(kind: str) -> Column:
+        return F.transform(kind, lambda s: F.concat_ws(":", F.lit(kind), s["start"].cast("string"), s["end"].cast("string")))
+
+    spans = lambda names: F.array_join(F.concat(*map(named, names)), ",")
     return found.select(
         "doc_id", *[F.size(n).cast("long").alias(f"n_{n}") for n in kinds],
         F.sha2(spans(personal_data.ALWAYS).cast("binary"), 256).alias("base_sha256"), spans(kinds).alias("spans"),

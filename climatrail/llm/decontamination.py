@@ -5,9 +5,9 @@ every training document queries it.  An item's weights are divided by its
 score against itself, so one threshold fits long and short items.
 
 Items are stored in blocks, and a term's postings name the highest weight it
-has in each block.  As in block-max WAND, a passage's highest weights are
-added up block by block, and only blocks that could reach the threshold are
-scored item by item.  All passages of a batch are tested at once in arrays.
+has in each block.  As in block-max WAND, the highest weights of a passage's
+terms are added up block by block, and items are scored only if a block could
+reach the threshold.  All passages of a text are tested at once, in arrays.
 Whatever passes is verified: the passage must hold enough of the word pairs of
 the item's question, and of its answer.
 
@@ -20,6 +20,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from itertools import repeat
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -34,6 +35,8 @@ OVERLAP = 0.5
 # Items of one index, and of one of its blocks.
 SHARD_ITEMS = 5000
 BLOCK_ITEMS = 8
+# Share of the threshold that the terms whose postings are never read may reach.
+SKIPPED = 0.4
 # Items without this many words are too short to tell from common phrases.
 LEAST_WORDS = 8
 K1, B = 1.2, 0.75
@@ -55,76 +58,105 @@ def pairs(words: list[bytes]) -> set[tuple[bytes, bytes]]:
     return set(zip(words, words[1:]))
 
 
+class Postings:
+    """Posting lists of terms over items, or over blocks of items with the highest weight in each."""
+
+    def __init__(self, terms: np.ndarray, owners: np.ndarray, weights: np.ndarray, n_terms: int, n_owners: int):
+        key, at = np.unique(terms * n_owners + owners, return_inverse=True)
+        self.weight = np.zeros(len(key))
+        np.maximum.at(self.weight, at, weights)
+        self.owner, self.n_owners = key % n_owners, n_owners
+        self.first = np.searchsorted(key // n_owners, np.arange(n_terms + 1))
+
+    def sums(self, stretch: np.ndarray, terms: np.ndarray, stretches: int) -> np.ndarray:
+        """Summed weights of each owner in each passage; a passage is a stretch of text and the next one."""
+        counts = self.first[terms + 1] - self.first[terms]
+        ends = np.cumsum(counts)
+        at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.first[terms] - ends + counts, counts)
+        place = np.repeat(stretch, counts) * self.n_owners + self.owner[at]
+        found = np.bincount(place, self.weight[at], stretches * self.n_owners).reshape(stretches, self.n_owners)
+        found[:-1] += found[1:]
+        return found
+
+
 class ItemIndex:
-    """Inverted index of test items with block maxima."""
+    """Inverted index of test items with block maxima.
 
-    def __init__(self, items: list[tuple[int, bytes]], frequency: Counter, n_items: int, mean_words: float):
+    The terms that most items share can't bring any item near the threshold by
+    themselves.  Their posting lists are never read: what they could add at most
+    is known for each item beforehand.
+    """
+
+    def __init__(self, items: list[tuple[int, bytes]], frequency: Counter, n_items: int, mean_words: float,
+                 threshold: float):
         self.ids = [i for i, _ in items]
+        self.threshold = threshold
         words = [alnum_words(t) for _, t in items]
         self.parts = [tuple(map(pairs, question_and_answer(t))) for _, t in items]
         self.stride = max(map(len, words))
-        self.term: dict[bytes, int] = {}
-        terms, owners, weights = [], [], []
-        for k, own in enumerate(words):
+        self.weights = []
+        for own in words:
             norm = K1 * (1 - B + B * len(own) / mean_words)
             w = {t: math.log(1 + (n_items - frequency[t] + 0.5) / (frequency[t] + 0.5)) * n * (K1 + 1) / (n + norm)
                  for t, n in Counter(own).items()}
             total = sum(w.values())
-            for t, x in w.items():
-                terms.append(self.term.setdefault(t, len(self.term)))
-                owners.append(k)
-                weights.append(x / total)
-        order = np.lexsort((owners, terms))
-        self.owner, self.weight = np.array(owners)[order], np.array(weights)[order]
-        self.first = np.searchsorted(np.array(terms)[order], np.arange(len(self.term) + 1))
-        # Highest weight of each term in each block of items; one more row for words in no item.
-        self.n_blocks = -(-len(items) // BLOCK_ITEMS)
-        self.highest = np.zeros((len(self.term) + 1, self.n_blocks), np.float32)
-        np.maximum.at(self.highest, (np.array(terms)[order], self.owner // BLOCK_ITEMS), self.weight)
-
-    def search(self, words: list[bytes], threshold: float, overlap: float) -> list[dict]:
+            self.weights.append({t: x / total for t, x in w.items()})
+        holders: dict[bytes, list[int]] = {}
+        for k, own in enumerate(self.weights):
+            for t in own:
+                holders.setdefault(t, []).append(k)
+        self.rest = np.zeros(len(items))
+        ordered = sorted(holders, key=lambda t: (-len(holders[t]), t))
+        skipped = 0
+        for t in ordered:
+            for k in holders[t]:
+                self.rest[k] += self.weights[k][t]
+            if self.rest.max() > threshold * SKIPPED:
+                for k in holders[t]:
+                    self.rest[k] -= self.weights[k][t]
+                break
+            skipped += 1
+        self.term = {t: i for i, t in enumerate(ordered[skipped:])}
+        entries = [(i, k, self.weights[k][t]) for t, i in self.term.items() for k in holders[t]]
+        terms, owners, weights = (np.array(x) for x in zip(*entries)) if entries else (np.zeros(0, int),) * 3
+        n_blocks = -(-len(items) // BLOCK_ITEMS)
+        self.by_item = Postings(terms, owners, weights, len(self.term), len(items))
+        self.by_block = Postings(terms, owners // BLOCK_ITEMS, weights, len(self.term), n_blocks)
+        self.block_rest = np.maximum.reduceat(self.rest, np.arange(0, len(items), BLOCK_ITEMS))
+
+    def search(self, words: list[bytes], overlap: float) -> list[dict]:
         """Verified items in a text, each with its best passage.
 
         Passages are two strides long and start at every stride, so any item lies whole in one of them.
         """
-        none = len(self.term)
-        terms = np.fromiter(map(self.term.get, words, [none] * len(words)), np.int32, len(words))
-        if not len(terms):
+        terms = np.fromiter(map(self.term.get, words, repeat(-1)), np.int64, len(words))
+        places = np.flatnonzero(terms >= 0)
+        if not len(places):
+            return []
+        # A term counts once in each stretch.
+        stretch, terms = np.divmod(np.unique(places // self.stride * len(self.term) + terms[places]), len(self.term))
+        stretches = -(-len(words) // self.stride)
+        # Sums of the same weights in another order may differ in their last bits.
+        least = self.threshold - 1e-9
+        if not (self.by_block.sums(stretch, terms, stretches) + self.block_rest >= least).any():
             return []
-        bound = np.add.reduceat(self.highest[terms], np.arange(0, len(terms), self.stride), axis=0)
-        bound[:-1] += bound[1:]
         found: dict[int, dict] = {}
-        for passage, block in self._candidates(bound, threshold):
+        for passage, k in np.argwhere(self.by_item.sums(stretch, terms, stretches) + self.rest >= least).tolist():
             start = passage * self.stride
             own = words[start : start + 2 * self.stride]
-            held = np.unique(terms[start : start + 2 * self.stride])
-            for k, score in self._scores(held[held < none], block):
-                if score < threshold or k in found and found[k]["score"] >= score:
-                    continue
-                here = pairs(own)
-                q, a = (len(p & here) / len(p) for p in self.parts[k])
-                if q >= overlap and a >= overlap:
-                    found[k] = {"item_id": self.ids[k], "start": start, "score": float(score),
-                                "question_overlap": q, "answer_overlap": a}
+            held = self.weights[k].keys() & set(own)
+            score = sum(self.weights[k][t] for t in held)
+            if score < least or k in found and found[k]["score"] >= score:
+                continue
+            here = pairs(own)
+            q, a = (len(p & here) / len(p) for p in self.parts[k])
+            if q >= overlap and a >= overlap:
+                found[k] = {"item_id": self.ids[k], "start": start, "score": score,
+                            "question_overlap": q, "answer_overlap": a}
         return list(found.values())
 
-    @staticmethod
-    def _candidates(bound: np.ndarray, threshold: float):
-        # The bounds are sums of single-precision numbers; the margin covers their rounding.
-        return zip(*(x.tolist() for x in np.nonzero(bound >= threshold * 0.999)))
-
-    def _scores(self, held: np.ndarray, block: int):
-        """Scores of the items of one block against a passage's distinct terms."""
-        held = held[self.highest[held, block] > 0]
-        score = np.zeros(BLOCK_ITEMS)
-        for t in held.tolist():
-            a, b = self.first[t], self.first[t + 1]
-            lo, hi = np.searchsorted(self.owner[a:b], (block * BLOCK_ITEMS, (block + 1) * BLOCK_ITEMS))
-            score[self.owner[a + lo : a + hi] - block * BLOCK_ITEMS] += self.weight[a + lo : a + hi]
-        return ((block * BLOCK_ITEMS + int(i), score[i]) for i in np.flatnonzero(score))
-
 
-def item_indexes(items: DataFrame, shard_items: int = SHARD_ITEMS):
+def item_indexes(items: DataFrame, threshold: float, shard_items: int = SHARD_ITEMS):
     """Indexes of at most ``shard_items`` items each, one at a time; term statistics are those of all items.
 
     Null texts and items of under LEAST_WORDS words are left out; repeated rows count once.
@@ -145,7 +177,7 @@ def item_indexes(items: DataFrame, shard_items: int = SHARD_ITEMS):
         own = sorted(((r.item_id, r.text.encode()) for r in items.filter(shard == k).collect()),
                      key=lambda r: (r[0] is None, r[0] or 0, r[1]))
         if own:
-            yield ItemIndex(own, frequency, n, length / n)
+            yield ItemIndex(own, frequency, n, length / n, threshold)
 
 
 def contaminated(docs: DataFrame, items: DataFrame, threshold: float = THRESHOLD, overlap: float = OVERLAP,
@@ -161,9 +193,9 @@ def contaminated(docs: DataFrame, items: DataFrame, threshold: float = THRESHOLD
     kind = ("array<struct<item_id: long, start: long, score: double, question_overlap: double, "
             "answer_overlap: double>>")
     found = None
-    for index in item_indexes(items, shard_items):
+    for index in item_indexes(items, threshold, shard_items):
         def rows(texts, index=index):
-            return {"hits": [index.search(alnum_words(t), threshold, overlap) for t in texts]}
+            return {"hits": [index.search(alnum_words(t), overlap) for t in texts]}
 
         part = map_texts(keyed, rows, f"hits {kind}").select("doc_id", "row_hash", F.inline("hits"))
         found = part if found is None else found.unionByName(part)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from climatrail.llm import decontamination, licenses, line_quality, mixing, personal_data, simhash, toxicity, warc
+from climatrail.llm import decontamination, language_model, licenses, line_quality, mixing, personal_data, simhash, toxicity, warc
 
 
 def read(spark: SparkSession, sf_dir: str, table: str) -> DataFrame:
@@ -56,6 +56,12 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "words_left", "kept")
 
 
+def language_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Log10 probability of every document under a back-off model learned from six sevenths of them."""
+    return language_model.language_scores(read(spark, sf_dir, "documents"), remainder(7) != 2).select(
+        "doc_id", (~F.col("train")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def page_captures(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every page as archived and read back, in the order of the capture index."""
     return warc.archive_captures(read(spark, sf_dir, "pages")).select(

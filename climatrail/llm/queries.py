@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from climatrail.llm import decontamination, language_model, licenses, line_quality, mixing, personal_data, simhash, toxicity, warc
+from climatrail.llm import decontamination, language_model, licenses, line_quality, mixing, personal_data, repeats, simhash, toxicity, warc
 
 
 def read(spark: SparkSession, sf_dir: str, table: str) -> DataFrame:
@@ -85,3 +85,9 @@ def toxicity_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     return toxicity.toxicity_scores(read(spark, sf_dir, "documents"), labels).select(
         "doc_id", (remainder(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"),
         "evidence", "n_clauses")
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What every document loses when passages of 100 bytes that stand earlier are removed."""
+    return repeats.without_repeats(read(spark, sf_dir, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")

@@ -32,7 +32,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from climatrail.llm.texts import row_key, texts_of
+from climatrail.llm.texts import row_key, slices, texts_of
 from climatrail.session import work_dir
 
 END, START = (np.uint64(xxhash.xxh64_intdigest(x)) for x in (b"\n", b"\n\n"))
@@ -42,8 +42,8 @@ LARGE_LOSS = 0.05
 FREQUENT = 1 << 20
 # Contexts dealt out by pair.
 SPLIT_CONTEXTS = 1000
-PART_TOKENS = 3_000_000
-SLICE = 2000
+# Tokens that a task counts at once.
+PART_TOKENS = 1_500_000
 
 
 def tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -114,8 +114,8 @@ def word_counts(docs: DataFrame) -> DataFrame:
     def count(batches):
         for b in batches:
             b = b.filter(b.column("train"))
-            for at in range(0, b.num_rows, SLICE):
-                words, n = np.unique(tokens(texts_of(b.slice(at, SLICE)))[0], return_counts=True)
+            for part in slices(b):
+                words, n = np.unique(tokens(texts_of(part))[0], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], ["word", "n"])
 
     return docs.select("train", "text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
@@ -143,8 +143,7 @@ def base_measures(docs: DataFrame, words: DataFrame, model: WordModel, frequent)
 
     def measure(batches):
         for b in batches:
-            for at in range(0, b.num_rows, SLICE):
-                part = b.slice(at, SLICE)
+            for part in slices(b):
                 found, lengths = tokens(texts_of(part))
                 n = lookup(frequent.value, found)
                 starts = np.cumsum(lengths) - lengths
@@ -173,20 +172,23 @@ def packed_pairs(docs: DataFrame, parts: int, split: np.ndarray) -> DataFrame:
     def pack(batches):
         squeeze = zstandard.ZstdCompressor(level=1).compress
         for b in batches:
-            for at in range(0, b.num_rows, SLICE):
-                piece = b.slice(at, SLICE)
+            for piece in slices(b):
                 words, lengths = tokens(texts_of(piece))
                 context = np.concatenate([[START], words[:-1]])
                 context[np.cumsum(lengths)[:-1]] = START
-                doc = np.repeat(np.arange(len(lengths), dtype=np.uint16), lengths)
+                doc = np.repeat(np.arange(len(lengths), dtype=np.uint32), lengths)
                 mixed = np.where(np.isin(context, split), context * np.uint64(31) + words, context)
                 part = ((mixed >> np.uint64(20)) % np.uint64(parts)).astype(np.int64)
                 order = np.lexsort((words, context, part))
                 ends = np.searchsorted(part[order], np.arange(parts + 1))
-                rows = squeeze(piece.column("row_hash").to_numpy().tobytes()
-                               + piece.column("train").to_numpy(zero_copy_only=False).tobytes())
-                made = [(p, *(squeeze(x[order[a:z]].tobytes()) for x in (context, words, doc)), rows)
-                        for p, (a, z) in enumerate(zip(ends, ends[1:])) if a < z]
+                rows, train = piece.column("row_hash").to_numpy(), piece.column("train").to_numpy(zero_copy_only=False)
+                made = []
+                for p, (a, z) in enumerate(zip(ends, ends[1:])):
+                    if a < z:
+                        # Only the documents that the part has tokens of, by their place among those.
+                        own, place = np.unique(doc[order[a:z]], return_inverse=True)
+                        made.append((p, squeeze(context[order[a:z]].tobytes()), squeeze(words[order[a:z]].tobytes()),
+                                     squeeze(place.astype(np.uint32).tobytes()), rows[own].tobytes() + train[own].tobytes()))
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*made)], ["part", "context", "word", "doc", "rows"])
 
     return docs.select("row_hash", "train", "text").mapInArrow(
@@ -214,8 +216,8 @@ def pair_statistics(packed: list[tuple], model: WordModel, frequent, contexts) -
     """
     open_ = zstandard.ZstdDecompressor().decompress
     read = lambda i, kind: [np.frombuffer(open_(p[i]), kind) for p in packed]
-    h, w, docs = np.concatenate(read(0, np.uint64)), np.concatenate(read(1, np.uint64)), read(2, np.uint16)
-    tables = [open_(p[3]) for p in packed]
+    h, w, docs = np.concatenate(read(0, np.uint64)), np.concatenate(read(1, np.uint64)), read(2, np.uint32)
+    tables = [p[3] for p in packed]
     sizes = [len(t) // 9 for t in tables]
     offsets = np.cumsum([0, *sizes])
     doc = np.concatenate([d.astype(np.int64) + o for d, o in zip(docs, offsets)])

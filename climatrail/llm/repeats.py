@@ -1,7 +1,7 @@
 """Removal of every passage of at least ``LENGTH`` bytes that also stands earlier in the corpus.
 
-A passage of LENGTH bytes holds an anchor: of all its GRAM-byte strings, the one
-with the least hash, leftmost on a tie.  Equal passages hold equal anchors, so:
+Every passage of LENGTH bytes holds an anchor: of its GRAM-byte strings, the one
+with the least hash (all of them on a tie).  Equal passages hold equal anchors, so:
 
 1. anchors are dealt out by hash, and those that occur once are dropped;
 2. around each of the others, the bytes of all passages that could hold it are
@@ -25,16 +25,18 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from climatrail.llm.texts import map_texts, row_key, texts_of
+from climatrail.llm.texts import map_texts, row_key, slices, texts_of
 from climatrail.session import work_dir
 
 LENGTH, GRAM = 100, 50
 # Anchors of one passage lie within so many places.
 REACH = LENGTH - GRAM
-# Texts are searched in stretches of this size, and documents in slices.
-STRETCH, SLICE = 1 << 20, 1000
+# Texts are searched in stretches of this size.
+STRETCH = 1 << 20
 # Bytes of text for each part that anchors are dealt out to.
 PART_BYTES = 48 << 20
+# Surroundings are larger than anchors and are dealt out to so many times more parts.
+FINER = 8
 FACTOR = 0x9E3779B97F4A7C15
 
 
@@ -58,13 +60,24 @@ class Hasher:
         return h ^ (h >> np.uint64(32))
 
 
+def sliding(values: np.ndarray, width: int, least: np.ufunc) -> np.ndarray:
+    """``least`` (or greatest) of every ``width`` neighbours, by windows of doubled size."""
+    size = 1
+    while 2 * size <= width:
+        values = least(values[:-size], values[size:])
+        size *= 2
+    return least(values[: len(values) - width + size], values[width - size :]) if size < width else values
+
+
 def anchors(text: bytes, hasher: Hasher) -> tuple[np.ndarray, np.ndarray]:
     """Places and hashes of the anchors of all passages in a text."""
     places, hashes = [], []
     for start in range(0, len(text) - LENGTH + 1, STRETCH - LENGTH + 1):
         h = hasher(np.frombuffer(text, np.uint8, min(STRETCH, len(text) - start), start), GRAM)
-        least = np.lib.stride_tricks.sliding_window_view(h, REACH + 1).argmin(axis=1)
-        at = np.unique(least + np.arange(len(least)))
+        # An anchor is the least of some passage that holds it, so it equals the greatest of those leasts.
+        least = sliding(h, REACH + 1, np.minimum)
+        edge = np.zeros(REACH, np.uint64)
+        at = np.flatnonzero(h == sliding(np.concatenate([edge, least, edge]), REACH + 1, np.maximum))
         places.append(at + start)
         hashes.append(h[at])
     return (np.concatenate(places), np.concatenate(hashes)) if places else (np.zeros(0, int), np.zeros(0, np.uint64))
@@ -100,8 +113,7 @@ def repeated_anchors(docs: DataFrame, parts: int) -> DataFrame:
     def pack(batches):
         hasher = Hasher(STRETCH)
         for b in batches:
-            for at in range(0, b.num_rows, SLICE):
-                part = b.slice(at, SLICE)
+            for part in slices(b):
                 found = [anchors(t, hasher) for t in texts_of(part)]
                 places, hashes = (np.concatenate([f[i] for f in found]) for i in (0, 1))
                 doc = np.repeat(part.column("row_hash").to_numpy(), [len(f[0]) for f in found])
@@ -131,7 +143,7 @@ def repeated_anchors(docs: DataFrame, parts: int) -> DataFrame:
 def packed_texts(docs: DataFrame) -> DataFrame:
     """Compressed texts, which halve what a join by document shuffles."""
     def rows(texts):
-        squeeze = zstandard.ZstdCompressor(level=3).compress
+        squeeze = zstandard.ZstdCompressor(level=1).compress
         return {"packed": [squeeze(t) for t in texts]}
 
     return map_texts(docs, rows, "packed binary")
@@ -147,8 +159,7 @@ def repeated_stretches(docs: DataFrame, parts: int) -> DataFrame:
     def surroundings(batches):
         hasher = Hasher(LENGTH)
         for b in batches:
-            for at in range(0, b.num_rows, SLICE):
-                part = b.slice(at, SLICE)
+            for part in slices(b, "packed"):
                 ids, rows = part.column("doc_id").to_pylist(), part.column("row_hash").to_pylist()
                 order = sorted(range(len(rows)), key=lambda i: (ids[i] is None, ids[i] or 0, rows[i]))
                 seen, settled, held = {}, [], []
@@ -174,7 +185,7 @@ def repeated_stretches(docs: DataFrame, parts: int) -> DataFrame:
                 size = np.array([len(p) for _, p, _, _ in held], np.uint8)
                 # Documents as (is null, id, row hash): their order across tasks.
                 doc = np.array([(ids[i] is None, ids[i] or 0, rows[i], lo) for _, _, i, lo in held], np.int64)
-                o, ends = _dealt(hashes, parts)
+                o, ends = _dealt(hashes, FINER * parts)
                 made = [(p, _squeeze(pieces[s]), _squeeze(size[s]), _squeeze(doc[s]))
                         for p, (x, z) in enumerate(zip(ends, ends[1:])) if x < z for s in (o[x:z],)]
                 p, *packed = zip(*made)
@@ -225,7 +236,7 @@ def repeated_stretches(docs: DataFrame, parts: int) -> DataFrame:
     path = work_dir(docs.sparkSession, "repeats")
     found.select("doc_id", "row_hash", "packed", "places").mapInArrow(surroundings, kinds).write.parquet(path)
     made = docs.sparkSession.read.parquet(path)
-    return (made.filter("part IS NOT NULL").select("part", "pieces", "sizes", "docs").repartition(parts, "part")
+    return (made.filter("part IS NOT NULL").select("part", "pieces", "sizes", "docs").repartition(FINER * parts, "part")
             .mapInArrow(mark, "row_hash long, start long, end long")
             .unionByName(made.filter("part IS NULL").select("row_hash", "start", "end")))
 

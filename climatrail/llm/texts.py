@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,6 +45,17 @@ def texts_of(batch: pa.RecordBatch, column: str = "text") -> list[bytes]:
     return [t or b"" for t in batch.column(column).cast(pa.binary()).to_pylist()]
 
 
+def slices(batch: pa.RecordBatch, column: str = "text", most: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """The batch in pieces of at most ``most`` bytes of text, or one row: some documents are very long."""
+    sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
+    start = 0
+    while start < batch.num_rows:
+        before = sizes[start - 1] if start else 0
+        end = max(start + 1, int(np.searchsorted(sizes, before + most, "right")))
+        yield batch.slice(start, end - start)
+        start = end
+
+
 def map_texts(df: DataFrame, rows: Callable[[list[bytes]], dict[str, list]], schema: str,
               text: str = "text") -> DataFrame:
     """Replace the text column of ``df`` by the columns that ``rows`` makes from a batch of texts.
@@ -59,9 +72,7 @@ def map_texts(df: DataFrame, rows: Callable[[list[bytes]], dict[str, list]], sch
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            # Some documents are very long: a few hundred at a time bound what a task holds.
-            for at in range(0, batch.num_rows, 512):
-                part = batch.slice(at, 512)
+            for part in slices(batch, text):
                 made = rows(texts_of(part, text))
                 yield pa.RecordBatch.from_arrays(
                     [part.column(f.name).cast(f.type) if f.name in rest

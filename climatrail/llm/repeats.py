@@ -109,7 +109,10 @@ def _by_part(batches, columns: int):
 
 
 def repeated_anchors(docs: DataFrame, parts: int) -> DataFrame:
-    """(row_hash, places) of anchors that occur at least twice."""
+    """(row_hash, places) of anchors that occur at least twice.
+
+    They leave the parts one by one: lists for each document and part would grow in number with the parts.
+    """
     def pack(batches):
         hasher = Hasher(STRETCH)
         for b in batches:
@@ -130,14 +133,11 @@ def repeated_anchors(docs: DataFrame, parts: int) -> DataFrame:
             order = np.argsort(hashes)
             same = hashes[order][1:] == hashes[order][:-1]
             kept = order[np.concatenate([same, [False]]) | np.concatenate([[False], same])]
-            kept = kept[np.argsort(docs[kept], kind="stable")]
-            own, first = np.unique(docs[kept], return_index=True)
-            lists = pa.ListArray.from_arrays(pa.array([*first, len(kept)], pa.int32()), pa.array(places[kept]))
-            yield pa.RecordBatch.from_arrays([pa.array(own), lists], ["row_hash", "places"])
+            yield pa.RecordBatch.from_arrays([pa.array(docs[kept]), pa.array(places[kept])], ["row_hash", "place"])
 
     packed = docs.select("row_hash", "text").mapInArrow(pack, "part long, hashes binary, places binary, docs binary")
-    return (packed.repartition(parts, "part").mapInArrow(repeated, "row_hash long, places array<long>")
-            .groupBy("row_hash").agg(F.flatten(F.collect_list("places")).alias("places")))
+    return (packed.repartition(parts, "part").mapInArrow(repeated, "row_hash long, place long")
+            .groupBy("row_hash").agg(F.collect_list("place").alias("places")))
 
 
 def packed_texts(docs: DataFrame) -> DataFrame:

@@ -368,8 +368,8 @@ def reading_anomaly_scores(readings: DataFrame, z_threshold: float = ANOMALY_Z)
     The baseline is the mean and standard deviation of finite readings in
     the same (device_sk, site_sk, hour) over all days; the score is the
     larger absolute z-score of temperature and humidity.  NaN readings are
-    always anomalous; a group without spread scores 0 unless the value
-    differs from its mean.
+    always anomalous; a group whose finite readings are all equal scores 0,
+    whatever the last digit of their computed mean.
     """
     t, h = F.col("temperature_celsius"), F.col("humidity_percentage")
     keyed = readings.withColumn("hour", F.hour("event_ts"))
@@ -378,17 +378,17 @@ def reading_anomaly_scores(readings: DataFrame, z_threshold: float = ANOMALY_Z)
     base = keyed.groupBy("device_sk", "site_sk", "hour").agg(
         F.avg(finite_t).alias("t_mean"), F.stddev_pop(finite_t).alias("t_sd"),
         F.avg(finite_h).alias("h_mean"), F.stddev_pop(finite_h).alias("h_sd"),
+        (F.min(finite_t) < F.max(finite_t)).alias("t_spread"), (F.min(finite_h) < F.max(finite_h)).alias("h_spread"),
         F.count(F.lit(1)).alias("baseline_readings"),
     )
 
-    def z(v, mean, sd):
-        dev = F.abs(v - F.col(mean))
-        return F.when(F.isnan(v), F.lit(None)).when(F.col(sd) > 0, dev / F.col(sd)).otherwise(
-            F.when(dev > 0, F.lit(float("inf"))).otherwise(F.lit(0.0))
-        )
+    def z(v, measure):
+        dev = F.abs(v - F.col(f"{measure}_mean"))
+        return F.when(F.isnan(v), F.lit(None)).when(F.col(f"{measure}_spread"), dev / F.col(f"{measure}_sd")).otherwise(
+            F.lit(0.0))
 
     scored = keyed.join(base, ["device_sk", "site_sk", "hour"], "inner")
-    zt, zh = z(t, "t_mean", "t_sd"), z(h, "h_mean", "h_sd")
+    zt, zh = z(t, "t"), z(h, "h")
     return scored.select(
         "device_sk", "site_sk", "event_ts", "event_day", "hour", "temperature_celsius",
         "humidity_percentage", "baseline_readings",

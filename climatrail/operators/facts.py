@@ -69,6 +69,8 @@ def daily_sensor_health(beats: DataFrame, expected_per_day: int = EXPECTED_PER_D
 
 # Decimal places kept when averaging: more than any landed value carries.
 MEAN_SCALE = 20
+# Larger values are not averaged as decimals.
+DECIMAL_BELOW = 1e12
 
 
 def exact_mean(column: str) -> F.Column:
@@ -78,13 +80,16 @@ def exact_mean(column: str) -> F.Column:
     arrive in, and rule verdicts compare these means with thresholds
     exactly, so a verdict could flip between runs.  Values are summed as
     decimals (each double as its shortest decimal text, i.e. the landed
-    value) and the exact mean is rounded once to a double.  NaN anywhere
-    makes the mean NaN; NULLs are skipped.
+    value) and the exact mean is rounded once to a double.  Where values are too
+    large for that, infinite or NaN, those are summed as doubles in ascending
+    order.  NULLs are skipped.
     """
     x = F.col(column)
-    has_nan = F.max(F.isnan(x).cast("int")) == F.lit(1)
-    mean = F.avg(F.when(~F.isnan(x), x.cast(f"decimal(38,{MEAN_SCALE})")))
-    return F.when(has_nan, F.lit(float("nan"))).otherwise(mean.cast("double"))
+    fits = F.abs(x) < DECIMAL_BELOW
+    exact = F.when(fits, x.cast(f"decimal(38,{MEAN_SCALE})"))
+    others = F.aggregate(F.array_sort(F.collect_list(F.when(~fits, x))), F.lit(0.0), lambda total, v: total + v)
+    rest = F.coalesce(F.sum(exact).cast("double"), F.lit(0.0))
+    return F.when(F.count_if(~fits) > 0, (others + rest) / F.count(x)).otherwise(F.avg(exact).cast("double"))
 
 
 def daily_site_env(

@@ -207,13 +207,14 @@ def extend_history(history: DataFrame, candidates: DataFrame, *, key: str) -> Da
 
     The open version of a key is closed where the first appended version
     opens; stored versions never change otherwise, so rerunning with the
-    same candidates adds nothing.
+    same candidates adds nothing.  A version without a start is a key's earliest.
     """
-    latest = history.groupBy(key).agg(F.max("valid_from_ts").alias("_latest"))
+    latest = history.groupBy(key).agg(F.max("valid_from_ts").alias("_latest")).withColumn("_known", F.lit(True))
     fresh = (
         candidates.join(latest, key, "left")
-        .where(F.col("_latest").isNull() | (F.col("valid_from_ts") > F.col("_latest")))
-        .drop("_latest")
+        .where(F.col("_known").isNull() | (F.col("valid_from_ts") > F.col("_latest"))
+               | (F.col("_latest").isNull() & F.col("valid_from_ts").isNotNull()))
+        .drop("_latest", "_known")
         .select(*history.columns)
     )
     both = history.unionByName(fresh)

@@ -1,8 +1,7 @@
 """Job entry points over a folder of landed tables.
 
-Each function copies nothing it does not need: the landed tables it writes
-to are adopted into a fresh warehouse folder under the shared checkpoint
-folder, the job runs there, and the written table (or the job's status
+Landed events are read where they lie and never copied by a load: new rows go
+to a fresh warehouse folder under the shared checkpoint folder, the job runs there, and the written table (or the job's status
 rows) is returned as a DataFrame.
 """
 
@@ -15,7 +14,6 @@ from pyspark.sql import functions as F
 
 from climatrail.operators.ingest import extract_after, high_watermark
 from climatrail.operators.history import change_mark
-from climatrail.operators.staging import stg_sensor_data
 from climatrail.plans import jobs
 from climatrail.plans.raw_layer import RAW_TABLES, RawLayer, ingest_daily
 from climatrail.plans.warehouse import Warehouse
@@ -112,16 +110,10 @@ def daily_end_to_end_refresh(spark: SparkSession, folder: str) -> DataFrame:
     before = {n: raw.current_version(n) for n in ("raw_sites", "raw_devices")}
     ingest = ingest_daily(raw, source_tables(spark, folder))
 
-    # Histories replay the entity tables as landed before this run's changes.
-    tables = {
-        "raw_sites": raw.table_version("raw_sites", before["raw_sites"]),
-        "raw_devices": raw.table_version("raw_devices", before["raw_devices"]),
-        "site_changes": read_landed(spark, folder, "site_changes"),
-        "device_changes": read_landed(spark, folder, "device_changes"),
-        "raw_sensor_data": raw.table("raw_sensor_data"),
-        "raw_device_heartbeats": raw.table("raw_device_heartbeats"),
-    }
-    w = Warehouse(spark, folder, tables=tables)
+    # Checks and staging see what was just landed; histories replay the changes from the state before them.
+    tables = {n: raw.table(n) for n in RAW_TABLES}
+    earlier = {n: raw.table_version(n, version) for n, version in before.items()}
+    w = Warehouse(spark, folder, tables=tables, replay_from=earlier)
     dims = jobs.DimensionStore(spark, f"{root}/dims")
     dim_status = jobs.build_dimensions(w, dims)
     fact_status = jobs.build_daily_facts(w, dims, jobs.FactStore(spark, f"{root}/facts"))
@@ -150,13 +142,8 @@ def incremental_fact_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Land new readings, then recompute only the event days they touch."""
     root = work_dir(spark, "incremental")
     raw = RawLayer(spark, f"{root}/raw")
-    raw.adopt(folder, ["raw_sensor_data"])
+    raw.adopt(folder, ["raw_sensor_data"], by_day=True)
     w = Warehouse(spark, folder, tables={"raw_sensor_data": raw.table("raw_sensor_data")})
     out = jobs.FactStore(spark, f"{root}/facts")
-    out.write_days("fct_daily_sensor_reading", w.fct_daily_sensor_reading())
-
-    _, load_id = raw.append_events("raw_sensor_data", read_landed(spark, folder, "sensor_data_arrivals"))
-    if load_id is not None:
-        days = jobs.touched_days(stg_sensor_data(raw.load("raw_sensor_data", load_id)))
-        jobs.refresh_reading_days(w, raw, out, days)
+    jobs.refresh_landed_readings(w, raw, out, read_landed(spark, folder, "sensor_data_arrivals"))
     return out.read("fct_daily_sensor_reading", w.fct_daily_sensor_reading())

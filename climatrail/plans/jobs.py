@@ -38,10 +38,11 @@ class Step:
 
 
 class _Branch:
-    """Runs steps in order until one fails its checks."""
+    """Runs steps in order until one fails its checks; ``strict`` reports that one as not built."""
 
-    def __init__(self, steps: list[Step]):
-        self.ok = True
+    def __init__(self, steps: list[Step], ok: bool = True, strict: bool = False):
+        self.ok = ok
+        self.strict = strict
         self.steps = steps
 
     def run(self, name: str, build, table_checks) -> DataFrame | None:
@@ -58,6 +59,7 @@ class _Branch:
             step.failed = 0
         if step.failed:
             self.ok = False
+            step.built = not self.strict
         return df
 
 
@@ -179,73 +181,63 @@ class FactStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.store = TableStore(spark, self.root)
 
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+        return self.store.current_path(name) or f"{self.root}/{name}/version={0:010d}"
+
+    def rebuild(self, name: str, df: DataFrame) -> DataFrame:
+        """Write the whole table anew, so days that have no rows any more are gone; returns what was stored."""
+        self.store.replace(name, df, partition_by=self.PARTITION)
+        return self.read(name, df)
 
     def write_days(self, name: str, df: DataFrame) -> None:
         """Replace the day partitions present in ``df``."""
         overwrite_partitions(df, self.path(name), self.PARTITION)
 
-    def read(self, name: str, like: DataFrame) -> DataFrame:
-        return self.spark.read.schema(like.schema).parquet(self.path(name)).select(*like.columns)
-
-
-class _DimsView(Warehouse):
-    """A warehouse whose dimensions are read from a :class:`DimensionStore`."""
+    def refreshed(self, load_id: str) -> bool:
+        """Whether the days of a landed load have been refreshed."""
+        return self.store.path_exists(f"{self.root}/_refreshed/{load_id}")
 
-    def __init__(self, w: Warehouse, dims: DimensionStore):
-        super().__init__(w.spark, w.folder, tables=w._tables)
-        self._dims = dims
+    def mark_refreshed(self, load_id: str) -> None:
+        self.store.make_marker(f"{self.root}/_refreshed/{load_id}")
 
-    @property
-    def dim_sites(self):
-        return self._dims.read("dim_sites")
+    def read(self, name: str, like: DataFrame) -> DataFrame:
+        return self.spark.read.schema(like.schema).parquet(self.path(name)).select(*like.columns)
 
-    @property
-    def dim_devices(self):
-        return self._dims.read("dim_devices")
 
-    @property
-    def dim_conformity_rules(self):
-        return self._dims.read("dim_conformity_rules")
+DIMENSIONS = ("dim_sites", "dim_devices", "dim_conformity_rules")
 
 
 def build_daily_facts(w: Warehouse, dims: DimensionStore, out: FactStore) -> DataFrame:
     """Source checks, then the readings and heartbeats branches, each table gated by its checks."""
     spark = w.spark
     steps: list[Step] = []
-    gate = _Branch(steps)
     raw_results = quality.run_suite({n: w.landed(n) for n in checks.RAW_SOURCES}, checks.RAW_SOURCES)
-    step = Step("check_raw_sources", built=True, failed=quality.failed_count(raw_results))
-    steps.append(step)
-    # Dimensions are read as the dimension job built them; without them no fact can be joined.
-    have_dims = all(dims.exists(n) for n in ("dim_sites", "dim_devices", "dim_conformity_rules"))
-    gate.ok = step.failed == 0 and have_dims
-
-    v = _DimsView(w, dims)
-
-    def write(name, df):
-        out.write_days(name, df)
-        return out.read(name, df)
-
-    reading = _Branch(steps)
-    reading.ok = gate.ok
+    failed = quality.failed_count(raw_results)
+    steps.append(Step("check_raw_sources", built=not failed, failed=failed))
+    v = w
+    if not failed:
+        # Dimensions are read as built; one that the dimension job stopped before is read as its query gives it.
+        v = w.with_dimensions({n: dims.read(n) if dims.exists(n) else getattr(w, n) for n in DIMENSIONS})
+
+    reading = _Branch(steps, ok=not failed, strict=True)
     reading.run("stg_sensor_data", lambda: v.stg_sensor_data, checks.STAGING["stg_sensor_data"])
     daily = reading.run(
-        "int_daily_sensor_reading", lambda: v.fct_daily_sensor_reading(), checks.FACTS["fct_daily_sensor_reading"]
+        "int_daily_sensor_reading", lambda: out.rebuild("int_daily_sensor_reading", v.fct_daily_sensor_reading()),
+        checks.FACTS["fct_daily_sensor_reading"]
     )
     fct = reading.run(
-        "fct_daily_sensor_reading", lambda: write("fct_daily_sensor_reading", daily),
+        "fct_daily_sensor_reading", lambda: out.rebuild("fct_daily_sensor_reading", daily),
         checks.FACTS["fct_daily_sensor_reading"],
     )
     env = reading.run(
-        "int_daily_site_env", lambda: write("int_daily_site_env", facts.daily_site_env(fct)),
+        "int_daily_site_env", lambda: out.rebuild("int_daily_site_env", facts.daily_site_env(fct)),
         checks.FACTS["int_daily_site_env"],
     )
     comp = reading.run(
         "fct_daily_site_compliance",
-        lambda: write("fct_daily_site_compliance", v.fct_daily_site_compliance(env)),
+        lambda: out.rebuild("fct_daily_site_compliance", v.fct_daily_site_compliance(env)),
         checks.FACTS["fct_daily_site_compliance"],
     )
     reading.run(
@@ -256,14 +248,14 @@ def build_daily_facts(w: Warehouse, dims: DimensionStore, out: FactStore) -> Dat
         checks.FACTS["daily_site_compliance_summary"],
     )
 
-    health = _Branch(steps)
-    health.ok = gate.ok
+    health = _Branch(steps, ok=not failed, strict=True)
     health.run("stg_device_heartbeats", lambda: v.stg_device_heartbeats, checks.STAGING["stg_device_heartbeats"])
     hdaily = health.run(
-        "int_daily_sensor_health", lambda: v.fct_daily_sensor_health(), checks.FACTS["fct_daily_sensor_health"]
+        "int_daily_sensor_health", lambda: out.rebuild("int_daily_sensor_health", v.fct_daily_sensor_health()),
+        checks.FACTS["fct_daily_sensor_health"]
     )
     health.run(
-        "fct_daily_sensor_health", lambda: write("fct_daily_sensor_health", hdaily),
+        "fct_daily_sensor_health", lambda: out.rebuild("fct_daily_sensor_health", hdaily),
         checks.FACTS["fct_daily_sensor_health"],
     )
     return _status(spark, steps, STATUS_FACTS)
@@ -322,6 +314,26 @@ def refresh_reading_days(w: Warehouse, raw, out: FactStore, days: list[dt.date])
         out.write_days("fct_daily_sensor_reading", w.fct_daily_sensor_reading(rows))
 
 
+def refresh_landed_readings(w: Warehouse, raw, out: FactStore, arrivals: DataFrame) -> None:
+    """Land new readings, then refresh the days of every load that has not been refreshed yet.
+
+    After a stop between the two, the next run finds the load without its
+    mark and completes it, whether or not anything new arrived.
+    """
+    name = "raw_sensor_data"
+    if out.store.current_path("fct_daily_sensor_reading") is None:
+        known = raw.loads(name)
+        out.rebuild("fct_daily_sensor_reading", w.fct_daily_sensor_reading())
+        for load_id in known:
+            out.mark_refreshed(load_id)
+    raw.append_events(name, arrivals)
+    pending = [x for x in raw.loads(name) if not out.refreshed(x)]
+    days = {d for x in pending for d in touched_days(staging.stg_sensor_data(raw.load(name, x)))}
+    refresh_reading_days(w, raw, out, sorted(days))
+    for load_id in pending:
+        out.mark_refreshed(load_id)
+
+
 def refresh_health_days(w: Warehouse, raw, out: FactStore, days: list[dt.date]) -> None:
     """Replace the health fact of ``days`` by a rollup of all landed heartbeats of those days."""
     if days:

@@ -2,7 +2,8 @@
 
 Each function takes a Spark session and the folder holding the landed
 tables (``<folder>/<table>.parquet``) and returns a DataFrame; nothing is
-collected.  They are the entry points a scheduler or notebook calls.
+collected.  Histories, dimensions and daily facts are written as tables under
+the shared working folder first, and what was stored is returned.  They are the entry points a scheduler or notebook calls.
 """
 
 from __future__ import annotations
@@ -11,13 +12,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from climatrail.operators import analytics
 from climatrail.plans import quality_reports
+from climatrail.plans.jobs import DimensionStore, FactStore
 from climatrail.plans.warehouse import Warehouse
+from climatrail.session import work_dir
 
 
 def _w(spark: SparkSession, folder: str) -> Warehouse:
     return Warehouse(spark, folder)
 
 
+def _stored(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+    """Write a history or dimension as a table and return what was stored."""
+    return DimensionStore(spark, work_dir(spark, "warehouse")).write(name, df)
+
+
+def _stored_by_day(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+    """Write a fact as a table partitioned by day and return what was stored."""
+    return FactStore(spark, work_dir(spark, "warehouse")).rebuild(name, df)
+
+
 # -- staging ------------------------------------------------------------------
 def stg_sites(spark: SparkSession, folder: str) -> DataFrame:
     """Typed sites; rows without id, reference or creation time dropped."""
@@ -57,17 +70,17 @@ def int_conformity_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 def snapshot_sites(spark: SparkSession, folder: str) -> DataFrame:
     """Site history after the landed state and each later site change."""
-    return _w(spark, folder).snapshot_sites
+    return _stored(spark, "snapshot_sites", _w(spark, folder).snapshot_sites)
 
 
 def snapshot_devices(spark: SparkSession, folder: str) -> DataFrame:
     """Device history after the landed state and each later device change."""
-    return _w(spark, folder).snapshot_devices
+    return _stored(spark, "snapshot_devices", _w(spark, folder).snapshot_devices)
 
 
 def snapshot_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Rule history: one snapshot of the current rules file."""
-    return _w(spark, folder).snapshot_rules
+    return _stored(spark, "snapshot_rules", _w(spark, folder).snapshot_rules)
 
 
 def weekly_snapshot_devices(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,17 +90,17 @@ def weekly_snapshot_devices(spark: SparkSession, folder: str) -> DataFrame:
 
 def dim_sites(spark: SparkSession, folder: str) -> DataFrame:
     """Site dimension: every site version with validity and a current flag."""
-    return _w(spark, folder).dim_sites
+    return _stored(spark, "dim_sites", _w(spark, folder).dim_sites)
 
 
 def dim_devices(spark: SparkSession, folder: str) -> DataFrame:
     """Device dimension: every device version with its site, validity and a current flag."""
-    return _w(spark, folder).dim_devices
+    return _stored(spark, "dim_devices", _w(spark, folder).dim_devices)
 
 
 def dim_conformity_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Rule dimension: every rule version with thresholds, criticality, validity and a current flag."""
-    return _w(spark, folder).dim_conformity_rules
+    return _stored(spark, "dim_conformity_rules", _w(spark, folder).dim_conformity_rules)
 
 
 def device_site_moves(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,12 +127,12 @@ def heartbeats_at_event_time(spark: SparkSession, folder: str) -> DataFrame:
 
 def fct_daily_sensor_reading(spark: SparkSession, folder: str) -> DataFrame:
     """Daily temperature and humidity per device version, site version and day."""
-    return _w(spark, folder).fct_daily_sensor_reading()
+    return _stored_by_day(spark, "fct_daily_sensor_reading", _w(spark, folder).fct_daily_sensor_reading())
 
 
 def fct_daily_sensor_health(spark: SparkSession, folder: str) -> DataFrame:
     """Daily signal, memory, uptime, clock sync and coverage per device version and day."""
-    return _w(spark, folder).fct_daily_sensor_health()
+    return _stored_by_day(spark, "fct_daily_sensor_health", _w(spark, folder).fct_daily_sensor_health())
 
 
 def int_daily_site_env(spark: SparkSession, folder: str) -> DataFrame:
@@ -129,7 +142,7 @@ def int_daily_site_env(spark: SparkSession, folder: str) -> DataFrame:
 
 def fct_daily_site_compliance(spark: SparkSession, folder: str) -> DataFrame:
     """Verdict of every current rule on every day of its site's current version."""
-    return _w(spark, folder).fct_daily_site_compliance()
+    return _stored_by_day(spark, "fct_daily_site_compliance", _w(spark, folder).fct_daily_site_compliance())
 
 
 def daily_site_compliance_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -56,7 +56,7 @@ class RawLayer:
         """Create missing raw tables empty; existing tables are never replaced."""
         made = []
         for name in RAW_TABLES:
-            if self.store.exists(name):
+            if self.exists(name):
                 continue
             empty = self.spark.createDataFrame([], self._schema(name))
             if name in EVENT_TABLES:
@@ -68,13 +68,36 @@ class RawLayer:
             made.append(name)
         return made
 
-    def adopt(self, folder: str, names: Iterable[str] = RAW_TABLES) -> None:
-        """Take landed files as the initial state of tables that do not exist yet."""
+    def exists(self, name: str) -> bool:
+        return self.store.exists(name) or self.store.path_exists(self._landed_note(name))
+
+    def _landed_note(self, name: str) -> str:
+        return f"{self.store.path(name)}/_landed"
+
+    def _landed(self, name: str) -> tuple[dt.datetime, str] | None:
+        """Mark and folder of events that were landed before and are read in place."""
+        note = self._landed_note(name)
+        if not self.store.path_exists(note):
+            return None
+        mark, folder = self.store.read_text(note).split("\n", 1)
+        return dt.datetime.fromisoformat(mark), folder
+
+    def adopt(self, folder: str, names: Iterable[str] = RAW_TABLES, *, by_day: bool = False) -> None:
+        """Take landed files as the initial state of tables that do not exist yet.
+
+        Landed events are not copied: the table notes their folder and reads
+        them there, and later loads add only their own rows.  With ``by_day``
+        they are rewritten once by event day, which pays where single days
+        are refreshed again and again.
+        """
         for name in names:
-            if self.store.exists(name):
+            if self.exists(name):
                 continue
             df = read_landed(self.spark, folder, name)
-            if name in EVENT_TABLES:
+            if name in EVENT_TABLES and not by_day:
+                mark = change_mark(df, MARK_COLUMNS[name])
+                self.store.write_text_once(self._landed_note(name), f"{mark.isoformat(sep=' ')}\n{folder}")
+            elif name in EVENT_TABLES:
                 self.store.append(name, with_event_day(df), "0-landed", partition_by="event_day",
                                   summary=self._mark_of(name))
             else:
@@ -94,7 +117,8 @@ class RawLayer:
         """
         if name not in EVENT_TABLES:
             return change_mark(self.table(name), MARK_COLUMNS[name])
-        marks, unknown = [], []
+        landed = self._landed(name)
+        marks, unknown = [] if landed is None else [landed[0]], []
         for load_id, text in self.store.load_summaries(name).items():
             if text is None:
                 unknown.append(load_id)
@@ -109,7 +133,8 @@ class RawLayer:
 
     def table(self, name: str) -> DataFrame:
         if name in EVENT_TABLES:
-            return self.store.read_appended(name, self._schema(name))
+            loads, landed = self.store.read_appended(name, self._schema(name)), self._landed(name)
+            return loads if landed is None else read_landed(self.spark, landed[1], name).unionByName(loads)
         return self.store.read_current(name, self._schema(name))
 
     def table_version(self, name: str, version: int) -> DataFrame:
@@ -124,9 +149,15 @@ class RawLayer:
 
     def events_on_days(self, name: str, days: list[dt.date]) -> DataFrame:
         """Landed events of the given event days only (partition pruning)."""
-        df = self.store.read_appended(name, self._schema(name), (EVENT_DAY,))
+        df, landed = self.store.read_appended(name, self._schema(name), (EVENT_DAY,)), self._landed(name)
+        if landed is not None:
+            df = with_event_day(read_landed(self.spark, landed[1], name)).unionByName(df)
         return df.where(F.col("event_day").isin(days)).drop("event_day")
 
+    def loads(self, name: str) -> list[str]:
+        """Ids of the loads committed to an event table."""
+        return self.store.loads(name)
+
     def load(self, name: str, load_id: str) -> DataFrame:
         return self.spark.read.schema(self._schema(name)).parquet(
             f"{self.store.path(name)}/load={load_id}"

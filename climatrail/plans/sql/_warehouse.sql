@@ -159,12 +159,12 @@ int_conformity_rules AS (
   WHERE r.rule_id IS NOT NULL
 ),
 snapshot_rules AS (
-  SELECT md5(CAST(rule_id AS VARCHAR) || '|' || CAST(updated_ts AS VARCHAR)) AS rule_sk,
+  SELECT md5(CAST(rule_id AS VARCHAR) || '|' || coalesce(CAST(updated_ts AS VARCHAR), '')) AS rule_sk,
          rule_id, site_source_id, metric_type, min_allowed, max_allowed, criticality_level, description,
          created_ts, updated_ts, updated_ts AS valid_from_ts, CAST(NULL AS TIMESTAMP) AS valid_to_ts
   FROM (SELECT *, row_number() OVER (PARTITION BY rule_id ORDER BY updated_ts DESC NULLS LAST) AS rn
         FROM int_conformity_rules)
-  WHERE rn = 1 AND updated_ts IS NOT NULL
+  WHERE rn = 1
 ),
 dim_conformity_rules AS (
   SELECT rule_sk, rule_id, site_source_id, metric_type, min_allowed, max_allowed, criticality_level,

@@ -79,10 +79,13 @@ def device_history_from_states(device_events: DataFrame, site_pairs: DataFrame,
 class Warehouse:
     """All derived layers of the warehouse over the landed tables in ``folder``."""
 
-    def __init__(self, spark: SparkSession, folder: str, *, tables: dict[str, DataFrame] | None = None):
+    def __init__(self, spark: SparkSession, folder: str, *, tables: dict[str, DataFrame] | None = None,
+                 replay_from: dict[str, DataFrame] | None = None):
+        """``replay_from``: sites and devices as they were before the changes, where ``tables`` holds them after."""
         self.spark = spark
         self.folder = folder
         self._tables = dict(tables or {})
+        self._replay_from = dict(replay_from or {})
 
     def landed(self, name: str) -> DataFrame:
         """A landed table; ``tables`` given at construction override the folder."""
@@ -90,6 +93,13 @@ class Warehouse:
             return self._tables[name]
         return read_landed(self.spark, self.folder, name)
 
+    def with_dimensions(self, dimensions: dict[str, DataFrame]) -> Warehouse:
+        """The same landed tables, joined to the given dimensions."""
+        w = Warehouse(self.spark, self.folder, tables=self._tables, replay_from=self._replay_from)
+        for name, df in dimensions.items():
+            setattr(w, name, df)
+        return w
+
     # -- staging -------------------------------------------------------
     @cached_property
     def stg_sites(self) -> DataFrame:
@@ -115,14 +125,14 @@ class Warehouse:
     @cached_property
     def site_events(self) -> DataFrame:
         return history.replay_upserts(
-            self.landed("raw_sites"), self.landed("site_changes"),
+            self._replay_from.get("raw_sites", self.landed("raw_sites")), self.landed("site_changes"),
             match_col="site_ref", update_cols=SITE_UPDATABLE,
         )
 
     @cached_property
     def device_events(self) -> DataFrame:
         return history.replay_upserts(
-            self.landed("raw_devices"), self.landed("device_changes"),
+            self._replay_from.get("raw_devices", self.landed("raw_devices")), self.landed("device_changes"),
             match_col="device_mac_addr", update_cols=DEVICE_UPDATABLE,
         )
 
@@ -168,7 +178,8 @@ class Warehouse:
 
     @cached_property
     def snapshot_rules(self) -> DataFrame:
-        # One snapshot step from an empty history: one version per rule id.
+        # One snapshot step from an empty history: one version per rule id.  A rule without
+        # a change time is in force all the same; its version has no start.
         w = Window.partitionBy("rule_id").orderBy(
             F.col("updated_ts").desc_nulls_last(), history.tie_break_key(INT_RULES_COLUMNS).desc()
         )
@@ -176,7 +187,6 @@ class Warehouse:
             self.int_conformity_rules.withColumn("_rk", F.row_number().over(w))
             .where("_rk = 1")
             .drop("_rk")
-            .where(F.col("updated_ts").isNotNull())
         )
         v = one.withColumn("valid_from_ts", F.col("updated_ts")).withColumn(
             "valid_to_ts", F.lit(None).cast("timestamp_ntz")

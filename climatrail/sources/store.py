@@ -109,6 +109,8 @@ class TableStore:
         metrics = [F.count(F.lit(1)).alias("rows")]
         if summary is not None:
             metrics.append(summary.alias("summary"))
+        if partition_by:
+            df = by_partition(df, partition_by)
         writer = df.observe(obs, *metrics).write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(partition_by)
@@ -126,12 +128,16 @@ class TableStore:
             self.write_text(f"{staging}/{_SUMMARY}", text)
         return rows if self._commit(staging, final) else None
 
+    def loads(self, name: str) -> list[str]:
+        """Ids of an append table's committed loads."""
+        return [d.split("=", 1)[1] for d in self._children(self.path(name), f"{_LOAD}=")]
+
     def load_summaries(self, name: str) -> dict[str, str | None]:
         """Each committed load's summary text (None where a load has none)."""
         out = {}
-        for d in self._children(self.path(name), f"{_LOAD}="):
-            f = f"{self.path(name)}/{d}/{_SUMMARY}"
-            out[d.split("=", 1)[1]] = self.read_text(f) if self.path_exists(f) else None
+        for load_id in self.loads(name):
+            f = f"{self.path(name)}/{_LOAD}={load_id}/{_SUMMARY}"
+            out[load_id] = self.read_text(f) if self.path_exists(f) else None
         return out
 
     def write_text(self, path: str, text: str) -> None:
@@ -174,7 +180,7 @@ class TableStore:
         versions = self.versions(name)
         nxt = (versions[-1] + 1) if versions else 0
         staging = self._staging(name)
-        writer = df.write.mode("errorifexists")
+        writer = (by_partition(df, partition_by) if partition_by else df).write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(partition_by)
         writer.parquet(staging)
@@ -213,10 +219,15 @@ class TableStore:
         )
 
 
+def by_partition(df: DataFrame, column: str) -> DataFrame:
+    """Rows of one partition folder together, so each gets few files; large ones are split among tasks."""
+    return df.hint("rebalance", F.col(column))
+
+
 def overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
     """Replace exactly the ``partition_col`` partitions present in ``df``."""
     (
-        df.write.mode("overwrite")
+        by_partition(df, partition_col).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .parquet(path)

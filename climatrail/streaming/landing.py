@@ -3,7 +3,7 @@
 Arrivals are read as a file stream and processed with ``foreachBatch``:
 
 * Each micro-batch keeps the rows that arrived after the stream's start
-  mark, lands them as text as one atomic load named after the batch id, so
+  mark, lands them as text as one atomic load named after the stream and the batch id, so
   a batch replayed after a restart finds its load already there and adds
   nothing.  The start mark is the target's mark when the stream first
   started; it is kept next to the checkpoint, so a restart does not move it.
@@ -19,6 +19,7 @@ and heartbeat times, in Spark's checkpointed state store.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,6 +64,11 @@ def start_mark(spark: SparkSession, checkpoint: str, current: Callable[[], dt.da
     return dt.datetime.fromisoformat(store.write_text_once(path, current().isoformat(sep=" ")))
 
 
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """A name of its own for the stream of each checkpoint: batch ids restart at 0 with a new one."""
+    return TableStore(spark, checkpoint).write_text_once(f"{checkpoint.rstrip('/')}_stream_id", uuid.uuid4().hex[:12])
+
+
 def land_stream(
     raw: RawLayer,
     name: str,
@@ -80,10 +86,11 @@ def land_stream(
     spark = raw.spark
     mark_col = MARK_COLUMNS[name]
     mark = start_mark(spark, checkpoint, lambda: raw.mark(name))
+    stream = stream_id(spark, checkpoint)
     columns = RAW_SCHEMAS[name].fieldNames()
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        load_id = f"stream-{batch_id:012d}"
+        load_id = f"stream-{stream}-{batch_id:012d}"
         landed = as_text(extract_after(batch, mark_col, mark), columns)
         raw.append_text(name, landed, load_id)
         if after_batch is not None and raw.store.has_load(name, load_id):

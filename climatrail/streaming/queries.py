@@ -66,7 +66,7 @@ def stream_append_heartbeats(spark: SparkSession, folder: str) -> DataFrame:
 def _refreshing(spark: SparkSession, folder: str, name: str):
     root = work_dir(spark, "stream")
     raw = RawLayer(spark, f"{root}/raw")
-    raw.adopt(folder, [name])
+    raw.adopt(folder, [name], by_day=True)
     w = Warehouse(spark, folder, tables={name: raw.table(name)})
     out = jobs.FactStore(spark, f"{root}/facts")
     return root, raw, w, out
@@ -75,7 +75,7 @@ def _refreshing(spark: SparkSession, folder: str, name: str):
 def stream_daily_refresh_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Land each micro-batch of readings and rebuild the reading fact of the days it touches."""
     root, raw, w, out = _refreshing(spark, folder, "raw_sensor_data")
-    out.write_days("fct_daily_sensor_reading", w.fct_daily_sensor_reading())
+    out.rebuild("fct_daily_sensor_reading", w.fct_daily_sensor_reading())
 
     def refresh(load_id: str, _batch: int) -> None:
         days = jobs.touched_days(staging.stg_sensor_data(raw.load("raw_sensor_data", load_id)))
@@ -89,7 +89,7 @@ def stream_daily_refresh_readings(spark: SparkSession, folder: str) -> DataFrame
 def stream_daily_refresh_health(spark: SparkSession, folder: str) -> DataFrame:
     """Land each micro-batch of heartbeats and rebuild the health fact of the days it touches."""
     root, raw, w, out = _refreshing(spark, folder, "raw_device_heartbeats")
-    out.write_days("fct_daily_sensor_health", w.fct_daily_sensor_health())
+    out.rebuild("fct_daily_sensor_health", w.fct_daily_sensor_health())
 
     def refresh(load_id: str, _batch: int) -> None:
         days = jobs.touched_days(
@@ -105,8 +105,8 @@ def stream_daily_refresh_health(spark: SparkSession, folder: str) -> DataFrame:
 def stream_site_compliance_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Re-score the site-days touched by each micro-batch of readings; returns the summary."""
     root, raw, w, out = _refreshing(spark, folder, "raw_sensor_data")
-    out.write_days("fct_daily_sensor_reading", w.fct_daily_sensor_reading())
-    all_days = [r["d"] for r in w.fct_daily_sensor_reading().select(
+    out.rebuild("fct_daily_sensor_reading", w.fct_daily_sensor_reading())
+    all_days = [r["d"] for r in out.read("fct_daily_sensor_reading", w.fct_daily_sensor_reading()).select(
         F.col("event_day_sk").alias("d")).distinct().collect()]
     jobs.refresh_compliance_days(w, out, all_days)
 

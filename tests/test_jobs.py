@@ -62,6 +62,59 @@ def split_arrivals(sf0001, tmp_path_factory):
     return folder
 
 
+def test_second_stream_lands_its_rows(spark, tmp_path):
+    # Made-up readings: two streams with checkpoints of their own, the second one started twice.
+    raw = RawLayer(spark, str(tmp_path / "raw"))
+    raw.bootstrap()
+    for i, minute in enumerate((1, 2, 2)):
+        src = str(tmp_path / f"src-{minute}")
+        spark.sql(f"""SELECT timestamp_ntz'2025-02-01 00:0{minute}:00' AS time, '0A:00:00:00:00:0A' AS device_mac_addr,
+                      20.0D AS temperature, 50.0D AS humidity, timestamp_ntz'2025-02-01 00:0{minute}:05' AS reception_time
+                      """).write.mode("ignore").parquet(src)
+        stream = arrivals_stream(spark, src, SENSOR_DATA_SOURCE)
+        run_to_end(land_stream(raw, "raw_sensor_data", stream, str(tmp_path / f"ckpt-{minute}")))
+        assert raw.table("raw_sensor_data").count() == min(i + 1, 2)
+
+
+def test_refresh_completes_a_load_whose_refresh_was_stopped(spark, sf0001, tmp_path):
+    from climatrail.sources.tables import read_landed
+
+    arrivals = read_landed(spark, sf0001, "sensor_data_arrivals")
+    raw = RawLayer(spark, str(tmp_path / "raw"))
+    raw.adopt(sf0001, ["raw_sensor_data"], by_day=True)
+    w = Warehouse(spark, sf0001, tables={"raw_sensor_data": raw.table("raw_sensor_data")})
+    out = jobs.FactStore(spark, str(tmp_path / "facts"))
+    jobs.refresh_landed_readings(w, raw, out, arrivals.limit(0))
+    # Landed, then stopped: the next run finds nothing new to land.
+    assert raw.append_events("raw_sensor_data", arrivals)[0] > 0
+    jobs.refresh_landed_readings(w, raw, out, arrivals)
+    rebuilt = Warehouse(spark, sf0001, tables={"raw_sensor_data": raw.table("raw_sensor_data")}).fct_daily_sensor_reading()
+    assert same_rows(out.read("fct_daily_sensor_reading", rebuilt), rebuilt)
+
+
+def test_loads_write_only_new_rows(spark, sf0001, tmp_path):
+    from climatrail.sources.tables import read_landed
+
+    raw = RawLayer(spark, str(tmp_path / "raw"))
+    raw.adopt(sf0001, ["raw_sensor_data"])
+    landed = read_landed(spark, sf0001, "raw_sensor_data").count()
+    assert raw.table("raw_sensor_data").count() == landed
+    rows, load_id = raw.append_events("raw_sensor_data", read_landed(spark, sf0001, "sensor_data_arrivals"))
+    written = spark.read.parquet(*map(str, (tmp_path / "raw" / "raw_sensor_data").glob("load=*"))).count()
+    assert written == rows < landed and raw.loads("raw_sensor_data") == [load_id]
+    assert raw.table("raw_sensor_data").count() == landed + rows
+
+
+def test_rebuild_drops_days_without_rows_and_writes_few_files(spark, tmp_path):
+    out = jobs.FactStore(spark, str(tmp_path / "facts"))
+    days = spark.range(0, 4000, 1, 64).selectExpr("id", "date_add(date'2025-02-01', int(id % 4)) AS event_day_sk")
+    out.rebuild("fact", days)
+    files = list((tmp_path / "facts" / "fact").rglob("*.parquet"))
+    assert len(files) <= 8
+    stored = out.rebuild("fact", days.where("event_day_sk > date'2025-02-02'"))
+    assert stored.count() == 2000 and stored.select("event_day_sk").distinct().count() == 2
+
+
 def test_stream_restart_and_replay_equal_batch(spark, sf0001, split_arrivals, tmp_path):
     import shutil
 
@@ -136,7 +189,7 @@ def test_facts_job_stops_branch_after_failed_check(spark, tmp_path):
     jobs.build_dimensions(w, dims)
     status = {r.step_name: (r.built, r.failed_checks) for r in
               jobs.build_daily_facts(w, dims, jobs.FactStore(spark, str(tmp_path / "facts"))).collect()}
-    assert status["stg_device_heartbeats"] == (True, 1)
+    assert status["stg_device_heartbeats"] == (False, 1)
     assert status["fct_daily_sensor_health"] == (False, None)
     assert status["daily_site_compliance_summary"] == (True, 0)
 
@@ -170,11 +223,31 @@ def test_end_to_end_refresh_equals_each_job_run_alone(spark, sf0001):
     assert len(facts) == 10 and ("facts", "check_raw_sources") in facts
 
 
+def test_facts_build_without_a_finished_dimension_job(spark, tmp_path):
+    from golden import golden_tables
+
+    from climatrail.sources.schemas import RAW_DEVICES
+
+    tables = golden_tables(spark)
+    # A made-up device with dashes in its address stops the dimension job before its device dimension.
+    tables["raw_devices"] = tables["raw_devices"].unionByName(spark.createDataFrame(
+        [("12", "0A-00-00-00-00-0D", "SITE0001", "2024-01-01 00:00:00", "2024-01-01 00:00:00")], RAW_DEVICES))
+    w = Warehouse(spark, "unused", tables=tables)
+    dims = jobs.DimensionStore(spark, str(tmp_path / "dims"))
+    jobs.build_dimensions(w, dims)
+    assert not dims.exists("dim_devices")
+    out = jobs.FactStore(spark, str(tmp_path / "facts"))
+    status = {r.step_name: r.built for r in jobs.build_daily_facts(w, dims, out).collect()}
+    assert status["check_raw_sources"] == status["daily_site_compliance_summary"], status
+    if status["check_raw_sources"]:
+        assert same_rows(out.read("fct_daily_sensor_reading", w.fct_daily_sensor_reading()), w.fct_daily_sensor_reading())
+
+
 def test_facts_gate_counts_the_raw_source_failures(spark, sf0001):
     from climatrail.plans import queries as q
 
     failing = q.dq_raw_sources(spark, sf0001).where("not passed").count()
     status = {r.step_name: (r.built, r.failed_checks) for r in jq.build_daily_facts(spark, sf0001).collect()}
-    assert status["check_raw_sources"] == (True, failing)
+    assert status["check_raw_sources"] == (not failing, failing)
     if failing:
         assert all(v == (False, None) for k, v in status.items() if k != "check_raw_sources")

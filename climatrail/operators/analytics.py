@@ -396,3 +396,32 @@ def reading_anomaly_scores(readings: DataFrame, z_threshold: float = ANOMALY_Z)
         F.greatest(zt, zh).alias("anomaly_score"),
         (F.isnan(t) | F.isnan(h) | (F.greatest(zt, zh) > F.lit(z_threshold))).alias("is_anomaly"),
     )
+
+
+def site_scorecard(reading: DataFrame, health: DataFrame, summary: DataFrame, dim_devices: DataFrame,
+                   dim_sites: DataFrame) -> DataFrame:
+    """Readings, heartbeats, reporting devices and compliance of every site and day.
+
+    A site's versions count as one site and a device's versions as one device.
+    Mute devices send heartbeats but no reading that day.  Days that were not
+    scored have no compliance rate.
+    """
+    sites = bounded_broadcast(dim_sites.select("site_sk", "site_source_id"))
+    devices = bounded_broadcast(dim_devices.select("device_sk", "device_source_id"))
+    no_events = F.lit(0).cast("long")
+    keys = ["site_sk", "device_sk", "event_day_sk"]
+    both = reading.select(*keys, F.col("total_readings").alias("readings"), no_events.alias("beats"), F.lit(True).alias("reads")).unionByName(
+        health.select(*keys, no_events.alias("readings"), F.col("total_heartbeats").alias("beats"), F.lit(False).alias("reads")))
+    per_device = both.join(sites, "site_sk").join(devices, "device_sk").groupBy(
+        "site_source_id", "event_day_sk", "device_source_id").agg(
+        F.sum("readings").alias("readings"), F.sum("beats").alias("beats"),
+        F.bool_or("reads").alias("reads"), F.bool_or(~F.col("reads")).alias("alive"))
+    per_site = per_device.groupBy("site_source_id", "event_day_sk").agg(
+        F.sum("readings").alias("total_readings"), F.count_if("reads").alias("devices_reading"),
+        F.sum("beats").alias("total_heartbeats"), F.count_if("alive").alias("devices_alive"),
+        F.count_if(F.col("alive") & ~F.col("reads")).alias("mute_devices"))
+    current = bounded_broadcast(dim_sites.where("is_current").select("site_source_id", "site_sk", "site_name"))
+    scores = summary.select("site_sk", "event_day_sk", "compliance_rate", "nb_critical_violations")
+    return per_site.join(current, "site_source_id", "left").join(scores, ["site_sk", "event_day_sk"], "left").select(
+        "site_source_id", "event_day_sk", "site_name", "total_readings", "devices_reading", "total_heartbeats",
+        "devices_alive", "mute_devices", "compliance_rate", "nb_critical_violations")

@@ -87,6 +87,31 @@ def compliance_detail(env: DataFrame, dim_sites: DataFrame, dim_rules: DataFrame
     )
 
 
+def history_compliance(env: DataFrame, dim_sites: DataFrame, dim_rules: DataFrame) -> DataFrame:
+    """Every site-day scored by the rule versions in force when the day began.
+
+    ``is_compliant_now`` is what the rule's current version says about the
+    same measures, so the two differ where a changed rule changed the verdict.
+    A change during a day counts from the next day.
+    """
+    sites = dim_sites.where("is_current").select("site_sk", "site_source_id")
+    now = dim_rules.where("is_current").select(
+        "rule_id", F.struct("metric_type", "min_allowed", "max_allowed").alias("now")
+    )
+    rules = dim_rules.join(now, "rule_id", "inner")
+    day_start = F.col("event_day_sk").cast("timestamp_ntz")
+    in_force = (F.col("valid_from_ts") <= day_start) & (
+        F.col("valid_to_ts").isNull() | (F.col("valid_to_ts") > day_start)
+    )
+    site_days = env.join(bounded_broadcast(sites), "site_sk", "inner")
+    return site_days.join(bounded_broadcast(rules), "site_source_id", "inner").where(in_force).select(
+        "rule_sk", "event_day_sk", "rule_id", "site_source_id", "metric_type", "criticality_level",
+        "min_allowed", "max_allowed",
+        verdict(F.col("metric_type"), F.col("min_allowed"), F.col("max_allowed")).alias("is_compliant"),
+        verdict(F.col("now.metric_type"), F.col("now.min_allowed"), F.col("now.max_allowed")).alias("is_compliant_now"),
+    )
+
+
 def site_compliance_fact(detail: DataFrame) -> DataFrame:
     return detail.select(*COMPLIANCE_COLUMNS)
 

@@ -114,3 +114,23 @@ def upsert(
     )
     unkeyed = taken.where(F.col(key).isNull())
     return updated.unionByName(fresh).unionByName(unkeyed), taken
+
+
+def missing_rows(source: DataFrame, landed: DataFrame, arrival: str = "reception_time") -> DataFrame:
+    """Per arrival day, the rows of a typed source and how many of them the landed text lacks.
+
+    Rows are compared as the source's types, NULL and NaN equal to themselves;
+    a row that the source repeats must have landed as often.  Equal rows arrived
+    at the same time, so landed rows older than the whole source are not compared.
+    """
+    typed = landed.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in source.schema])
+    oldest = source.agg(F.min(arrival).alias("t")).first()["t"]
+    if oldest is not None:
+        typed = typed.where(F.col(arrival).isNull() | (F.col(arrival) >= ntz_literal(oldest)))
+    both = source.withColumn("_from_source", F.lit(True)).unionByName(typed.withColumn("_from_source", F.lit(False)))
+    rows = both.groupBy(*source.columns).agg(
+        F.count_if("_from_source").alias("_s"), F.count_if(~F.col("_from_source")).alias("_l")
+    )
+    return rows.where("_s > 0").groupBy(F.to_date(arrival).alias("arrival_day")).agg(
+        F.sum("_s").alias("source_rows"), F.sum(F.greatest(F.col("_s") - F.col("_l"), F.lit(0))).alias("missing_rows")
+    )

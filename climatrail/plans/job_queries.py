@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from climatrail.operators.ingest import extract_after, high_watermark
+from climatrail.operators.ingest import extract_after, high_watermark, missing_rows
 from climatrail.operators.history import change_mark
 from climatrail.plans import jobs
 from climatrail.plans.raw_layer import RAW_TABLES, RawLayer, ingest_daily
@@ -86,6 +86,16 @@ def ingest_raw_daily(spark: SparkSession, folder: str) -> DataFrame:
     return ingest_daily(_raw(spark, folder), source_tables(spark, folder))
 
 
+def reconcile_landed_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Source rows per arrival day that the loads left behind, because they arrived no later than the mark."""
+    landed = {"sensor_data_arrivals": ingest_append_readings, "heartbeat_arrivals": ingest_append_heartbeats}
+    parts = [
+        missing_rows(read_landed(spark, folder, name), load(spark, folder)).select(F.lit(name).alias("source_table"), "*")
+        for name, load in landed.items()
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
 # -- dimensions and facts ------------------------------------------------------------
 def build_dimensions(spark: SparkSession, folder: str) -> DataFrame:
     """The dimension job's status rows: calendar, then site, device and rule histories."""

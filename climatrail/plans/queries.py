@@ -14,7 +14,7 @@ from climatrail.operators import analytics
 from climatrail.plans import quality_reports
 from climatrail.plans.jobs import DimensionStore, FactStore
 from climatrail.plans.warehouse import Warehouse
-from climatrail.session import work_dir
+from climatrail.session import materialize, work_dir
 
 
 def _w(spark: SparkSession, folder: str) -> Warehouse:
@@ -293,3 +293,11 @@ def rule_file_problems(spark: SparkSession, folder: str) -> DataFrame:
 def unmatched_events_report(spark: SparkSession, folder: str) -> DataFrame:
     """Landed events per table and first reason they never reach the facts."""
     return quality_reports.unmatched_events(_w(spark, folder))
+
+
+def daily_site_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings, heartbeats, reporting and mute devices, and compliance per site and day."""
+    w = _w(spark, folder)
+    reading = materialize(w.fct_daily_sensor_reading())
+    summary = w.daily_site_compliance_summary(w.int_daily_site_env(reading))
+    return analytics.site_scorecard(reading, w.fct_daily_sensor_health(), summary, w.dim_devices, w.dim_sites)

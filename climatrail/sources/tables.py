@@ -19,13 +19,15 @@ def read_landed(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_rules_csv(spark: SparkSession, path: str) -> DataFrame:
     """Load a threshold-rules CSV with its nine declared types.
 
-    FAILFAST makes a malformed value an error instead of a NULL.
+    FAILFAST makes a malformed value an error instead of a NULL.  Quoted text
+    may hold commas, quotes and line breaks.
     """
     return (
         spark.read.schema(CONFORMITY_RULES)
         .option("header", True)
         .option("mode", "FAILFAST")
         .option("escape", '"')
+        .option("multiLine", True)
         .option("timestampNTZFormat", "yyyy-MM-dd[ HH:mm:ss[.SSSSSS]]")
         .csv(path)
     )

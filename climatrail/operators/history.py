@@ -178,9 +178,9 @@ def weekly_run_index(
     last run gets NULL index ``runs`` or more and is not seen by any run.
     A NULL ``ts`` (the landed state) belongs to the first run.
     """
-    secs = F.timestamp_diff("SECOND", ntz_literal(first_run), ts)
-    period = period_days * 86400
-    idx = F.when(secs <= 0, F.lit(0)).otherwise(F.ceil(secs / F.lit(period)).cast("int"))
+    micros = F.timestamp_diff("MICROSECOND", ntz_literal(first_run), ts)
+    period = period_days * 86_400_000_000
+    idx = F.when(micros <= 0, F.lit(0)).otherwise(F.ceil(micros / F.lit(period)).cast("int"))
     return F.when(ts.isNull(), F.lit(0)).otherwise(idx)
 
 

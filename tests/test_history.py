@@ -9,7 +9,9 @@ All rows here are made up for the test.
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
+from climatrail.operators import history
 from climatrail.plans.warehouse import WEEKLY_FIRST_RUN, WEEKLY_RUNS, Warehouse
 from climatrail.sources.schemas import RAW_DEVICES, RAW_SITES
 
@@ -311,3 +313,13 @@ def test_random_site_histories_match_model(spark, seed):
     want = [t for t in flatten(model, cols) if t[0] not in ambiguous]
     got = [t for t in got if t[0] not in ambiguous]
     assert got == want
+
+
+def test_a_change_just_after_a_run_belongs_to_the_next_one(spark):
+    first = dt.datetime(2025, 2, 2, 1)
+    half = dt.timedelta(milliseconds=500)
+    week = dt.timedelta(days=7)
+    times = [None, first - half, first, first + half, first + week, first + week + half]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(times)], "i int, t timestamp_ntz")
+    found = rows.select("i", history.weekly_run_index(F.col("t"), first, 9)).orderBy("i").collect()
+    assert [r[1] for r in found] == [0, 0, 0, 1, 1, 2]

@@ -6,9 +6,8 @@ counted.  Lines above the limit are removed; a document left with too small a
 share of its words is rejected, as is one that fails the rules on its own text.
 
 Copies of one document also share lines, but those are content, and removing
-copies is the work of near-duplicate removal.  A line counts as repeated
-only if enough of its documents differ in their other lines: each document is
-known by the smallest hash among its other lines, which copies share.
+copies is the work of near-duplicate removal.  So near-duplicates, by the same
+SimHash groups, count as one document, however many there are.
 """
 
 from __future__ import annotations
@@ -20,16 +19,18 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from climatrail.llm.components import components
+from climatrail.llm.simhash import close_links, fingerprint
 from climatrail.llm.texts import map_texts, row_key, signed
 from climatrail.session import materialize
 
 SYMBOLS = b"#*$%&|<>"
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
-# A host's line is removed if it stands on more documents than this...
+# A host's line is removed if it stands on more documents than this, near-duplicates counted once.
 MAX_DOCUMENTS = 10
-# ...of which at least this share differ in their other lines.
-MIN_DISTINCT_SHARE = 0.25
+# Bits in which the fingerprints of near-duplicates may differ.
+DISTANCE = 3
 # A document is rejected if less than this share of its words is left.
 MIN_SHARE_LEFT = 0.3
 
@@ -68,31 +69,33 @@ def measures(text: bytes) -> dict:
         "n_symbols": len(text) - len(text.translate(None, SYMBOLS)),
         "n_dup_lines": duplicates, "n_repeat_words": repeated_words(words),
         "lines": [{"hash": h, "words": n} for h, n in per_line.items()],
-        "least": sorted(per_line)[:2],
+        "fingerprint": signed(fingerprint(text)),
     }
 
 
 def text_measures(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Word, symbol and repetition counts of each text, and its distinct lines with their words."""
+    """Word, symbol and repetition counts of each text, its distinct lines with their words, and its fingerprint."""
     def rows(texts):
         made = [measures(t) for t in texts]
         return {k: [m[k] for m in made] for k in
-                ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "lines", "least")}
+                ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "lines", "fingerprint")}
 
     return map_texts(docs, rows, "n_words long, word_chars long, n_symbols long, n_dup_lines long, "
                                  "n_repeat_words long, lines array<struct<hash: long, words: long>>, "
-                                 "least array<long>", text)
+                                 "fingerprint long", text)
 
 
-def repeated_lines(measured: DataFrame, max_documents: int = MAX_DOCUMENTS,
-                   min_distinct_share: float = MIN_DISTINCT_SHARE) -> DataFrame:
-    """(host, hash) of lines on more than ``max_documents`` differing documents of a host."""
-    other = F.when(F.col("least")[0] == F.col("line.hash"), F.get("least", F.lit(1))).otherwise(F.col("least")[0])
+def repeated_lines(measured: DataFrame, max_documents: int = MAX_DOCUMENTS, distance: int = DISTANCE) -> DataFrame:
+    """(host, hash) of lines on more than ``max_documents`` documents of a host, near-duplicates counted once."""
+    lines = measured.select("host", F.explode("lines.hash").alias("hash"), "fingerprint").distinct()
+    # Only lines on enough different fingerprints can be on enough groups of them.
+    often = lines.groupBy("host", "hash").agg(F.count("*").alias("n")).filter(F.col("n") > max_documents)
+    held = materialize(lines.join(often.drop("n"), ["host", "hash"]))
+    groups = components(close_links(held.select("fingerprint").distinct(), distance))
     return (
-        measured.select("host", "least", F.explode("lines").alias("line"))
-        .groupBy("host", F.col("line.hash").alias("hash"), other.alias("other")).agg(F.count("*").alias("n"))
-        .groupBy("host", "hash").agg(F.sum("n").alias("n"), F.count("*").alias("distinct"))
-        .filter((F.col("distinct") > max_documents) & (F.col("distinct") >= min_distinct_share * F.col("n")))
+        held.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+        .select("host", "hash", F.coalesce("component", "fingerprint").alias("group")).distinct()
+        .groupBy("host", "hash").agg(F.count("*").alias("n")).filter(F.col("n") > max_documents)
         .select("host", "hash")
     )
 
@@ -118,7 +121,7 @@ def line_quality(docs: DataFrame, host: str = "source", text: str = "text") -> D
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     left = F.col("n_words") - F.coalesce("words_removed", F.lit(0))
     return (
-        measured.drop("lines", "least").join(found, "row", "left")
+        measured.drop("lines", "fingerprint").join(found, "row", "left")
         .withColumn("words_left", left)
         .withColumn("base_failed", failed)
         .withColumn("kept", ~failed & (left >= MIN_SHARE_LEFT * F.col("n_words")))

@@ -5,52 +5,60 @@ equal length.  Time runs in slots of one block.  As in Pfair scheduling, the
 j-th block of a source with weight w may not start before slot (j - 1) / w and
 must be done by slot j / w, and each slot goes to the released block with the
 earliest deadline.  So at any time every source is less than one block away
-from its target share.
+from its target share, however many sources there are and however long it runs.
 
-Weights are whole shares of a period, after which the schedule repeats; only
-one period is worked out, by an SQL aggregate over its slots.  A source that
-has run out leaves its slots to the others, whose shares among each other stay.
+The schedule is worked out on the driver, which holds a few numbers for each
+source and each block, not for each document.  A source that has run out leaves
+its slots empty, so the shares of the others among each other stay.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from heapq import heapify, heappop, heappush
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from climatrail.llm.texts import row_key
 
 BLOCK_CHARS = 100_000
-# Slots of a period, about; each source gets at least one.
-PERIOD = 1000
-# Sources with a share of their own; all smaller ones together are one more source.
-MAX_SOURCES = 200
 # Rows whose lengths one task adds up.
 BUCKET_ROWS = 50_000
 
 
-def period_schedule(shares: Column) -> Column:
-    """For an array of whole shares: an array with (slot, source, turn), all from 0, for each slot of a period."""
-    period = F.aggregate(shares, F.lit(0), lambda a, x: a + x)
-
-    def take(state, slot):
-        released = F.filter(
-            F.transform(state["turns"], lambda turn, i: F.struct(
-                F.ceil((turn + 1) * period / F.get(shares, i)).alias("deadline"), i.alias("source"), turn.alias("turn"))),
-            lambda b: (b["turn"] < F.get(shares, b["source"]))
-            & (F.floor(b["turn"] * period / F.get(shares, b["source"])) <= slot))
-        first = F.array_min(released)
-        return F.struct(
-            F.transform(state["turns"], lambda turn, i: turn + F.when(i == first["source"], 1).otherwise(0)).alias("turns"),
-            F.array_append(state["slots"], F.struct(slot.alias("slot"), first["source"].alias("source"),
-                                                    first["turn"].alias("turn"))).alias("slots"))
+def schedule(targets: list[float], blocks: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """Slots of all blocks, source after source, and the share of each source.
 
-    start = F.struct(F.transform(shares, lambda _: F.lit(0)).alias("turns"),
-                     F.array().cast("array<struct<slot: int, source: int, turn: int>>").alias("slots"))
-    return F.aggregate(F.sequence(F.lit(0), period - 1), start, take)["slots"]
+    Targets are scaled to whole numbers, so that releases and deadlines are
+    exact and every block finds a slot between its own.
+    """
+    least = min(targets, default=1.0)
+    weights = [round(t / least * (1 << 40)) for t in targets]
+    total = sum(weights)
+    first = np.cumsum([0, *blocks])
+    slots = np.zeros(first[-1], np.int64)
+    waiting = [(0, i, 0) for i in range(len(weights))]
+    heapify(waiting)
+    released: list[tuple[int, int, int]] = []
+    slot = 0
+    for _ in range(len(slots)):
+        if not released:
+            slot = max(slot, waiting[0][0])
+        while waiting and waiting[0][0] <= slot:
+            _, i, j = heappop(waiting)
+            heappush(released, (-(-(j + 1) * total // weights[i]), i, j))
+        _, i, j = heappop(released)
+        slots[first[i] + j] = slot
+        slot += 1
+        if j + 1 < blocks[i]:
+            heappush(waiting, ((j + 1) * total // weights[i], i, j + 1))
+    return slots, np.array([w / total for w in weights])
 
 
 def mixing_order(docs: DataFrame, weights: dict[str, float] | None = None, block_chars: int = BLOCK_CHARS,
-                 period: int = PERIOD, source: str = "source", text: str = "text") -> DataFrame:
+                 source: str = "source", text: str = "text") -> DataFrame:
     """Place of every document in the mixture.
 
     Returns ``doc_id``, ``row_hash`` (tells rows with equal ids apart),
@@ -58,58 +66,46 @@ def mixing_order(docs: DataFrame, weights: dict[str, float] | None = None, block
     source before it).  Sorting by slot and start gives the mixture.
 
     ``weights`` maps sources to targets; others share what the smallest target
-    is.  Without weights a source's target follows the square root of its size.
+    is.  Weights must be above 0.  Without weights a source's target follows the square root of its size.
     A null source is the source ''.  Null and empty texts have length 0 and keep
     their place; a text longer than a block uses up the next blocks of its source.
     """
+    if weights and min(weights.values()) <= 0:
+        raise ValueError("weights must be above 0")
     rows = docs.select("doc_id", row_key(docs).alias("row_hash"),
                        F.coalesce(F.col(f"`{source}`").cast("string"), F.lit("")).alias("source"),
                        F.coalesce(F.length(F.col(f"`{text}`")), F.lit(0)).cast("long").alias("chars"))
-    sizes = rows.groupBy("source").agg(F.sum("chars").alias("chars"), F.count("*").alias("n"))
-    ranked = sizes.orderBy(F.desc("chars"), "source").limit(MAX_SOURCES)
-    target = F.sqrt(F.col("chars") + 1)
+    sizes = rows.groupBy("source").agg(F.sum("chars").alias("chars")).toArrow().sort_by("source")
+    names, chars = sizes["source"].to_pylist(), sizes["chars"].to_pylist()
     if weights:
-        table = F.create_map(*[F.lit(x) for pair in weights.items() for x in pair])
-        target = F.coalesce(F.try_element_at(table, F.col("source")), F.lit(float(min(weights.values()))))
-    named = ranked.select("source", target.cast("double").alias("target"))
-    # One row with all sources; the last one, without a name, is that of the sources beyond MAX_SOURCES.
-    plan = named.agg(F.array_sort(F.collect_list(F.struct("source", "target"))).alias("s")).select(
-        F.col("s.source").alias("names"), F.concat("s.target", F.array(F.coalesce(F.array_min("s.target"), F.lit(1.0)))).alias("t"))
-    total = F.aggregate("t", F.lit(0.0), lambda a, x: a + x)
-    plan = plan.select("names", F.transform("t", lambda x: F.greatest(
-        F.lit(1), F.round(x / total * period).cast("int"))).alias("shares"))
-    # No more sources than named ones: the last share is dropped.
-    all_named = F.lit(sizes.count() <= MAX_SOURCES)
-    plan = plan.select("names", F.when(all_named, F.slice("shares", F.lit(1), F.size("names"))).otherwise(F.col("shares")).alias("shares"))
-    slots = (
-        plan.filter(F.size("shares") > 0).select("names", "shares", F.explode(period_schedule(F.col("shares"))).alias("at"))
-        .select(F.get("names", F.col("at.source")).alias("name"), F.get("shares", F.col("at.source")).alias("blocks"),
-                F.aggregate("shares", F.lit(0), lambda a, x: a + x).alias("period"), "at.slot", "at.turn")
-    )
+        others = min(weights.values())
+        targets = [float(weights.get(n, others)) for n in names]
+    else:
+        targets = [(c + 1) ** 0.5 for c in chars]
+    blocks = [c // block_chars + 1 for c in chars]
+    slots, shares = schedule(targets, blocks)
+    of = np.repeat(np.arange(len(names)), blocks)
+    turns = docs.sparkSession.createDataFrame(pa.table({
+        "_source": pa.array(names, pa.string()).take(pa.array(of)), "share": pa.array(shares[of], pa.float64()),
+        "_block": pa.array(np.arange(len(of)) - np.repeat(np.cumsum([0, *blocks])[:-1], blocks), pa.int64()),
+        "slot": pa.array(slots)}))
     bucketed = (
-        rows.join(F.broadcast(named.select("source", F.col("source").alias("name"))), "source", "left")
-        .join(F.broadcast(rows.agg(F.ceil(F.count("*") / BUCKET_ROWS).alias("buckets"))))
+        rows.join(F.broadcast(rows.agg(F.ceil(F.count("*") / BUCKET_ROWS).alias("buckets"))))
         .withColumn("bucket", F.pmod("row_hash", F.greatest("buckets", F.lit(1))))
     )
-    own = Window.partitionBy("name", "bucket").orderBy("row_hash", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
-    earlier = Window.partitionBy("name").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (bucketed.groupBy("name", "bucket").agg(F.sum("chars").alias("chars"))
-               .select(F.col("name").alias("_name"), F.col("bucket").alias("_bucket"),
-                       F.coalesce(F.sum("chars").over(earlier), F.lit(0)).alias("offset")))
+    own = Window.partitionBy("source", "bucket").orderBy("row_hash", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (bucketed.groupBy("source", "bucket").agg(F.sum("chars").alias("chars"))
+               .select("source", "bucket", F.coalesce(F.sum("chars").over(earlier), F.lit(0)).alias("offset")))
     placed = (
         bucketed.withColumn("within", F.coalesce(F.sum("chars").over(own), F.lit(0)))
-        .join(offsets, F.col("name").eqNullSafe(F.col("_name")) & (F.col("bucket") == F.col("_bucket")))
-        .select("doc_id", "row_hash", "source", "name", (F.col("offset") + F.col("within")).alias("start"))
+        .join(offsets, ["source", "bucket"])
+        .select("doc_id", "row_hash", "source", (F.col("offset") + F.col("within")).alias("start"))
         .withColumn("block", F.floor(F.col("start") / block_chars))
     )
-    turns = F.broadcast(slots.select(F.col("name").alias("_name"), "blocks", "period", F.col("slot").alias("_slot"), "turn"))
-    shares = F.broadcast(slots.select(F.col("name").alias("_n"), F.col("blocks").alias("_blocks")).distinct())
     return (
-        placed.join(shares, F.col("name").eqNullSafe(F.col("_n")))
-        .withColumn("_turn", F.pmod(F.col("block"), F.col("_blocks")))
-        .join(turns, F.col("name").eqNullSafe(F.col("_name")) & (F.col("_turn") == F.col("turn")))
-        .select("doc_id", "row_hash", "source", (F.col("blocks") / F.col("period")).alias("share"), "block",
-                (F.floor(F.col("block") / F.col("blocks")) * F.col("period") + F.col("_slot")).alias("slot"), "start")
+        placed.join(turns, (F.col("source") == F.col("_source")) & (F.col("block") == F.col("_block")))
+        .select("doc_id", "row_hash", "source", "share", "block", "slot", "start")
     )
 
 

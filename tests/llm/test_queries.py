@@ -157,3 +157,8 @@ def test_mixture_stays_within_a_block_of_its_targets(spark, folder, documents):
     assert all(r.n == 1 for r in rows)
     # Before slot t a source has had its blocks up to this one: within one block of t times its share.
     assert all(-1 < r.block - r.slot * r.share < 1 for r in rows)
+    # The shares are the exact targets: sources weigh as the square root of their size.
+    sizes = spark.read.parquet(f"{folder}/documents.parquet").groupBy(F.coalesce("source", F.lit("")).alias("source")).agg(
+        F.sum(F.coalesce(F.length("text"), F.lit(0))).alias("chars")).collect()
+    targets = {r.source: (r.chars + 1) ** 0.5 for r in sizes}
+    assert all(r.share == pytest.approx(targets[r.source] / sum(targets.values()), rel=1e-9) for r in rows)

@@ -11,6 +11,10 @@ reach the threshold.  All passages of a text are tested at once, in arrays.
 Whatever passes is verified: the passage must hold enough of the word pairs of
 the item's question, and of its answer.
 
+Short items share most of their words with common phrases, so they count only
+where all their words follow each other.  In scripts written without spaces
+every character is a word.
+
 The index is built for a bounded number of items at a time and sent to every
 task; a larger benchmark is searched in several passes over the documents.
 """
@@ -37,16 +41,35 @@ SHARD_ITEMS = 5000
 BLOCK_ITEMS = 8
 # Share of the threshold that the terms whose postings are never read may reach.
 SKIPPED = 0.4
-# Items without this many words are too short to tell from common phrases.
+# Items of fewer words must stand in the text word for word; a character of a script without spaces is half a word.
 LEAST_WORDS = 8
 K1, B = 1.2, 0.75
-SENTENCE_END = re.compile(rb"[.?!\n]+\s+")
+SENTENCE_END = re.compile(rb"[.?!\n]+\s+|(?:\xE3\x80\x82|\xEF\xBC[\x81\x9F])(?!\Z)")
+# Thai, Lao, Tibetan, Burmese, Khmer, Japanese and Chinese characters.
+UNSPACED = re.compile("[\u0E00-\u109F\u1780-\u17FF\u3005-\u3007\u3040-\u30FA\u30FC-\u30FF\u3400-\u4DBF\u4E00-\u9FFF"
+                      "\uF900-\uFAFF\uFF66-\uFF9F\U00020000-\U0003FFFF]")
+# Their punctuation, and the wide forms of ASCII punctuation.
+WIDE_MARKS = re.compile("[\u3000-\u3004\u3008-\u303F\u30FB\uFF01-\uFF0F\uFF1A-\uFF20\uFF3B-\uFF40\uFF5B-\uFF65]")
+# First bytes of all these characters.
+MAYBE_UNSPACED = re.compile(rb"[\xE0\xE1\xE3-\xE9\xEF\xF0]")
+
+
+def item_words(text: bytes) -> list[bytes]:
+    """Lower-case words; characters of scripts without spaces are words of their own."""
+    if MAYBE_UNSPACED.search(text):
+        text = UNSPACED.sub(r" \g<0> ", WIDE_MARKS.sub(" ", text.decode())).encode()
+    return alnum_words(text)
+
+
+def is_short(words: list[bytes]) -> bool:
+    unspaced = sum(len(w) > 2 and UNSPACED.fullmatch(w.decode()) is not None for w in words)
+    return len(words) - unspaced / 2 < LEAST_WORDS
 
 
 def question_and_answer(text: bytes) -> tuple[list[bytes], list[bytes]]:
     """An item's last sentence is its answer; without one of two words or more, the last third of its words."""
     *question, answer = SENTENCE_END.split(text.strip())
-    q, a = alnum_words(b" ".join(question)), alnum_words(answer)
+    q, a = item_words(b" ".join(question)), item_words(answer)
     if len(q) < 2 or len(a) < 2:
         words = q + a
         cut = len(words) - max(2, len(words) // 3)
@@ -79,6 +102,27 @@ class Postings:
         return found
 
 
+class ShortItems:
+    """Items found only where all their words follow each other, each looked up by its rarest word."""
+
+    def __init__(self, items: list[tuple[int, list[bytes]]]):
+        frequency = Counter(w for _, own in items for w in set(own))
+        self.by_word: dict[bytes, list[tuple[int, int, int, list[bytes]]]] = {}
+        for k, (i, own) in enumerate(items):
+            at = min(range(len(own)), key=lambda n: (frequency[own[n]], -len(own[n])))
+            self.by_word.setdefault(own[at], []).append((k, i, at, own))
+
+    def search(self, words: list[bytes]) -> list[dict]:
+        """Items in a text, each with its first place."""
+        found: dict[int, dict] = {}
+        for place in [n for n, w in enumerate(words) if w in self.by_word] if self.by_word else []:
+            for k, i, at, own in self.by_word[words[place]]:
+                start = place - at
+                if k not in found and start >= 0 and words[start : start + len(own)] == own:
+                    found[k] = {"item_id": i, "start": start, "score": 1.0, "question_overlap": 1.0, "answer_overlap": 1.0}
+        return list(found.values())
+
+
 class ItemIndex:
     """Inverted index of test items with block maxima.
 
@@ -91,7 +135,7 @@ class ItemIndex:
                  threshold: float):
         self.ids = [i for i, _ in items]
         self.threshold = threshold
-        words = [alnum_words(t) for _, t in items]
+        words = [item_words(t) for _, t in items]
         self.parts = [tuple(map(pairs, question_and_answer(t))) for _, t in items]
         self.stride = max(map(len, words))
         self.weights = []
@@ -157,27 +201,34 @@ class ItemIndex:
 
 
 def item_indexes(items: DataFrame, threshold: float, shard_items: int = SHARD_ITEMS):
-    """Indexes of at most ``shard_items`` items each, one at a time; term statistics are those of all items.
+    """Indexes of at most ``shard_items`` items each, one at a time: one of long items, or None, and one of short ones.
 
-    Null texts and items of under LEAST_WORDS words are left out; repeated rows count once.
+    Term statistics are those of all long items.  Texts without words are left out; repeated rows count once.
     """
-    usable = F.size(F.filter(F.split(F.lower("text"), "[^a-z0-9\\x80-\\x{10FFFF}]+"), lambda w: w != "")) >= LEAST_WORDS
-    items = items.select(F.col("item_id").cast("long"), F.col("text")).filter(usable).distinct()
-    n = items.count()
-    shards = -(-n // shard_items)
+    items = items.select(F.col("item_id").cast("long"), F.col("text")).filter("text IS NOT NULL").distinct()
+    shards = -(-items.count() // shard_items)
     frequency: Counter = Counter()
-    length = 0
+    n = length = 0
     shard = F.pmod(F.xxhash64("item_id", "text"), F.lit(max(1, shards)))
     for k in range(shards):
         for r in items.filter(shard == k).toLocalIterator():
-            words = alnum_words(r.text.encode())
-            frequency.update(set(words))
-            length += len(words)
+            words = item_words(r.text.encode())
+            if not is_short(words):
+                frequency.update(set(words))
+                length += len(words)
+                n += 1
     for k in range(shards):
         own = sorted(((r.item_id, r.text.encode()) for r in items.filter(shard == k).collect()),
                      key=lambda r: (r[0] is None, r[0] or 0, r[1]))
-        if own:
-            yield ItemIndex(own, frequency, n, length / n, threshold)
+        long, short = [], []
+        for i, text in own:
+            words = item_words(text)
+            if not is_short(words):
+                long.append((i, text))
+            elif words:
+                short.append((i, words))
+        if long or short:
+            yield ItemIndex(long, frequency, n, length / n, threshold) if long else None, ShortItems(short)
 
 
 def contaminated(docs: DataFrame, items: DataFrame, threshold: float = THRESHOLD, overlap: float = OVERLAP,
@@ -193,9 +244,9 @@ def contaminated(docs: DataFrame, items: DataFrame, threshold: float = THRESHOLD
     kind = ("array<struct<item_id: long, start: long, score: double, question_overlap: double, "
             "answer_overlap: double>>")
     found = None
-    for index in item_indexes(items, threshold, shard_items):
-        def rows(texts, index=index):
-            return {"hits": [index.search(alnum_words(t), overlap) for t in texts]}
+    for index, short in item_indexes(items, threshold, shard_items):
+        def rows(texts, index=index, short=short):
+            return {"hits": [short.search(w) + (index.search(w, overlap) if index else []) for w in map(item_words, texts)]}
 
         part = map_texts(keyed, rows, f"hits {kind}").select("doc_id", "row_hash", F.inline("hits"))
         found = part if found is None else found.unionByName(part)

@@ -28,6 +28,8 @@ from climatrail.session import materialize, work_dir
 END = "\r\n"
 # Records of one file: what a task holds when it reads the file back.
 FILE_RECORDS = 1000
+# Capture time of pages whose own is not known.
+CAPTURED_AT = "2025-01-01T00:00:00Z"
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
 
@@ -45,18 +47,34 @@ def _header(*fields: tuple[str, Column | str]) -> Column:
                       (F.lit(f"{name}: "), value if isinstance(value, Column) else F.lit(value), F.lit(END))])
 
 
-def write_archive(pages: DataFrame, path: str, least_bytes: int = 0, captured_at: str = "2025-01-01T00:00:00Z") -> None:
+def utc_text(time: Column) -> Column:
+    """A time in UTC to the microsecond, whatever the session's time zone; sorts as the time does."""
+    micros = F.unix_micros(time.cast("timestamp"))
+    part = F.pmod(micros, F.lit(1_000_000))
+    seconds = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=(micros - part) / 1_000_000)
+    return F.concat(F.translate(seconds.cast("string"), " ", "T"), F.lit("."),
+                    F.lpad(part.cast("string"), 6, "0"), F.lit("Z"))
+
+
+def write_archive(pages: DataFrame, path: str, least_bytes: int = 0, captured_at: str | None = None) -> None:
     """Write a record for each row of ``pages`` (page_id, url, html) into gzip-compressed WARC files.
 
-    Of captures with equal payloads of at least ``least_bytes`` bytes, the one
-    with the smallest id is a response and the others revisit it.  A null page
+    ``captured_at`` names the column of capture times; without it, or where it
+    is null, CAPTURED_AT stands in.  Of captures with equal payloads of at least
+    ``least_bytes`` bytes, the earliest, by smallest id on a tie, is a response
+    and the others revisit it.  A null page
     is an empty payload; a null id is written as empty and comes last in such a
     group.  Rows that repeat the response's id as well are responses too.
     """
-    rows = pages.select("page_id", F.coalesce("url", F.lit("")).alias("url"), F.coalesce("html", F.lit("")).alias("html"))
+    time = F.lit(CAPTURED_AT)
+    if captured_at is not None:
+        time = utc_text(F.coalesce(F.col(f"`{captured_at}`").cast("timestamp"), time.cast("timestamp")))
+    rows = pages.select("page_id", F.coalesce("url", F.lit("")).alias("url"), F.coalesce("html", F.lit("")).alias("html"),
+                        time.alias("time"))
     rows = rows.withColumn("digest", base32_sha1(F.col("html").cast("binary"))).withColumn("size", F.octet_length("html"))
     repeated = (rows.filter(F.col("size") >= least_bytes).groupBy("digest")
-                .agg(F.min("page_id").alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n"))
+                .agg(F.min(F.struct(F.col("page_id").isNull(), "time", "page_id"))["page_id"].alias("first"),
+                     F.count("*").alias("n")).filter("n > 1").drop("n"))
     revisit = F.col("first").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("first"))
     http = F.concat(F.lit(f"HTTP/1.1 200 OK{END}"), _header(
         ("Content-Type", "text/html; charset=utf-8"), ("Content-Length", F.col("size").cast("string"))), F.lit(END))
@@ -65,7 +83,7 @@ def write_archive(pages: DataFrame, path: str, least_bytes: int = 0, captured_at
     record = F.concat(
         F.lit(f"WARC/1.1{END}"),
         _header(("WARC-Type", F.when(revisit, "revisit").otherwise("response")), ("WARC-Record-ID", identity("page_id")),
-                ("WARC-Date", captured_at), ("WARC-Target-URI", F.regexp_replace("url", "[\\r\\n]", "%0A")),
+                ("WARC-Date", F.col("time")), ("WARC-Target-URI", F.regexp_replace("url", "[\\r\\n]", "%0A")),
                 ("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "digest"))),
         F.when(revisit, _header(("WARC-Refers-To", identity("first")), (
             "WARC-Profile", "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"))).otherwise(""),
@@ -201,12 +219,12 @@ def capture_index(spark: SparkSession, path: str) -> DataFrame:
     return index.repartitionByRange("url_key", "captured_at", "page_id", "offset").mapInArrow(merge, ENTRY)
 
 
-def archive_captures(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
+def archive_captures(pages: DataFrame, least_bytes: int = 0, captured_at: str | None = None) -> DataFrame:
     """Write ``pages`` to archives in the shared working folder and return the index read back from them.
 
-    An empty table gives no records and an empty index.
+    ``captured_at`` names the column of capture times, if there is one.  An empty table gives no records and an empty index.
     """
     spark = pages.sparkSession
     path = work_dir(spark, "warc")
-    write_archive(pages, path, least_bytes)
+    write_archive(pages, path, least_bytes, captured_at)
     return capture_index(spark, path)

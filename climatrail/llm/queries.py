@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from climatrail.llm import decontamination, language_model, licenses, line_quality, mixing, personal_data, repeats, simhash, toxicity, warc
+from climatrail.llm import (decontamination, language_model, licenses, line_quality, mixing, personal_data, repeats, sharding,
+                            simhash, toxicity, warc)
+from climatrail.session import work_dir
 
 
 def read(spark: SparkSession, sf_dir: str, table: str) -> DataFrame:
@@ -91,3 +93,10 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What every document loses when passages of 100 bytes that stand earlier are removed."""
     return repeats.without_repeats(read(spark, sf_dir, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
+def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Shard of every document and its slot there, in 24 shards of near-equal bytes."""
+    found = sharding.shard_documents(read(spark, sf_dir, "documents"), work_dir(spark, "slot-map"), shards=24)
+    return found.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("place").alias("slot"),
+                        F.lit(None).cast("int").alias("grown_shard"), F.col("slot").alias("virtual_slot"))

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from climatrail.llm import (decontamination, language_model, licenses, line_quality, mixing, personal_data, repeats, sharding,
-                            simhash, toxicity, warc)
+from climatrail.llm import (alignment, decontamination, language_model, licenses, line_quality, mixing, personal_data, repeats,
+                            sharding, simhash, toxicity, warc)
 from climatrail.session import work_dir
 
 
@@ -100,3 +103,10 @@ def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     found = sharding.shard_documents(read(spark, sf_dir, "documents"), work_dir(spark, "slot-map"), shards=24)
     return found.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("place").alias("slot"),
                         F.lit(None).cast("int").alias("grown_shard"), F.col("slot").alias("virtual_slot"))
+
+
+def tokenizer_alignment(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two public vocabularies align on every document; their folder defaults to TOKENIZER_DIR."""
+    folder = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"])
+    return alignment.align_tokenizers(read(spark, sf_dir, "documents"), (folder / "byte_bpe_50k.json").read_bytes(),
+                                      (folder / "piece_bpe_32k.model").read_bytes())

@@ -64,7 +64,7 @@ class Side:
 
     def __init__(self, encode, tokens: list[bytes]):
         self.encode, self.tokens = encode, tokens
-        self.length = np.array([len(t) for t in tokens])
+        self.lengths = np.array([len(t) for t in tokens])
         self.marked = np.array([t.startswith(b" ") for t in tokens])
 
 
@@ -90,26 +90,28 @@ def stretches(text: str, most: int = STRETCH) -> list[str]:
     return [*parts, text[start:]]
 
 
-def align(a: list[int], b: list[int], left: list[int], right: list[int]) -> tuple[bytes, int, np.ndarray]:
-    """Groups of a window as text, their number, and its links; ``left`` and ``right`` are the tokens' lengths."""
-    groups, links = [], []
-    i = j = begin_a = begin_b = 0
-    end_a, end_b = left[0], right[0]
-    while True:
-        links.append(a[i] << ID_BITS | b[j])
-        if end_a == end_b:
-            groups.append(",".join(map(str, a[begin_a : i + 1])) + "|" + ",".join(map(str, b[begin_b : j + 1])))
-            i, j = i + 1, j + 1
-            if i == len(a):
-                return ";".join(groups).encode(), len(groups), np.array(links)
-            begin_a, begin_b = i, j
-            end_a, end_b = end_a + left[i], end_b + right[j]
-        elif end_a < end_b:
-            i += 1
-            end_a += left[i]
-        else:
-            j += 1
-            end_b += right[j]
+def align(windows: list[tuple[bytes, bytes]], left: Side, right: Side) -> list[tuple[bytes, bytes]]:
+    """Groups of each window as text, and its links as packed numbers.
+
+    A window is given by the packed ids of both sides.  All of them are laid end to end, so each step is one pass over arrays.
+    """
+    a, b = (np.frombuffer(b"".join([w[k] for w in windows]), np.uint32).astype(np.int64) for k in (0, 1))
+    starts_a, starts_b = (np.cumsum([0] + [len(w[k]) // 4 for w in windows]) for k in (0, 1))
+    ends_a, ends_b = np.cumsum(left.lengths[a]), np.cumsum(right.lengths[b])
+    # Between two neighbouring ends of any token lies one link; a group ends where both sides do.
+    ends = np.union1d(ends_a, ends_b)
+    links = a[np.searchsorted(ends_a, ends)] << ID_BITS | b[np.searchsorted(ends_b, ends)]
+    first = [0, *(8 * np.searchsorted(ends, ends_a[starts_a[1:] - 1], "right")).tolist()]
+    shared = np.intersect1d(ends_a, ends_b, assume_unique=True)
+    group_a, group_b = np.searchsorted(shared, ends_a), np.searchsorted(shared, ends_b)
+    # The ids as written, each with what follows it: "," within a side, "|" between the sides, ";" after a group.
+    written = np.concatenate([a + np.where(shared[group_a] == ends_a, 1 << ID_BITS, 0),
+                              b + np.where(shared[group_b] == ends_b, 2 << ID_BITS, 0)])
+    order = np.argsort(np.concatenate([2 * group_a, 2 * group_b + 1]), kind="stable")
+    kinds, at = np.unique(written[order], return_inverse=True)
+    names = [b"%d%c" % (x & ((1 << ID_BITS) - 1), b",|;"[x >> ID_BITS]) for x in kinds.tolist()]
+    text, edges, links = [names[i] for i in at.tolist()], (starts_a + starts_b).tolist(), links.tobytes()
+    return [(b"".join(text[i:j])[:-1], links[k:m]) for i, j, k, m in zip(edges, edges[1:], first, first[1:])]
 
 
 class Document:
@@ -159,42 +161,39 @@ class Aligner:
             return
         # One run of ids: every part begins with a space, so parts are cut from each other like words.
         a, b = (np.concatenate([r[k] for r in read]) for k in (1, 2))
-        ends_a, ends_b = np.cumsum(self.a.length[a]), np.cumsum(self.b.length[b])
+        ends_a, ends_b = np.cumsum(self.a.lengths[a]), np.cumsum(self.b.lengths[b])
         next_a, next_b = (np.flatnonzero(side.marked[ids][1:]) for side, ids in ((self.a, a), (self.b, b)))
         _, in_a, in_b = np.intersect1d(ends_a[next_a], ends_b[next_b], assume_unique=True, return_indices=True)
         cuts_a, cuts_b = (np.concatenate([[0], n[k] + 1, [len(ids)]]) for n, k, ids in ((next_a, in_a, a), (next_b, in_b, b)))
-        windows = self._windows(a, b, cuts_a.tolist(), cuts_b.tolist())
-
-        first = np.searchsorted(cuts_a, np.cumsum([0] + [len(r[1]) for r in read])).tolist()
-        n_links = np.fromiter((len(w[2]) for w in windows), np.int64, len(windows))
-        owner = np.repeat(np.arange(len(read)), np.diff(first))
-        held = np.repeat(owner, n_links) << (2 * ID_BITS) | np.concatenate([w[2] for w in windows])
+        groups, links = zip(*self._windows(a, b, cuts_a.tolist(), cuts_b.tolist()))
+
+        starts_a, starts_b = (np.cumsum([0] + [len(r[k]) for r in read]) for k in (1, 2))
+        first = np.searchsorted(cuts_a, starts_a).tolist()
+        ends = np.intersect1d(ends_a, ends_b, assume_unique=True)
+        n_groups = np.diff(np.searchsorted(ends, np.concatenate([[0], ends_a])[starts_a], "right"))
+        # Each link but a group's first begins one more token.
+        n_links = np.diff(starts_a) + np.diff(starts_b) - n_groups
+        held = np.repeat(np.arange(len(read)), n_links) << (2 * ID_BITS) | np.frombuffer(b"".join(links), np.int64)
         held, times = np.unique(held, return_counts=True)
         edges = np.searchsorted(held, np.arange(len(read) + 1) << (2 * ID_BITS)).tolist()
         numbers = held & ((1 << 2 * ID_BITS) - 1)
         for k, (i, own_a, own_b) in enumerate(read):
-            d, own = made[i], windows[first[k] : first[k + 1]]
+            d = made[i]
             if d.n_a:
                 d.digest.update(b";")
-            d.digest.update(b";".join([w[0] for w in own]))
+            d.digest.update(b";".join(groups[first[k] : first[k + 1]]))
             d.n_a, d.n_b = d.n_a + len(own_a), d.n_b + len(own_b)
-            d.n_groups += sum([w[1] for w in own])
+            d.n_groups, d.n_links = d.n_groups + int(n_groups[k]), d.n_links + int(n_links[k])
             d.links.append((numbers[edges[k] : edges[k + 1]], times[edges[k] : edges[k + 1]]))
-            d.n_links += int(d.links[-1][1].sum())
 
-    def _windows(self, a: np.ndarray, b: np.ndarray, cuts_a: list[int], cuts_b: list[int]) -> list[tuple]:
-        known, out = self.known, []
+    def _windows(self, a: np.ndarray, b: np.ndarray, cuts_a: list[int], cuts_b: list[int]) -> list[tuple[bytes, bytes]]:
         raw_a, raw_b = a.astype(np.uint32).tobytes(), b.astype(np.uint32).tobytes()
-        for i, i2, j, j2 in zip(cuts_a, cuts_a[1:], cuts_b, cuts_b[1:]):
-            key = raw_a[4 * i : 4 * i2], raw_b[4 * j : 4 * j2]
-            found = known.get(key)
-            if found is None:
-                if len(known) >= REMEMBERED:
-                    known.clear()
-                found = known[key] = align(a[i:i2].tolist(), b[j:j2].tolist(), self.a.length[a[i:i2]].tolist(),
-                                           self.b.length[b[j:j2]].tolist())
-            out.append(found)
-        return out
+        keys = [(raw_a[4 * i : 4 * i2], raw_b[4 * j : 4 * j2]) for i, i2, j, j2 in zip(cuts_a, cuts_a[1:], cuts_b, cuts_b[1:])]
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        if new := list({k for k in keys if k not in self.known}):
+            self.known.update(zip(new, align(new, self.a, self.b)))
+        return [self.known[k] for k in keys]
 
 
 def squeeze(x: np.ndarray) -> bytes:

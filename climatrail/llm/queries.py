@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from climatrail.llm import (alignment, decontamination, language_model, licenses, line_quality, mixing, personal_data, repeats,
+from climatrail.llm import (alignment, collocations, decontamination, language_model, licenses, line_quality, mixing, personal_data, repeats,
                             sharding, simhash, toxicity, warc)
 from climatrail.session import work_dir
 
@@ -110,3 +110,8 @@ def tokenizer_alignment(spark: SparkSession, sf_dir: str, tokenizer_dir: str | N
     folder = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"])
     return alignment.align_tokenizers(read(spark, sf_dir, "documents"), (folder / "byte_bpe_50k.json").read_bytes(),
                                       (folder / "piece_bpe_32k.model").read_bytes())
+
+
+def phrase_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 2,000 best collocations of two or three words in each language of the documents."""
+    return collocations.collocations(read(spark, sf_dir, "documents"))

@@ -15,6 +15,7 @@ needless count, never a result.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,9 @@ COVERED_PERCENT = 50
 CUT = bytes(46 if c in b".,;:!?\n\v\f\r" else 32 if c == 9 else c + 32 if 65 <= c <= 90 else c for c in range(256))
 STRETCH = 4 << 20
 # Words that a task gathers before it counts, and distinct ones that it remembers.
-GATHERED, REMEMBERED = 4_000_000, 1_000_000
+GATHERED, REMEMBERED = 2_000_000, 1_000_000
+# Phrases tested, and sent on, at a time.
+TESTED, SENT = 200_000, 50_000
 BITS = 25
 WORDS = ("w1", "w2", "w3")
 
@@ -66,18 +69,21 @@ class Vocabulary(dict):
         hashes = np.array([xxhash.xxh64_intdigest(w, 42) for w in self] if wanted else [], np.uint64)
         ids = np.concatenate(self.gathered)
         for start in range(0, len(ids), GATHERED):
-            part = ids[start : start + GATHERED + size - 1]
-            own = [part[k : len(part) - size + 1 + k] for k in range(size)]
-            whole = np.logical_and.reduce([x > 0 for x in own])
-            own = [x[whole].astype(np.int64) for x in own]
-            if wanted:
-                keep = wanted([hashes[x] for x in own])
-                own = [x[keep] for x in own]
-            key = own[0]
-            for x in own[1:]:
-                key = (np.unique(key, return_inverse=True)[1] if x is not own[1] else key) << 32 | x
-            _, first, n = np.unique(key, return_index=True, return_counts=True)
-            yield [words.take(pa.array(x[first])) for x in own], n
+            # A part holds fewer than 2**21 different words, so three of them make one key.
+            known, part = np.unique(ids[start : start + GATHERED + size - 1], return_inverse=True)
+            last, keys = len(part) - size + 1, []
+            for at in range(0, last, TESTED):
+                own = [part[at + k : min(at + TESTED, last) + k] for k in range(size)]
+                keep = np.logical_and.reduce([known[x] > 0 for x in own])
+                if wanted:
+                    keep &= wanted([hashes[known[x]] for x in own])
+                keys.append(reduce(lambda key, x: key << 21 | x, own)[keep])
+            key = np.sort(np.concatenate(keys)) if keys else np.zeros(0, np.int64)
+            first = np.flatnonzero(np.diff(key, prepend=-1))
+            key, n = key[first], np.diff(first, append=len(key))
+            for at in range(0, len(key), SENT):
+                some = key[at : at + SENT]
+                yield [words.take(pa.array(known[some >> 21 * k & (1 << 21) - 1])) for k in reversed(range(size))], n[at : at + SENT]
 
 
 def phrase_counts(docs: DataFrame, size: int, wanted=None) -> DataFrame:

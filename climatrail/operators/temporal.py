@@ -110,3 +110,31 @@ def attach_versions(
         & (events[ts_col] < seg["seg_to"])
     )
     return events.join(seg, cond, "inner").drop("_seg_mac", "seg_from", "seg_to")
+
+
+def changed_intervals(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Periods in which events of a device attach to other versions than before.
+
+    ``before`` and ``after`` are two states of :func:`version_segments`.  A pair
+    of versions holds in one interval at most, so the difference lies between
+    the two starts and between the two ends; a pair that only one state knows
+    differs throughout.  Returns device_mac_addr, changed_from and changed_to (NULL = open).
+    """
+    key = ["device_mac_addr", "device_sk", "site_sk"]
+    far = ntz_literal(dt.datetime(9999, 12, 31))
+
+    def state(df: DataFrame, name: str) -> DataFrame:
+        return df.select(*key, F.struct("seg_from", F.coalesce("seg_to", far).alias("seg_to")).alias(name))
+
+    both = state(before, "a").join(state(after, "b"), key, "full_outer")
+    a, b = F.col("a"), F.col("b")
+    between = [F.struct(F.least(a[c], b[c]).alias("changed_from"), F.greatest(a[c], b[c]).alias("changed_to"))
+               for c in ("seg_from", "seg_to")]
+    only = F.coalesce("a", "b")
+    alone = F.array(F.struct(only["seg_from"].alias("changed_from"), only["seg_to"].alias("changed_to")))
+    return (
+        both.select("device_mac_addr", F.explode(F.when(a.isNull() | b.isNull(), alone).otherwise(F.array(*between))).alias("p"))
+        .select("device_mac_addr", "p.*")
+        .where("changed_from < changed_to")
+        .withColumn("changed_to", F.when(F.col("changed_to") < far, F.col("changed_to")))
+    )

@@ -7,18 +7,20 @@ rows) is returned as a DataFrame.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from climatrail.functions.casts import ntz_literal, to_timestamp_ntz
 from climatrail.operators.ingest import extract_after, high_watermark, missing_rows
 from climatrail.operators.history import change_mark
-from climatrail.plans import jobs
+from climatrail.plans import jobs, publish
 from climatrail.plans.raw_layer import RAW_TABLES, RawLayer, ingest_daily
 from climatrail.plans.warehouse import Warehouse
 from climatrail.session import work_dir
-from climatrail.sources.schemas import MARK_COLUMNS
+from climatrail.sources.schemas import CONFORMITY_RULES, MARK_COLUMNS
 from climatrail.sources.tables import read_landed
 
 SOURCE_TABLES = ("site_changes", "device_changes", "sensor_data_arrivals", "heartbeat_arrivals")
@@ -140,6 +142,24 @@ def daily_end_to_end_refresh(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def publish_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """First full build from the cleaned landing and the latest rules file, each layer's tables readable by name."""
+    editions = spark.read.parquet(f"{folder}/rule_editions.parquet")
+    latest = editions.agg(F.max("edition_at").alias("edition_at"))
+    rules = editions.join(latest, "edition_at", "left_semi").select(*CONFORMITY_RULES.fieldNames())
+    landed = {n: f"{folder}/{n.replace('raw_', 'clean_')}.parquet" for n in RAW_TABLES}
+    return publish.publish_warehouse(spark, landed, rules, work_dir(spark, "published"))
+
+
+def repair_facts_after_moves(spark: SparkSession, folder: str, run_at: dt.datetime = dt.datetime(2025, 3, 9, 1)) -> DataFrame:
+    """The reading fact as the dimension run at ``run_at`` left it, repaired after the changes that came later."""
+    known = {n: (c := read_landed(spark, folder, n)).where(to_timestamp_ntz(c["updated_at"]) <= ntz_literal(run_at))
+             for n in ("site_changes", "device_changes")}
+    out = jobs.FactStore(spark, work_dir(spark, "repaired"))
+    jobs.build_reading_fact(Warehouse(spark, folder, tables=known), out)
+    return jobs.repair_reading_fact(Warehouse(spark, folder), out)
+
+
 def backfill_daily_facts(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild the reading fact day by day; equal to the full build."""
     root = work_dir(spark, "backfill")

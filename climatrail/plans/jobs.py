@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from climatrail.operators import compliance, facts, history, quality, staging
+from climatrail.operators.temporal import attach_versions, changed_intervals
 from climatrail.plans import checks
 from climatrail.plans.warehouse import Warehouse
 from climatrail.sources.store import TableStore, overwrite_partitions
@@ -128,7 +129,8 @@ def build_dimensions(w: Warehouse, dims: DimensionStore) -> DataFrame:
     devices = _Branch(steps)
     devices.ok = sites.ok
     devices.run("stg_devices", lambda: w.stg_devices, checks.STAGING["stg_devices"])
-    devices.run("int_devices", lambda: w.int_devices, checks.DIMENSIONS["int_devices"])
+    devices.run("int_devices", lambda: dims.write("int_devices", w.int_devices),
+                checks.DIMENSIONS["int_devices"])
     dev_hist = devices.run(
         "snapshot_devices",
         lambda: dims.write(
@@ -150,7 +152,8 @@ def build_dimensions(w: Warehouse, dims: DimensionStore) -> DataFrame:
     rules = _Branch(steps)
     rules.ok = sites.ok
     rules.run("stg_conformity_rules", lambda: w.stg_conformity_rules, checks.STAGING["stg_conformity_rules"])
-    rules.run("int_conformity_rules", lambda: w.int_conformity_rules, checks.DIMENSIONS["int_conformity_rules"])
+    rules.run("int_conformity_rules", lambda: dims.write("int_conformity_rules", w.int_conformity_rules),
+              checks.DIMENSIONS["int_conformity_rules"])
     rule_hist = rules.run(
         "snapshot_rules",
         lambda: dims.write(
@@ -195,6 +198,11 @@ class FactStore:
         """Replace the day partitions present in ``df``."""
         overwrite_partitions(df, self.path(name), self.PARTITION)
 
+    def clear_day(self, name: str, day: dt.date, like: DataFrame) -> None:
+        """Leave a day without rows, which a write of the days present can't do."""
+        none = like.drop(self.PARTITION).limit(0)
+        none.write.mode("overwrite").parquet(f"{self.path(name)}/{self.PARTITION}={day.isoformat()}")
+
     def refreshed(self, load_id: str) -> bool:
         """Whether the days of a landed load have been refreshed."""
         return self.store.path_exists(f"{self.root}/_refreshed/{load_id}")
@@ -294,6 +302,64 @@ def backfill_daily_reading(w: Warehouse, out: FactStore, staging_root: str) -> D
     return out.read("fct_daily_sensor_reading", like)
 
 
+# -- repair after late dimension changes ------------------------------------------------
+READING_FACT = "fct_daily_sensor_reading"
+# The version segments that the stored readings are attached by.
+ATTACHED = "reading_segments"
+
+
+def build_reading_fact(w: Warehouse, out: FactStore) -> None:
+    """Store the reading fact, and with it the version segments it was attached by."""
+    segments = materialize(w.segments)
+    out.rebuild(READING_FACT, w.fct_daily_sensor_reading())
+    out.store.replace(ATTACHED, segments)
+
+
+def repair_reading_fact(w: Warehouse, out: FactStore) -> DataFrame:
+    """Rebuild the stored days that changes of sites and devices have made wrong.
+
+    The segments the fact was built with are compared with today's: only events
+    of the devices and periods that differ can attach elsewhere, so only their
+    days are rolled up again, and only days whose result differs are written.
+    The new segments are recorded last; after a stop the next run repairs again
+    what is left.
+
+    Returns for each day with facts before or after: ``event_day_sk``, ``rows_before``,
+    ``rows_after``, ``readings_before``, ``readings_after`` and ``is_changed``.
+    """
+    day, like = FactStore.PARTITION, w.fct_daily_sensor_reading()
+    segments = materialize(w.segments)
+    moved = materialize(changed_intervals(out.store.read_current(ATTACHED, segments.schema), segments))
+    stored = out.read(READING_FACT, like)
+
+    def totals(fact: DataFrame, side: str) -> DataFrame:
+        return fact.groupBy(day).agg(F.count("*").alias(f"rows_{side}"), F.sum("total_readings").alias(f"readings_{side}"))
+
+    before = materialize(totals(stored, "before"))
+    periods = attach_versions(w.stg_sensor_data, moved.select(
+        "device_mac_addr", F.col("changed_from").alias("seg_from"), F.col("changed_to").alias("seg_to")), segment_cols=())
+    days = touched_days(periods)
+    rows = w.stg_sensor_data.where(F.to_date("event_ts").isin(days))
+    rebuilt = materialize(w.fct_daily_sensor_reading(rows))
+
+    grain = [day, "device_sk", "site_sk", "total_readings"]
+    sides = stored.where(F.col(day).isin(days)).select(*grain, F.lit(1).alias("side")).unionByName(
+        rebuilt.select(*grain, F.lit(-1).alias("side")))
+    differing = sides.groupBy(*grain).agg(F.sum("side").alias("side")).where("side <> 0")
+    changed = {r[0] for r in differing.select(day).distinct().collect()}
+    fresh = rebuilt.where(F.col(day).isin(sorted(changed)))
+    if changed:
+        out.write_days(READING_FACT, fresh)
+        for emptied in changed - {r[0] for r in fresh.select(day).distinct().collect()}:
+            out.clear_day(READING_FACT, emptied, like)
+    out.store.replace(ATTACHED, segments)
+
+    return before.join(totals(out.read(READING_FACT, like), "after"), day, "full_outer").select(
+        day, *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
+               for c in ("rows_before", "rows_after", "readings_before", "readings_after")],
+        F.col(day).isin(sorted(changed)).alias("is_changed"))
+
+
 # -- incremental refresh ------------------------------------------------------------
 def touched_days(stg_rows: DataFrame) -> list[dt.date]:
     """Distinct event dates of newly landed staged rows.

@@ -1,18 +1,23 @@
 """Removal of every passage of at least ``LENGTH`` bytes that also stands earlier in the corpus.
 
-Every passage of LENGTH bytes holds an anchor: of its GRAM-byte strings, the one
-with the least hash (all of them on a tie).  Equal passages hold equal anchors, so:
-
-1. anchors are dealt out by hash, and those that occur once are dropped;
-2. around each of the others, the bytes of all passages that could hold it are
-   dealt out by the anchor.  Each such bucket of suffixes is handled on its
-   own: suffixes are ordered by the hash of their first LENGTH bytes and by
-   place, and all but the earliest of equal ones are marked;
-3. marked stretches are joined for each document and cut from its text.
+Suffixes of all texts are sorted a bucket at a time, and those that agree with an
+earlier one over LENGTH bytes mark a passage to remove.  To bound what a task
+holds, long ties are settled by ranks of a sample of places, worked out before:
+
+1. The sample: every passage of LENGTH bytes holds an anchor, the least hash among its
+   GRAM-byte strings (all of them on a tie), so equal passages have equal
+   anchors at equal distances.  Anchors that occur once are dropped.
+2. The texts around the others are dealt out by anchor.  Each part sorts them twice: by
+   what follows from the anchor on, and backwards by what stands before it.
+3. All suffixes at one distance before their anchors make a bucket.  Two of them tie
+   over LENGTH bytes if both ranks tie at the depths that the distance leaves, so a
+   bucket is sorted by two numbers for each suffix, however long the ties are.
+4. Marked stretches are joined for each document and cut from its text.
 
 Only anchors, the surroundings of repeated ones and compressed texts are
 shuffled, in packed form.  Surroundings that repeat within one task are settled
-there, so even a passage in every document sends one copy per task.
+there, so even a passage in every document sends one copy per task.  A run of
+one character, or of any short pattern, sends its first two anchors only.
 """
 
 from __future__ import annotations
@@ -37,6 +42,8 @@ STRETCH = 1 << 20
 PART_BYTES = 48 << 20
 # Surroundings are larger than anchors and are dealt out to so many times more parts.
 FINER = 8
+# Neighbouring strings compared at a time.
+COMPARED = 50_000
 FACTOR = 0x9E3779B97F4A7C15
 
 
@@ -69,20 +76,88 @@ def sliding(values: np.ndarray, width: int, least: np.ufunc) -> np.ndarray:
     return least(values[: len(values) - width + size], values[width - size :]) if size < width else values
 
 
+def outside_runs(text: np.ndarray, at: np.ndarray, h: np.ndarray, around: Hasher) -> np.ndarray:
+    """Which anchors to keep: of neighbours at one distance with equal surroundings, the first two."""
+    step = np.diff(at)
+    same = (h[at][1:] == h[at][:-1]) & (step <= REACH + 1)
+    keep = np.ones(len(at), bool)
+    if np.any(same[1:] & same[:-1]):
+        whole = (at >= REACH) & (at + LENGTH <= len(text))
+        pieces = np.zeros(len(at), np.uint64)
+        if whole.any():
+            pieces[whole] = around(text, LENGTH + REACH)[at[whole] - REACH]
+        same &= whole[1:] & whole[:-1] & (pieces[1:] == pieces[:-1])
+        keep[2:] = ~(same[1:] & same[:-1] & (step[1:] == step[:-1]))
+    return keep
+
+
+def run_end(text: bytes, end: int, period: int) -> int:
+    """How far the text before ``end`` goes on repeating itself at this period."""
+    while end < len(text):
+        more = np.frombuffer(text, np.uint8, min(STRETCH, len(text) - end), end)
+        differs = np.flatnonzero(more != np.frombuffer(text, np.uint8, len(more), end - period))
+        if len(differs):
+            return end + int(differs[0])
+        end += len(more)
+    return end
+
+
 def anchors(text: bytes, hasher: Hasher) -> tuple[np.ndarray, np.ndarray]:
-    """Places and hashes of the anchors of all passages in a text."""
+    """Places and hashes of the anchors of all passages in a text, less those inside runs."""
     places, hashes = [], []
     for start in range(0, len(text) - LENGTH + 1, STRETCH - LENGTH + 1):
-        h = hasher(np.frombuffer(text, np.uint8, min(STRETCH, len(text) - start), start), GRAM)
+        part = np.frombuffer(text, np.uint8, min(STRETCH, len(text) - start), start)
+        h = hasher(part, GRAM)
         # An anchor is the least of some passage that holds it, so it equals the greatest of those leasts.
         least = sliding(h, REACH + 1, np.minimum)
         edge = np.zeros(REACH, np.uint64)
         at = np.flatnonzero(h == sliding(np.concatenate([edge, least, edge]), REACH + 1, np.maximum))
+        at = at[outside_runs(part, at, h, hasher)]
         places.append(at + start)
         hashes.append(h[at])
     return (np.concatenate(places), np.concatenate(hashes)) if places else (np.zeros(0, int), np.zeros(0, np.uint64))
 
 
+def sorted_texts(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Order of equally long byte strings, and how many bytes each shares with the one before it."""
+    n, width = rows.shape
+    words = np.zeros((n, -(-width // 8) * 8), np.uint8)
+    words[:, :width] = rows
+    order = np.lexsort(words.view(">u8").T[::-1])
+    shared = np.zeros(n, np.int16)
+    for at in range(1, n, COMPARED):
+        now, before = rows[order[at : at + COMPARED]], rows[order[at - 1 : at + COMPARED - 1][: n - at]]
+        differ = now != before
+        shared[at : at + COMPARED] = np.where(differ.any(axis=1), differ.argmax(axis=1), width)
+    return order, shared
+
+
+def ranks(order: np.ndarray, shared: np.ndarray, depth: int) -> np.ndarray:
+    """Rank of each string by its first ``depth`` bytes; equal ones tie."""
+    out = np.empty(len(order), np.int64)
+    out[order] = np.cumsum(shared < depth)
+    return out
+
+
+def repeated_starts(pieces: np.ndarray, before: np.ndarray, after: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last distance from the piece's start at which a passage equals one of an earlier piece.
+
+    ``pieces`` come in order of their places, each with its anchor at REACH;
+    ``before`` and ``after`` tell how many bytes are text on either side of the
+    anchor's start.  Pieces without such a passage get LENGTH and -1.
+    """
+    first, last = np.full(len(pieces), LENGTH), np.full(len(pieces), -1)
+    onwards, backwards = sorted_texts(pieces[:, REACH:]), sorted_texts(pieces[:, REACH - 1 :: -1])
+    for start in range(REACH + 1):
+        held = np.flatnonzero((before >= REACH - start) & (after >= LENGTH - REACH + start))
+        key = (ranks(*onwards, LENGTH - REACH + start) * (len(pieces) + 1) + ranks(*backwards, REACH - start))[held]
+        order = np.argsort(key, kind="stable")
+        again = held[order[1:][key[order[1:]] == key[order[:-1]]]]
+        first[again] = np.minimum(first[again], start)
+        last[again] = start
+    return first, last
+
+
 def _squeeze(x: np.ndarray) -> bytes:
     return zstandard.ZstdCompressor(level=1).compress(np.ascontiguousarray(x).tobytes())
 
@@ -136,7 +211,7 @@ def repeated_anchors(docs: DataFrame, parts: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(docs[kept]), pa.array(places[kept])], ["row_hash", "place"])
 
     packed = docs.select("row_hash", "text").mapInArrow(pack, "part long, hashes binary, places binary, docs binary")
-    return (packed.repartition(parts, "part").mapInArrow(repeated, "row_hash long, place long")
+    return (packed.repartitionById(parts, F.col("part").cast("int")).mapInArrow(repeated, "row_hash long, place long")
             .groupBy("row_hash").agg(F.collect_list("place").alias("places")))
 
 
@@ -157,7 +232,7 @@ def repeated_stretches(docs: DataFrame, parts: int) -> DataFrame:
     around = LENGTH + REACH
 
     def surroundings(batches):
-        hasher = Hasher(LENGTH)
+        hasher = Hasher(GRAM)
         for b in batches:
             for part in slices(b, "packed"):
                 ids, rows = part.column("doc_id").to_pylist(), part.column("row_hash").to_pylist()
@@ -165,10 +240,15 @@ def repeated_stretches(docs: DataFrame, parts: int) -> DataFrame:
                 seen, settled, held = {}, [], []
                 for i in order:
                     text = zstandard.ZstdDecompressor().decompress(part.column("packed")[i].as_py())
+                    near: dict[bytes, int] = {}
                     for a in sorted(set(part.column("places")[i].as_py())):
                         lo, hi = max(0, a - REACH), min(len(text), a + LENGTH)
                         piece = text[lo:hi]
                         own = (rows[i], lo)
+                        period = a - near.get(piece, -LENGTH)
+                        near[piece] = a
+                        if period <= REACH + 1 and a - lo == REACH:
+                            hi = run_end(text, hi, period)
                         # Documents and places come in order, so another place found here is an earlier one.
                         if seen.setdefault((a - lo, piece), own) != own:
                             settled.append((rows[i], lo, hi))
@@ -181,10 +261,11 @@ def repeated_stretches(docs: DataFrame, parts: int) -> DataFrame:
                     continue
                 grams = np.frombuffer(b"".join(p[a : a + GRAM] for a, p, _, _ in held), np.uint8).reshape(-1, GRAM)
                 hashes = hasher(grams, GRAM)[:, 0]
-                pieces = np.frombuffer(b"".join(p.ljust(around, b"\0") for _, p, _, _ in held), np.uint8).reshape(-1, around)
-                size = np.array([len(p) for _, p, _, _ in held], np.uint8)
-                # Documents as (is null, id, row hash): their order across tasks.
-                doc = np.array([(ids[i] is None, ids[i] or 0, rows[i], lo) for _, _, i, lo in held], np.int64)
+                pieces = np.frombuffer(b"".join((b"\0" * (REACH - a) + p).ljust(around, b"\0") for a, p, _, _ in held),
+                                       np.uint8).reshape(-1, around)
+                size = np.array([(a, len(p) - a) for a, p, _, _ in held], np.uint8)
+                # Documents as (is null, id, row hash), their order across tasks, then the anchor's place.
+                doc = np.array([(ids[i] is None, ids[i] or 0, rows[i], lo + a) for a, _, i, lo in held], np.int64)
                 o, ends = _dealt(hashes, FINER * parts)
                 made = [(p, _squeeze(pieces[s]), _squeeze(size[s]), _squeeze(doc[s]))
                         for p, (x, z) in enumerate(zip(ends, ends[1:])) if x < z for s in (o[x:z],)]
@@ -195,48 +276,28 @@ def repeated_stretches(docs: DataFrame, parts: int) -> DataFrame:
     names = ["part", "row_hash", "start", "end", "pieces", "sizes", "docs", "_"]
 
     def mark(batches):
-        hasher = Hasher(around)
-
         def packed_only():
             for b in batches:
                 yield b.filter(b.column("part").is_valid()).select(["part", "pieces", "sizes", "docs"])
 
         for rows in _by_part(packed_only(), 4):
             pieces = np.concatenate([_open(r[0], np.uint8) for r in rows]).reshape(-1, around)
-            size = np.concatenate([_open(r[1], np.uint8) for r in rows]).astype(np.int64)
+            size = np.concatenate([_open(r[1], np.uint8) for r in rows]).reshape(-1, 2)
             doc = np.concatenate([_open(r[2], np.int64) for r in rows]).reshape(-1, 4)
             order = np.lexsort(doc.T[::-1])
-            pieces, size, doc = pieces[order], size[order], doc[order]
-            hashes, owner, start = [], [], []
-            for at in range(0, len(pieces), 20_000):
-                h = hasher(pieces[at : at + 20_000], LENGTH)
-                whole = np.arange(REACH + 1) + LENGTH <= size[at : at + 20_000, None]
-                i, s = np.nonzero(whole)
-                hashes.append(h[whole])
-                owner.append((i + at).astype(np.int32))
-                start.append(s.astype(np.int32))
-            hashes, owner, start = map(np.concatenate, (hashes, owner, start))
-            _, number = np.unique(doc[:, :3], axis=0, return_inverse=True)
-            place = number.ravel()[owner] * (1 << 36) + doc[owner, 3] + start
-            by = np.lexsort((place, hashes))
-            new = np.concatenate([[True], hashes[by][1:] != hashes[by][:-1]]) if len(by) else np.zeros(0, bool)
-            first = place[by][np.flatnonzero(new)][np.cumsum(new) - 1]
-            places = np.unique(place[by][place[by] > first])
-            # Places that follow each other closely make one stretch.
-            gap = np.concatenate([[True], np.diff(places) > LENGTH]) if len(places) else np.zeros(0, bool)
-            begin, last = places[gap], places[np.concatenate([gap[1:], [True]])] if len(places) else places
-            hashes_of = np.zeros(number.max() + 1, np.int64)
-            hashes_of[number.ravel()] = doc[:, 2]
-            low = (1 << 36) - 1
-            yield pa.RecordBatch.from_arrays([pa.array(hashes_of[begin >> 36]), pa.array(begin & low),
-                                              pa.array((last & low) + LENGTH)], ["row_hash", "start", "end"])
+            first, last = repeated_starts(pieces[order], *size[order].T.astype(np.int64))
+            found = np.flatnonzero(last >= 0)
+            # Passages of one piece overlap, so they make one stretch.
+            own = doc[order[found]]
+            yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(own[:, 2])), pa.array(own[:, 3] - REACH + first[found]),
+                                              pa.array(own[:, 3] - REACH + last[found] + LENGTH)], ["row_hash", "start", "end"])
 
     kinds = "part long, row_hash long, start long, end long, pieces binary, sizes binary, docs binary, _ binary"
     found = packed_texts(docs.select("doc_id", "row_hash", "text")).join(repeated_anchors(docs, parts), "row_hash")
     path = work_dir(docs.sparkSession, "repeats")
     found.select("doc_id", "row_hash", "packed", "places").mapInArrow(surroundings, kinds).write.parquet(path)
     made = docs.sparkSession.read.parquet(path)
-    return (made.filter("part IS NOT NULL").select("part", "pieces", "sizes", "docs").repartition(FINER * parts, "part")
+    return (made.filter("part IS NOT NULL").select("part", "pieces", "sizes", "docs").repartitionById(FINER * parts, F.col("part").cast("int"))
             .mapInArrow(mark, "row_hash long, start long, end long")
             .unionByName(made.filter("part IS NULL").select("row_hash", "start", "end")))
 

@@ -37,8 +37,10 @@ def row_key(df: DataFrame) -> Column:
 
     Together with the row's id it tells rows apart where ids repeat or are
     null; rows that agree in every column share it and get equal results.
+    Columns that hold maps, which have no hash, count as their JSON text.
     """
-    return F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
+    return F.xxhash64(*[F.to_json(F.struct(f"`{f.name}`")) if "map<" in f.dataType.simpleString() else F.col(f"`{f.name}`")
+                        for f in df.schema])
 
 
 def texts_of(batch: pa.RecordBatch, column: str = "text") -> list[bytes]:

@@ -4,9 +4,10 @@ import hashlib
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from climatrail.llm import queries
-from climatrail.llm.repeats import LENGTH, without_repeats
+from climatrail.llm.repeats import LENGTH, STRETCH, Hasher, anchors, run_end, without_repeats
 
 
 def expected(rows):
@@ -42,6 +43,25 @@ def test_small_texts(spark):
     assert without_repeats(docs.limit(0)).count() == 0
 
 
+def test_runs_and_patterns(spark):
+    # Made-up texts: runs of one letter and of short patterns, met again inside and outside the run, next to its ends and alone.
+    r = random.Random(3)
+    word = lambda n: "".join(r.choice("abcdefg ") for _ in range(n))
+    end = word(90)
+    texts = ["x" * 700, word(80) + "x" * 400 + end, "x" * 60 + end + "xy" * 150, "xy" * 300 + end, "abc" * 70, "c" + "abc" * 50 + word(9),
+             "xyz" * 20 + "x" * 120, (word(45) * 9), word(60) * 5, "x" * 149, "x" * 151 + "\0" * 200, "\0" * 130]
+    rows = list(enumerate(texts))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("m", F.create_map("doc_id", "text")).repartition(3)
+    assert result(without_repeats(docs)) == expected([(i, t.encode()) for i, t in rows])
+
+
+def test_a_long_run_sends_two_anchors():
+    # A made-up text of 8 MB: one letter, in a stretch after another.
+    text = b"x" * (8 << 20)
+    places, _ = anchors(text, Hasher(STRETCH))
+    assert len(places) < 2000 and run_end(text, 200, 1) == len(text)
+
+
 @pytest.mark.parametrize("name", ["sf0.001", "sf0.01"])
 def test_documents(spark, data_dir, name):
     rows = [(r.doc_id, (r.text or "").encode()) for r in spark.read.parquet(f"{data_dir}/{name}/documents.parquet").collect()]

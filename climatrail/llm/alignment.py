@@ -191,9 +191,13 @@ class Aligner:
         keys = [(raw_a[4 * i : 4 * i2], raw_b[4 * j : 4 * j2]) for i, i2, j, j2 in zip(cuts_a, cuts_a[1:], cuts_b, cuts_b[1:])]
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        if new := list({k for k in keys if k not in self.known}):
+        found = list(map(self.known.get, keys))
+        missing = [i for i, x in enumerate(found) if x is None]
+        if new := list({keys[i] for i in missing}):
             self.known.update(zip(new, align(new, self.a, self.b)))
-        return [self.known[k] for k in keys]
+            for i in missing:
+                found[i] = self.known[keys[i]]
+        return found
 
 
 def squeeze(x: np.ndarray) -> bytes:

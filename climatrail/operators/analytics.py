@@ -367,14 +367,15 @@ def reading_anomaly_scores(readings: DataFrame, z_threshold: float = ANOMALY_Z)
 
     The baseline is the mean and standard deviation of finite readings in
     the same (device_sk, site_sk, hour) over all days; the score is the
-    larger absolute z-score of temperature and humidity.  NaN readings are
-    always anomalous; a group whose finite readings are all equal scores 0,
+    larger absolute z-score of temperature and humidity.  NaN and infinite readings
+    are always anomalous and have no score of their own; a group whose finite readings are all equal scores 0,
     whatever the last digit of their computed mean.
     """
     t, h = F.col("temperature_celsius"), F.col("humidity_percentage")
     keyed = readings.withColumn("hour", F.hour("event_ts"))
-    finite_t = F.when(~F.isnan(t), t)
-    finite_h = F.when(~F.isnan(h), h)
+    # NaN is greater than every number, so it fails this test too.
+    finite = lambda v: F.abs(v) < F.lit(float("inf"))
+    finite_t, finite_h = F.when(finite(t), t), F.when(finite(h), h)
     base = keyed.groupBy("device_sk", "site_sk", "hour").agg(
         F.avg(finite_t).alias("t_mean"), F.stddev_pop(finite_t).alias("t_sd"),
         F.avg(finite_h).alias("h_mean"), F.stddev_pop(finite_h).alias("h_sd"),
@@ -384,7 +385,7 @@ def reading_anomaly_scores(readings: DataFrame, z_threshold: float = ANOMALY_Z)
 
     def z(v, measure):
         dev = F.abs(v - F.col(f"{measure}_mean"))
-        return F.when(F.isnan(v), F.lit(None)).when(F.col(f"{measure}_spread"), dev / F.col(f"{measure}_sd")).otherwise(
+        return F.when(~finite(v), F.lit(None)).when(F.col(f"{measure}_spread"), dev / F.col(f"{measure}_sd")).otherwise(
             F.lit(0.0))
 
     scored = keyed.join(base, ["device_sk", "site_sk", "hour"], "inner")
@@ -394,7 +395,7 @@ def reading_anomaly_scores(readings: DataFrame, z_threshold: float = ANOMALY_Z)
         "humidity_percentage", "baseline_readings",
         zt.alias("temperature_z"), zh.alias("humidity_z"),
         F.greatest(zt, zh).alias("anomaly_score"),
-        (F.isnan(t) | F.isnan(h) | (F.greatest(zt, zh) > F.lit(z_threshold))).alias("is_anomaly"),
+        (~finite(t) | ~finite(h) | (F.greatest(zt, zh) > F.lit(z_threshold))).alias("is_anomaly"),
     )
 
 

@@ -284,12 +284,15 @@ def backfill_daily_reading(w: Warehouse, out: FactStore, staging_root: str) -> D
     partition only and replaces that day's fact partition, and a marker
     records it as done.  A rerun skips days already marked.
     """
-    spark = w.spark
+    spark, like = w.spark, w.fct_daily_sensor_reading()
+    if out.store.current_path("fct_daily_sensor_reading") is None:
+        out.rebuild("fct_daily_sensor_reading", like.limit(0))
     done_root = f"{out.path('fct_daily_sensor_reading')}/_done"
     store = TableStore(spark, staging_root)
+    readings = w.readings_at_event_time()
     if store.current_path("readings_by_day") is None:
-        store.replace("readings_by_day", w.readings_at_event_time(), partition_by="event_day")
-    staged = spark.read.parquet(store.current_path("readings_by_day"))
+        store.replace("readings_by_day", readings, partition_by="event_day")
+    staged = spark.read.schema(readings.schema).parquet(store.current_path("readings_by_day"))
     days = [r["event_day"] for r in staged.select("event_day").distinct().orderBy("event_day").collect()]
     for day in days:
         marker = f"{done_root}/{day.isoformat()}"
@@ -298,7 +301,6 @@ def backfill_daily_reading(w: Warehouse, out: FactStore, staging_root: str) -> D
         one_day = staged.where(F.col("event_day") == F.lit(day.isoformat()).cast("date"))
         out.write_days("fct_daily_sensor_reading", facts.daily_sensor_reading(one_day))
         store.make_marker(marker)
-    like = w.fct_daily_sensor_reading()
     return out.read("fct_daily_sensor_reading", like)
 
 

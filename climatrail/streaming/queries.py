@@ -108,6 +108,8 @@ def stream_site_compliance_refresh(spark: SparkSession, folder: str) -> DataFram
     out.rebuild("fct_daily_sensor_reading", w.fct_daily_sensor_reading())
     all_days = [r["d"] for r in out.read("fct_daily_sensor_reading", w.fct_daily_sensor_reading()).select(
         F.col("event_day_sk").alias("d")).distinct().collect()]
+    for table in ("int_daily_site_env", "fct_daily_site_compliance", "daily_site_compliance_summary"):
+        out.rebuild(table, getattr(w, table)().limit(0))
     jobs.refresh_compliance_days(w, out, all_days)
 
     def refresh(load_id: str, _batch: int) -> None:

@@ -4,10 +4,13 @@ The test items form an inverted index with BM25 weights; every passage of
 every training document queries it.  An item's weights are divided by its
 score against itself, so one threshold fits long and short items.
 
+A passage is as long as the item asks for: up to four times its words.  So what
+is found for an item does not depend on how long the other items are.
+
 Items are stored in blocks, and a term's postings name the highest weight it
 has in each block.  As in block-max WAND, the highest weights of a passage's
-terms are added up block by block, and items are scored only if a block could
-reach the threshold.  All passages of a text are tested at once, in arrays.
+terms are added up block by block; only blocks that could reach the threshold in
+that passage have their items scored.  A bounded number of passages is tested at once, in arrays.
 Whatever passes is verified: the passage must hold enough of the word pairs of
 the item's question, and of its answer.
 
@@ -24,6 +27,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from collections.abc import Iterator
 from itertools import repeat
 
 import numpy as np
@@ -39,6 +43,8 @@ OVERLAP = 0.5
 # Items of one index, and of one of its blocks.
 SHARD_ITEMS = 5000
 BLOCK_ITEMS = 8
+# Passages times items that are scored at once.
+CELLS = 1 << 21
 # Share of the threshold that the terms whose postings are never read may reach.
 SKIPPED = 0.4
 # Items of fewer words must stand in the text word for word; a character of a script without spaces is half a word.
@@ -91,17 +97,67 @@ class Postings:
         self.owner, self.n_owners = key % n_owners, n_owners
         self.first = np.searchsorted(key // n_owners, np.arange(n_terms + 1))
 
-    def sums(self, stretch: np.ndarray, terms: np.ndarray, stretches: int) -> np.ndarray:
-        """Summed weights of each owner in each passage; a passage is a stretch of text and the next one."""
+    def sums(self, stretch: np.ndarray, terms: np.ndarray, stretches: int, wanted: np.ndarray | None = None) -> np.ndarray:
+        """Summed weights of each owner in each passage; a passage is a stretch of text and the next one.
+
+        ``wanted`` names the blocks of owners to read in each stretch; without it, all are read.
+        """
         counts = self.first[terms + 1] - self.first[terms]
         ends = np.cumsum(counts)
         at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.first[terms] - ends + counts, counts)
-        place = np.repeat(stretch, counts) * self.n_owners + self.owner[at]
+        stretch = np.repeat(stretch, counts)
+        if wanted is not None:
+            read = wanted[stretch, self.owner[at] // BLOCK_ITEMS]
+            stretch, at = stretch[read], at[read]
+        place = stretch * self.n_owners + self.owner[at]
         found = np.bincount(place, self.weight[at], stretches * self.n_owners).reshape(stretches, self.n_owners)
         found[:-1] += found[1:]
         return found
 
 
+def stride_of(n_words: int) -> int:
+    """Distance between the passages that are searched for an item: its words, rounded up to a power of two."""
+    return 1 << (n_words - 1).bit_length()
+
+
+class EqualPassages:
+    """Items that are searched in passages of one length.
+
+    Passages are two strides long and start at every stride, so any of the items lies whole in one of them.
+    """
+
+    def __init__(self, stride: int, items: list[int], weights: list[dict[bytes, float]], rest: np.ndarray, term: dict[bytes, int]):
+        self.stride, self.items, self.rest, self.n_terms = stride, items, rest[items], len(term)
+        entries = [(term[t], k, w) for k, i in enumerate(items) for t, w in weights[i].items() if t in term]
+        terms, owners, found = (np.array(x) for x in zip(*entries)) if entries else (np.zeros(0, int),) * 3
+        starts = np.arange(0, len(items), BLOCK_ITEMS)
+        self.by_item = Postings(terms, owners, found, len(term), len(items))
+        self.by_block = Postings(terms, owners // BLOCK_ITEMS, found, len(term), len(starts))
+        self.block_rest = np.maximum.reduceat(self.rest, starts)
+
+    def candidates(self, places: np.ndarray, terms: np.ndarray, least: float) -> Iterator[tuple[int, int]]:
+        """(start, item) of all passages in which an item could reach ``least``, from the places of indexed terms."""
+        # A term counts once in each stretch.
+        stretch, terms = np.divmod(np.unique(places // self.stride * self.n_terms + terms), self.n_terms)
+        at_once = max(1, CELLS // len(self.items))
+        end = int(stretch[-1]) + 1
+        # The first indexed term may stand in the second half of a passage.
+        for first in range(max(0, int(stretch[0]) - 1), end, at_once):
+            # The last passage reaches into the stretch after it.
+            n = min(at_once, end - first)
+            a, z = np.searchsorted(stretch, (first, first + n + 1))
+            here, own = stretch[a:z] - first, terms[a:z]
+            hopeful = self.by_block.sums(here, own, n + 1) + self.block_rest >= least
+            hopeful[n] = False
+            if not hopeful.any():
+                continue
+            read = hopeful.copy()
+            read[1:] |= hopeful[:-1]
+            scores = self.by_item.sums(here, own, n + 1, read) + self.rest
+            for passage, k in np.argwhere((scores >= least) & np.repeat(hopeful, BLOCK_ITEMS, axis=1)[:, : len(self.items)]).tolist():
+                yield (first + passage) * self.stride, self.items[k]
+
+
 class ShortItems:
     """Items found only where all their words follow each other, each looked up by its rarest word."""
 
@@ -137,7 +193,6 @@ class ItemIndex:
         self.threshold = threshold
         words = [item_words(t) for _, t in items]
         self.parts = [tuple(map(pairs, question_and_answer(t))) for _, t in items]
-        self.stride = max(map(len, words))
         self.weights = []
         for own in words:
             norm = K1 * (1 - B + B * len(own) / mean_words)
@@ -161,42 +216,32 @@ class ItemIndex:
                 break
             skipped += 1
         self.term = {t: i for i, t in enumerate(ordered[skipped:])}
-        entries = [(i, k, self.weights[k][t]) for t, i in self.term.items() for k in holders[t]]
-        terms, owners, weights = (np.array(x) for x in zip(*entries)) if entries else (np.zeros(0, int),) * 3
-        n_blocks = -(-len(items) // BLOCK_ITEMS)
-        self.by_item = Postings(terms, owners, weights, len(self.term), len(items))
-        self.by_block = Postings(terms, owners // BLOCK_ITEMS, weights, len(self.term), n_blocks)
-        self.block_rest = np.maximum.reduceat(self.rest, np.arange(0, len(items), BLOCK_ITEMS))
+        by_stride: dict[int, list[int]] = {}
+        for k, own in enumerate(words):
+            by_stride.setdefault(stride_of(len(own)), []).append(k)
+        self.groups = [EqualPassages(n, own, self.weights, self.rest, self.term) for n, own in sorted(by_stride.items())]
 
     def search(self, words: list[bytes], overlap: float) -> list[dict]:
-        """Verified items in a text, each with its best passage.
-
-        Passages are two strides long and start at every stride, so any item lies whole in one of them.
-        """
+        """Verified items in a text, each with its best passage."""
         terms = np.fromiter(map(self.term.get, words, repeat(-1)), np.int64, len(words))
         places = np.flatnonzero(terms >= 0)
         if not len(places):
             return []
-        # A term counts once in each stretch.
-        stretch, terms = np.divmod(np.unique(places // self.stride * len(self.term) + terms[places]), len(self.term))
-        stretches = -(-len(words) // self.stride)
         # Sums of the same weights in another order may differ in their last bits.
         least = self.threshold - 1e-9
-        if not (self.by_block.sums(stretch, terms, stretches) + self.block_rest >= least).any():
-            return []
         found: dict[int, dict] = {}
-        for passage, k in np.argwhere(self.by_item.sums(stretch, terms, stretches) + self.rest >= least).tolist():
-            start = passage * self.stride
-            own = words[start : start + 2 * self.stride]
-            held = self.weights[k].keys() & set(own)
-            score = sum(self.weights[k][t] for t in held)
-            if score < least or k in found and found[k]["score"] >= score:
-                continue
-            here = pairs(own)
-            q, a = (len(p & here) / len(p) for p in self.parts[k])
-            if q >= overlap and a >= overlap:
-                found[k] = {"item_id": self.ids[k], "start": start, "score": score,
-                            "question_overlap": q, "answer_overlap": a}
+        for group in self.groups:
+            for start, k in group.candidates(places, terms[places], least):
+                own = words[start : start + 2 * group.stride]
+                held = set(own)
+                score = sum(w for t, w in self.weights[k].items() if t in held)
+                if score < least or k in found and found[k]["score"] >= score:
+                    continue
+                here = pairs(own)
+                q, a = (len(p & here) / len(p) for p in self.parts[k])
+                if q >= overlap and a >= overlap:
+                    found[k] = {"item_id": self.ids[k], "start": start, "score": score,
+                                "question_overlap": q, "answer_overlap": a}
         return list(found.values())
 
 

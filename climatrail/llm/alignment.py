@@ -114,6 +114,26 @@ def align(windows: list[tuple[bytes, bytes]], left: Side, right: Side) -> list[t
     return [(b"".join(text[i:j])[:-1], links[k:m]) for i, j, k, m in zip(edges, edges[1:], first, first[1:])]
 
 
+def equal_windows(a: np.ndarray, b: np.ndarray, cuts_a: np.ndarray, cuts_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Windows that stand for all others, and for each window the place of its own among them.
+
+    Windows are sorted by a hash of their ids, then compared id by id with the one that stands for them.
+    """
+    mixed = np.zeros(len(cuts_a) - 1, np.uint64)
+    for ids, cuts, odd in ((a, cuts_a, 0x9E3779B97F4A7C15), (b, cuts_b, 0xC2B2AE3D27D4EB4F)):
+        place = (np.arange(len(ids)) - np.repeat(cuts[:-1], np.diff(cuts))).astype(np.uint64)
+        x = (ids.astype(np.uint64) + np.uint64(1) + (place << np.uint64(ID_BITS))) * np.uint64(odd)
+        x = (x ^ x >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
+        mixed = mixed * np.uint64(odd) + np.add.reduceat(x ^ x >> np.uint64(32), cuts[:-1])
+    _, one, which = np.unique(mixed, return_index=True, return_inverse=True)
+    for ids, cuts in ((a, cuts_a), (b, cuts_b)):
+        sizes, first = np.diff(cuts), cuts[:-1][one][which]
+        if (sizes != sizes[one][which]).any() or (ids != ids[np.arange(len(ids)) + np.repeat(first - cuts[:-1], sizes)]).any():
+            # Different windows share a hash: each stands for itself.
+            return np.arange(len(mixed)), np.arange(len(mixed))
+    return one, which
+
+
 class Document:
     """What is known of one document so far."""
 
@@ -165,7 +185,7 @@ class Aligner:
         next_a, next_b = (np.flatnonzero(side.marked[ids][1:]) for side, ids in ((self.a, a), (self.b, b)))
         _, in_a, in_b = np.intersect1d(ends_a[next_a], ends_b[next_b], assume_unique=True, return_indices=True)
         cuts_a, cuts_b = (np.concatenate([[0], n[k] + 1, [len(ids)]]) for n, k, ids in ((next_a, in_a, a), (next_b, in_b, b)))
-        groups, links = zip(*self._windows(a, b, cuts_a.tolist(), cuts_b.tolist()))
+        groups, links = self._windows(a, b, cuts_a, cuts_b)
 
         starts_a, starts_b = (np.cumsum([0] + [len(r[k]) for r in read]) for k in (1, 2))
         first = np.searchsorted(cuts_a, starts_a).tolist()
@@ -186,18 +206,19 @@ class Aligner:
             d.n_groups, d.n_links = d.n_groups + int(n_groups[k]), d.n_links + int(n_links[k])
             d.links.append((numbers[edges[k] : edges[k + 1]], times[edges[k] : edges[k + 1]]))
 
-    def _windows(self, a: np.ndarray, b: np.ndarray, cuts_a: list[int], cuts_b: list[int]) -> list[tuple[bytes, bytes]]:
+    def _windows(self, a: np.ndarray, b: np.ndarray, cuts_a: np.ndarray, cuts_b: np.ndarray) -> tuple[list[bytes], list[bytes]]:
+        """Groups and links of all windows; of equal windows only one is looked up."""
+        one, which = equal_windows(a, b, cuts_a, cuts_b)
         raw_a, raw_b = a.astype(np.uint32).tobytes(), b.astype(np.uint32).tobytes()
-        keys = [(raw_a[4 * i : 4 * i2], raw_b[4 * j : 4 * j2]) for i, i2, j, j2 in zip(cuts_a, cuts_a[1:], cuts_b, cuts_b[1:])]
+        edges = (4 * x for x in (cuts_a[one], cuts_a[one + 1], cuts_b[one], cuts_b[one + 1]))
+        keys = [(raw_a[i:i2], raw_b[j:j2]) for i, i2, j, j2 in zip(*(x.tolist() for x in edges))]
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        found = list(map(self.known.get, keys))
-        missing = [i for i, x in enumerate(found) if x is None]
-        if new := list({keys[i] for i in missing}):
+        if new := list({k for k in keys if k not in self.known}):
             self.known.update(zip(new, align(new, self.a, self.b)))
-            for i in missing:
-                found[i] = self.known[keys[i]]
-        return found
+        groups, links = zip(*map(self.known.__getitem__, keys))
+        which = which.tolist()
+        return list(map(groups.__getitem__, which)), list(map(links.__getitem__, which))
 
 
 def squeeze(x: np.ndarray) -> bytes:

@@ -109,8 +109,17 @@ def mixing_order(docs: DataFrame, weights: dict[str, float] | None = None, block
     )
 
 
+def free_name(name: str, taken: set[str]) -> str:
+    while name in taken:
+        name = f"mixture_{name}"
+    return name
+
+
 def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, **options) -> DataFrame:
-    """All documents in the order of the mixture, with ``slot`` and ``start`` added; files follow that order."""
+    """All documents in the order of the mixture, with ``slot`` and ``start`` added; files follow that order.
+
+    Where ``docs`` has a column of such a name already, it stays and the added one begins with ``mixture_``.
+    """
     order = mixing_order(docs, weights, **options).select(
         F.col("doc_id").alias("_id"), "row_hash", "slot", "start")
     # Repeated rows have places of their own, one after another; the join pairs each copy with one of them.
@@ -119,8 +128,11 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, **opti
     keyed = docs.select(F.struct(*[f"`{c}`" for c in docs.columns]).alias("doc"),
                         F.col("doc_id").alias("_i"), row_key(docs).alias("key"))
     keyed = keyed.withColumn("_copy", F.row_number().over(Window.partitionBy("_i", "key").orderBy("key")))
+    taken = {c.lower() for c in docs.columns}
+    slot, start = (free_name(c, taken) for c in ("slot", "start"))
     return (
         keyed.join(order, (F.col("key") == F.col("row_hash")) & F.col("_i").eqNullSafe(F.col("_id"))
                    & (F.col("copy") == F.col("_copy")))
-        .select("doc.*", "slot", "start").repartitionByRange("slot", "start").sortWithinPartitions("slot", "start")
+        .select("doc.*", F.col("slot").alias(slot), F.col("start").alias(start))
+        .repartitionByRange(slot, start).sortWithinPartitions(slot, start)
     )

@@ -3,7 +3,9 @@
 Each function adopts the landed tables it writes into a fresh warehouse
 folder under the shared checkpoint folder, runs the stream until the
 available arrivals are processed (``availableNow``), and returns the
-resulting table.  Rerunning a stream with the same checkpoint resumes it.
+resulting table.  All waiting arrivals make one micro-batch: each batch costs
+a refresh of the days it touches, so a batch per file would make the work grow
+with files times days.  Rerunning a stream with the same checkpoint resumes it.
 """
 
 from __future__ import annotations
@@ -38,7 +40,7 @@ STREAM_HEALTH_COLUMNS = [
 
 
 def _readings_source(spark: SparkSession, folder: str) -> DataFrame:
-    return arrivals_stream(spark, f"{folder}/sensor_data_arrivals.parquet", SENSOR_DATA_SOURCE, 1)
+    return arrivals_stream(spark, f"{folder}/sensor_data_arrivals.parquet", SENSOR_DATA_SOURCE)
 
 
 def _beats_source(spark: SparkSession, folder: str) -> DataFrame:

@@ -44,7 +44,7 @@ def _readings_source(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _beats_source(spark: SparkSession, folder: str) -> DataFrame:
-    return arrivals_stream(spark, f"{folder}/heartbeat_arrivals.parquet", HEARTBEAT_SOURCE, 1)
+    return arrivals_stream(spark, f"{folder}/heartbeat_arrivals.parquet", HEARTBEAT_SOURCE)
 
 
 def stream_append_readings(spark: SparkSession, folder: str) -> DataFrame:

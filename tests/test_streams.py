@@ -18,6 +18,7 @@ HEARTBEATS = (*READINGS[:2], "-60 AS rssi", "1000 AS free_heap", "60 AS uptime",
     ("stream_daily_refresh_health", 1),
     ("stream_daily_refresh_readings", 4),
     ("stream_device_last_seen", 3),
+    ("stream_append_heartbeats", 3),
 ])
 def test_waiting_files_make_one_batch(spark, tmp_path, monkeypatch, query, rows):
     for name, df in golden_tables(spark).items():

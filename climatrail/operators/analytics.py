device_reboots: shuffle the heartbeats once, not three times

Symptom: device_reboots wrote and read 188 MB of shuffle for 0.05 GB of input (3.03 million heartbeats).
Evidence: consecutive_pairs scanned and shuffled the heartbeats twice, and its one-minute buckets held about one row each, so the summary of their first and last rows was as large as the table and was shuffled again.
Fix: both steps read one shuffle of the rows, and buckets last an hour, so fewer rows are the first or last of theirs and go on to the window over the device. The pairs stay the same.
Effect: at 1 GB of input CPU 550 -> 374 s, shuffle 1.94 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.24 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 369 -> 302 MB; at 6 GB of input CPU 1979 -> 1108 s, shuffle 11.62 -> 3.94 GB, spill 0.00 -> 0.00 GB, read 2.84 -> 1.42 GB, longest task 21 -> 13 s, peak JVM execution memory of a task 371 -> 336 MB; with hot keys, at 1 GB of input CPU 568 -> 389 s, shuffle 1.73 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.24 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 336 -> 302 MB.

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from climatrail.functions.casts import ntz_literal
 from climatrail.operators.calendar import week_start
-from climatrail.operators.sequence import bucket_edges, consecutive_pairs
+from climatrail.operators.sequence import PAIR_BUCKET_SECONDS, bucket_edges, consecutive_pairs
 from climatrail.operators.temporal import bounded_broadcast, in_calendar
 from climatrail.session import materialize
 
@@ -141,7 +141,7 @@ def heartbeat_gaps(beats_with_ids: DataFrame, gap_minutes: float = 30.0) -> Data
     )
 
 
-def device_reboots(beats_with_ids: DataFrame, bucket_seconds: float = 60.0) -> DataFrame:
+def device_reboots(beats_with_ids: DataFrame, bucket_seconds: float = PAIR_BUCKET_SECONDS) -> DataFrame:
     """Reboots per device and day: the uptime counter lower than on the previous heartbeat."""
     rows = beats_with_ids.where(F.col("uptime_secs").isNotNull()).select(
         "device_source_id", "event_ts", "uptime_secs"

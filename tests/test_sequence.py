@@ -33,6 +33,25 @@ def test_consecutive_pairs_equal_sorted_lag(spark):
     assert got == sorted(want)
 
 
+def test_pairs_of_repeated_rows_and_rows_without_device(spark):
+    at = lambda *clock: dt.datetime(2025, 2, 1, *clock)
+    # Made-up events: equal rows at the start and end of an hour, equal times, a silence of hours, no device.
+    rows = [(1, at(0, 5), 9), (1, at(0, 5), 9), (1, at(0, 50), 4), (1, at(0, 50), 4), (1, at(7, 0), 3), (1, at(7, 0), 2),
+            (None, at(1, 0), 8), (None, at(2, 0), 1), (2, at(3, 0), 5)]
+    df = spark.createDataFrame(rows, "dev int, ts timestamp_ntz, up int")
+    pairs = consecutive_pairs(df, key="dev", order=["ts", "up"], values=["up"])
+    assert sorted((r.dev or 0, r.ts, r.up, r.prev_up) for r in pairs.collect()) == [
+        (0, at(2, 0), 1, 8), (1, at(0, 5), 9, 9), (1, at(0, 50), 4, 4), (1, at(0, 50), 4, 9), (1, at(7, 0), 2, 4),
+        (1, at(7, 0), 3, 2)]
+
+
+def test_consecutive_pairs_shuffle_the_events_once(spark):
+    df = spark.createDataFrame(series(), "dev int, ts timestamp_ntz, up int")
+    pairs = consecutive_pairs(df, key="dev", order=["ts", "up"], values=["up"])
+    pairs.collect()
+    assert "ReusedExchange" in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 def test_bucket_edges_find_every_long_gap(spark):
     rows = series(11)
     df = spark.createDataFrame(rows, "dev int, ts timestamp_ntz, up int")

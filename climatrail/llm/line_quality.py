@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from climatrail.llm.components import components
-from climatrail.llm.simhash import close_links, fingerprint
+from climatrail.llm.simhash import close_links, fingerprint, shingle_hashes
 from climatrail.llm.texts import map_texts, row_key, signed
 from climatrail.session import materialize
 
@@ -40,23 +40,29 @@ def line_hash(words: list[bytes]) -> int:
     return signed(xxhash.xxh64_intdigest(b" ".join(words).lower(), seed=42))
 
 
-def repeated_words(words: list[bytes]) -> int:
-    """Words that lie in a three-word window found at least twice in the text."""
-    windows = list(zip(words, words[1:], words[2:]))
-    if len(set(windows)) == len(windows):
+def repeated_words(text: bytes, hashes: list[int]) -> int:
+    """Words that lie in a three-word window found at least twice in the text.
+
+    ``hashes`` are those of the lower-cased windows.  Equal windows have equal
+    hashes, so only windows that share one are compared word by word.
+    """
+    if len(set(hashes)) == len(hashes):
         return 0
-    times = Counter(windows)
+    words, times = text.split(), Counter(hashes)
+    shared = [i for i, h in enumerate(hashes) if times[h] > 1]
+    found = Counter(tuple(words[i : i + 3]) for i in shared)
     covered = bytearray(len(words))
-    for i, window in enumerate(windows):
-        if times[window] > 1:
+    for i in shared:
+        if found[tuple(words[i : i + 3])] > 1:
             covered[i : i + 3] = b"\x01\x01\x01"
     return sum(covered)
 
 
 def measures(text: bytes) -> dict:
-    lines, words, per_line, seen, duplicates = text.split(b"\n"), [], {}, set(), 0
-    for line in lines:
-        own = line.split()
+    words, per_line, seen, duplicates = [], {}, set(), 0
+    # Lower-cased words serve all measures: neither their number nor their length depends on case.
+    for line, lowered in zip(text.split(b"\n"), text.lower().split(b"\n")):
+        own = lowered.split()
         if own:
             duplicates += line in seen
             seen.add(line)
@@ -64,12 +70,13 @@ def measures(text: bytes) -> dict:
             h = line_hash(own)
             per_line[h] = per_line.get(h, 0) + len(own)
     joined = b"".join(words)
+    hashes = shingle_hashes(words)
     return {
         "n_words": len(words), "word_chars": len(joined.decode()),
         "n_symbols": len(text) - len(text.translate(None, SYMBOLS)),
-        "n_dup_lines": duplicates, "n_repeat_words": repeated_words(words),
+        "n_dup_lines": duplicates, "n_repeat_words": repeated_words(text, hashes),
         "lines": [{"hash": h, "words": n} for h, n in per_line.items()],
-        "fingerprint": signed(fingerprint(text)),
+        "fingerprint": signed(fingerprint(text, hashes=hashes)),
     }
 
 

@@ -14,7 +14,7 @@ compared in pairs of bounded chunks by separate tasks.
 
 from __future__ import annotations
 
-from itertools import combinations
+from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -30,23 +30,25 @@ from climatrail.session import materialize
 CHUNK = 4096
 
 
-def fingerprint(text: bytes, shingle_words: int = 3) -> int:
-    """SimHash of a text's lower-cased word shingles; 0 for a text without words."""
-    words = text.lower().split()
-    if not words:
-        return 0
-    joined = b" ".join(words)
-    if len(words) <= shingle_words:
-        return xxhash.xxh64_intdigest(joined, 42)
-    lengths = np.fromiter(map(len, words), np.int64, len(words))
-    ends = np.cumsum(lengths + 1) - 1
-    starts = (ends - lengths)[: len(words) - shingle_words + 1].tolist()
-    digest = xxhash.xxh64_intdigest
-    hashes = np.array([digest(joined[a:b], 42) for a, b in zip(starts, ends[shingle_words - 1 :].tolist())], "<u8")
+def shingle_hashes(words: list[bytes], shingle_words: int = 3) -> list[int]:
+    """Hash of every run of ``shingle_words`` words; fewer words make one run."""
+    if len(words) < shingle_words:
+        return [xxhash.xxh64_intdigest(b" ".join(words), 42)] if words else []
+    runs = zip(*(words[i:] for i in range(shingle_words)))
+    return list(map(xxhash.xxh64_intdigest, map(b" ".join, runs), repeat(42)))
+
+
+def fingerprint(text: bytes, shingle_words: int = 3, hashes: list[int] | None = None) -> int:
+    """SimHash of a text's lower-cased word shingles; 0 for a text without words.
+
+    ``hashes``: those of the shingles, where the caller has them already.
+    """
+    if hashes is None:
+        hashes = shingle_hashes(text.lower().split(), shingle_words)
     votes = np.zeros(64, np.int64)
     for at in range(0, len(hashes), 1 << 16):
-        part = hashes[at : at + (1 << 16)].view(np.uint8).reshape(-1, 8)
-        votes += np.unpackbits(part, axis=1, bitorder="little").sum(axis=0, dtype=np.int64)
+        part = np.array(hashes[at : at + (1 << 16)], "<u8").view(np.uint8)
+        votes += np.unpackbits(part, bitorder="little").reshape(-1, 64).sum(axis=0, dtype=np.uint32)
     return sum(1 << i for i in np.flatnonzero(2 * votes > len(hashes)).tolist())
 
 

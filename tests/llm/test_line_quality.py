@@ -2,7 +2,9 @@
 
 import random
 
-from climatrail.llm.line_quality import line_quality
+from climatrail.llm import line_quality as module
+from climatrail.llm.line_quality import line_quality, measures
+from climatrail.llm.simhash import fingerprint, shingle_hashes
 
 
 def test_lines_on_many_documents_go_and_those_of_copies_stay(spark):
@@ -18,3 +20,20 @@ def test_lines_on_many_documents_go_and_those_of_copies_stay(spark):
     found = {r.doc_id: r for r in line_quality(spark.createDataFrame(rows, "doc_id long, source string, text string")).collect()}
     assert all(len(found[i].removed) == 3 and found[i].words_left == 20 and not found[i].kept for i in range(40))
     assert all(len(found[i].removed) == 1 and found[i].kept for i in found if i >= 100)
+
+
+def test_repeated_words_count_by_case_and_short_texts_have_none():
+    found = {t: (m["n_words"], m["word_chars"], m["n_repeat_words"], m["n_dup_lines"]) for t in (
+        b"", b" \n\n ", b"one", b"one two", b"one two three", b"a b c A B C a b c", b"a b c\na b c\nA b c", b"x x x x",
+        "\u00e9t\u00e9 a b\n\u00e9t\u00e9 a b".encode()) for m in [measures(t)]}
+    assert list(found.values()) == [(0, 0, 0, 0), (0, 0, 0, 0), (1, 3, 0, 0), (2, 6, 0, 0), (3, 11, 0, 0), (9, 9, 6, 0),
+                                    (9, 9, 6, 1), (4, 4, 4, 0), (6, 10, 6, 1)]
+
+
+def test_shingles_are_hashed_once_for_all_measures(monkeypatch):
+    made = []
+    monkeypatch.setattr(module, "shingle_hashes", lambda words: made.append(shingle_hashes(words)) or made[-1])
+    monkeypatch.setattr("climatrail.llm.simhash.shingle_hashes", lambda *_: made.append("again"))
+    found = measures(b"The same words, the same words\nand The Same words,")["fingerprint"]
+    monkeypatch.undo()
+    assert len(made) == 1 and found % 2**64 == fingerprint(b"the same words, the same words and the same words,")
